@@ -138,3 +138,97 @@ def purchases_after_high_water(spark: SparkSession, root: str, cut: dt.datetime
     target_wh = Warehouse(spark, lakes={"purchases": wh.lake("purchases")})
     target = target_wh.history("purchases").where(F.col("dwh_delta_date") < ntz_literal(cut))
     return after_high_water(typed, target)
+
+
+# Shop pages over current images --------------------------------------------------
+
+def _shop(spark: SparkSession, root: str):
+    from shoplake.sources.lake import latest_images
+    from shoplake.sources.tables import read_table
+
+    wh = Warehouse(spark, root)
+    return wh, latest_images, lambda name: read_table(spark, root, name)
+
+
+def shop_cart_lines(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.shop import cart_lines
+
+    wh, latest, table = _shop(spark, root)
+    return cart_lines(table("carts"), table("cart_entries"), latest(wh.lake("products")))
+
+
+def shop_cart_totals(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.shop import cart_totals
+
+    return cart_totals(_shop(spark, root)[2]("carts"), shop_cart_lines(spark, root))
+
+
+def shop_checkout_preview(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.shop import checkout_preview
+
+    wh, latest, _ = _shop(spark, root)
+    return checkout_preview(latest(wh.lake("users")), shop_cart_totals(spark, root))
+
+
+def shop_delivery_details(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.shop import delivery_details
+
+    wh, latest, table = _shop(spark, root)
+    return delivery_details(table("deliveries"), wh.lake("purchases").select("id"),
+                            latest(wh.lake("purchase_items")), latest(wh.lake("reviews")))
+
+
+def shop_product_ratings(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.shop import product_ratings
+
+    wh, latest, _ = _shop(spark, root)
+    return product_ratings(wh.lake("products").select("id"), latest(wh.lake("purchase_items")),
+                           latest(wh.lake("reviews")))
+
+
+def shop_star_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.shop import star_breakdown
+
+    return star_breakdown(shop_product_ratings(spark, root))
+
+
+def shop_category_bestsellers(spark: SparkSession, root: str, page=None) -> DataFrame:
+    from shoplake.operators.shop import category_bestsellers
+
+    wh, latest, _ = _shop(spark, root)
+    return category_bestsellers(latest(wh.lake("products")), wh.lake("categories").select("id"), page)
+
+
+def shop_latest_reviews(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.shop import latest_reviews
+
+    wh, latest, _ = _shop(spark, root)
+    return latest_reviews(latest(wh.lake("reviews")))
+
+
+def shop_review_pages(spark: SparkSession, root: str, page=None) -> DataFrame:
+    from shoplake.operators.shop import review_pages
+
+    wh, latest, _ = _shop(spark, root)
+    return review_pages(latest(wh.lake("reviews")), latest(wh.lake("users")), page)
+
+
+def shop_order_history(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.shop import order_history
+
+    wh, latest, table = _shop(spark, root)
+    return order_history(table("deliveries"), latest(wh.lake("purchases")))
+
+
+def shop_active_categories(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.shop import active_categories
+
+    wh, latest, _ = _shop(spark, root)
+    return active_categories(latest(wh.lake("categories")))
+
+
+def shop_category_descendants(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.tree import category_edges, descendants
+
+    wh, latest, _ = _shop(spark, root)
+    return descendants(category_edges(latest(wh.lake("categories"))))

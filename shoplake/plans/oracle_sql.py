@@ -215,6 +215,101 @@ WAREHOUSE_SQL = {
 }
 
 
+def latest_cte(entity: str) -> str:
+    """CTE ``li_<entity>``: the current image per id (newest batch, then newest update)."""
+    return (f"li_{entity} AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id "
+            f"ORDER BY {_STAMP} DESC, {_utc('updated_date')} DESC NULLS LAST) AS rn FROM lake_{entity}) WHERE rn = 1)")
+
+
+_CART_LINES = (
+    "SELECT e.id AS entry_id, e.cart AS cart_id, c.user_id, e.product AS product_id, e.quantity, p.title, p.price "
+    "FROM cart_entries e JOIN carts c ON e.cart = c.id JOIN li_products p ON p.id = e.product"
+)
+_CART_TOTALS = (
+    f"lines AS ({_CART_LINES}), totals AS (SELECT c.id AS cart_id, c.user_id, "
+    "COALESCE(sum(l.quantity * l.price), 0.0) AS total_value, CAST(COALESCE(sum(l.quantity), 0) AS BIGINT) AS total_units "
+    "FROM carts c LEFT JOIN lines l ON l.cart_id = c.id GROUP BY c.id, c.user_id)"
+)
+_RATINGS = (
+    "ratings AS (SELECT p.id AS product_id, COALESCE(avg(CAST(r.rating AS DOUBLE)), 0.0) AS average_rating, "
+    "CAST(count(r.rating) AS BIGINT) AS rated_reviews FROM (SELECT DISTINCT id FROM lake_products) p "
+    "LEFT JOIN (SELECT r.rating, CAST(i.product AS BIGINT) AS product_id FROM li_reviews r "
+    "JOIN li_purchase_items i ON i.id = r.purchase_item) r ON r.product_id = p.id GROUP BY p.id)"
+)
+_REVIEWS_RANKED = (
+    "rv AS (SELECT product AS product_id, id AS review_id, \"user\" AS user_id, CAST(rating AS INTEGER) AS rating, "
+    f"comment, {_utc('created_date')} AS created_date FROM li_reviews), "
+    "rk AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY created_date DESC NULLS LAST, "
+    "review_id DESC) AS pos FROM rv)"
+)
+
+SHOP_SQL = {
+    "cart_lines": f"WITH {latest_cte('products')} {_CART_LINES}",
+    "cart_totals": f"WITH {latest_cte('products')}, {_CART_TOTALS} SELECT * FROM totals",
+    "checkout_preview": (
+        f"WITH {latest_cte('products')}, {latest_cte('users')}, {_CART_TOTALS} "
+        "SELECT t.cart_id, t.user_id, u.available_tokens, t.total_value AS cart_value, "
+        "u.available_tokens - t.total_value AS balance_after_purchase, "
+        "u.available_tokens - t.total_value >= 0 AS can_afford_cart FROM totals t JOIN li_users u ON u.id = t.user_id"
+    ),
+    "delivery_details": (
+        f"WITH {latest_cte('purchase_items')}, {latest_cte('reviews')}, "
+        "rv AS (SELECT * FROM (SELECT purchase_item, id, rating, comment, row_number() OVER "
+        "(PARTITION BY purchase_item ORDER BY id DESC) AS rn FROM li_reviews) WHERE rn = 1) "
+        "SELECT d.id AS delivery_id, d.status, d.purchase AS purchase_id, i.id AS item_id, i.product_name, "
+        "i.price_at_purchase, i.quantity, i.price_at_purchase * i.quantity AS line_total, rv.id AS review_id, "
+        "CAST(rv.rating AS INTEGER) AS review_rating, rv.comment AS review_comment, d.status = 'Delivered' AS can_review "
+        "FROM deliveries d LEFT JOIN li_purchase_items i ON i.purchase = d.purchase "
+        "LEFT JOIN rv ON rv.purchase_item = i.id WHERE d.purchase IN (SELECT id FROM lake_purchases)"
+    ),
+    "product_ratings": f"WITH {latest_cte('purchase_items')}, {latest_cte('reviews')}, {_RATINGS} SELECT * FROM ratings",
+    "product_star_breakdown": (
+        f"WITH {latest_cte('purchase_items')}, {latest_cte('reviews')}, {_RATINGS} "
+        "SELECT product_id, average_rating, CAST(floor(average_rating) AS INTEGER) AS full_stars, "
+        "CASE WHEN average_rating > floor(average_rating) THEN 1 ELSE 0 END AS half_stars, "
+        "5 - CAST(floor(average_rating) AS INTEGER) - CASE WHEN average_rating > floor(average_rating) THEN 1 ELSE 0 END "
+        "AS empty_stars FROM ratings"
+    ),
+    "category_bestsellers": (
+        f"WITH {latest_cte('products')}, p AS (SELECT CAST(category AS BIGINT) AS category_id, id AS product_id, "
+        "sales_count FROM li_products WHERE is_active AND category IS NOT NULL "
+        "AND CAST(category AS BIGINT) IN (SELECT id FROM lake_categories)) "
+        "SELECT category_id, product_id, sales_count, CAST(rank AS INTEGER) AS rank, "
+        "CAST((rank - 1) // 20 + 1 AS INTEGER) AS page FROM (SELECT *, row_number() OVER (PARTITION BY category_id "
+        "ORDER BY sales_count DESC, product_id) AS rank FROM p)"
+    ),
+    "latest_reviews": (
+        f"WITH {latest_cte('reviews')}, {_REVIEWS_RANKED} SELECT product_id, review_id, CAST(pos AS INTEGER) AS rank, "
+        "rating, comment, created_date FROM rk WHERE pos <= 5"
+    ),
+    "review_pages": (
+        f"WITH {latest_cte('reviews')}, {latest_cte('users')}, {_REVIEWS_RANKED} SELECT product_id, review_id, "
+        "CAST((pos - 1) // 20 + 1 AS INTEGER) AS page, CAST(pos AS INTEGER) AS position, u.username, rating, comment "
+        "FROM rk LEFT JOIN li_users u ON u.id = rk.user_id"
+    ),
+    "order_history": (
+        f"WITH {latest_cte('purchases')} SELECT d.\"user\" AS user_id, d.id AS delivery_id, "
+        "CAST(row_number() OVER (PARTITION BY d.\"user\" ORDER BY d.created_date DESC NULLS LAST, d.id DESC) AS INTEGER) "
+        "AS position, d.status, d.city, d.street, d.street_number, d.created_date, p.total_price "
+        "FROM deliveries d LEFT JOIN li_purchases p ON p.id = d.purchase"
+    ),
+    "active_categories": (
+        f"WITH {latest_cte('categories')} SELECT {_id('id')} AS id, title, description, is_main_category, "
+        f"{_id('parent_category')} AS parent_category FROM li_categories WHERE is_active"
+    ),
+    "category_descendants": (
+        f"WITH RECURSIVE {latest_cte('categories')}, "
+        f"e AS (SELECT DISTINCT {_id('parent_category')} AS parent, {_id('id')} AS child FROM li_categories "
+        "WHERE parent_category IS NOT NULL), "
+        "walk(category_id, descendant_id, depth, path) AS (SELECT parent, child, 1, [parent, child] FROM e "
+        "UNION ALL SELECT w.category_id, e.child, w.depth + 1, list_append(w.path, e.child) FROM walk w "
+        "JOIN e ON e.parent = w.descendant_id WHERE NOT list_contains(w.path, e.child)) "
+        "SELECT category_id, descendant_id, CAST(min(depth) AS INTEGER) AS depth FROM walk "
+        "WHERE category_id <> descendant_id GROUP BY 1, 2"
+    ),
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """All reference SQL, by query name."""
-    return dict(WAREHOUSE_SQL)
+    return {**WAREHOUSE_SQL, **SHOP_SQL}
