@@ -232,3 +232,74 @@ def shop_category_descendants(spark: SparkSession, root: str) -> DataFrame:
 
     wh, latest, _ = _shop(spark, root)
     return descendants(category_edges(latest(wh.lake("categories"))))
+
+
+# Data quality ---------------------------------------------------------------------
+
+def checked_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    """Every table the declared checks cover, by report name."""
+    from shoplake.operators.quality import HISTORY_NAMES
+    from shoplake.sources.tables import LAKE_ENTITIES
+
+    t: dict[str, DataFrame] = {}
+    for e in LAKE_ENTITIES:
+        t[f"raw_{e}"] = wh.raw(e)
+        t[f"conform_{e}"] = wh.typed(e)
+        t[HISTORY_NAMES[e]] = wh.history(e)
+    t.update({"scd2_users": wh.scd2_users, "scd2_categories": wh.scd2_categories,
+              "scd2_products": wh.scd2_products, "scd1_reviews": wh.scd1_reviews})
+    return t
+
+
+def warehouse_null_checks(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.quality import null_checks
+
+    return null_checks(checked_tables(Warehouse(spark, root)))
+
+
+def warehouse_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.quality import HISTORY_NAMES, duplicate_key_checks
+    from shoplake.sources.tables import LAKE_ENTITIES, read_table
+
+    wh = Warehouse(spark, root)
+    t = checked_tables(wh)
+    keys = [(HISTORY_NAMES[e], t[HISTORY_NAMES[e]], "dwh_sk") for e in LAKE_ENTITIES]
+    keys += [("scd1_reviews", t["scd1_reviews"], "purchase_item_id"),
+             ("carts", read_table(spark, root, "carts"), "user_id"),
+             ("deliveries", read_table(spark, root, "deliveries"), "purchase")]
+    return duplicate_key_checks(keys)
+
+
+def warehouse_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Evaluate all checks, store the report, and return it.
+
+    The verdict is ``quality.load_may_continue(report)``; the full build
+    raises ``QualityError`` when it is false.
+    """
+    from shoplake.operators.quality import quality_report
+
+    store = TableStore(spark, run_dir(spark, "quality_report"))
+    return store.write("quality_report", quality_report(checked_tables(Warehouse(spark, root))))
+
+
+def shop_rule_violations(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.quality import domain_rule_violations
+
+    wh, latest, table = _shop(spark, root)
+    return domain_rule_violations(latest(wh.lake("users")), latest(wh.lake("categories")),
+                                  latest(wh.lake("products")), latest(wh.lake("reviews")),
+                                  table("delivery_addresses"), table("deliveries"))
+
+
+def shop_orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.quality import SHOP_LINKS, orphan_references
+
+    wh, latest, table = _shop(spark, root)
+    children, parents = {}, {}
+    for e in ("users", "categories", "products", "purchases", "purchase_items", "reviews"):
+        children[f"lake_{e}"] = latest(wh.lake(e))
+        parents[f"lake_{e}"] = wh.lake(e).select("id")
+    for t in ("delivery_addresses", "deliveries", "carts", "cart_entries"):
+        children[t] = table(t)
+        parents[t] = table(t).select("id")
+    return orphan_references(children, parents, SHOP_LINKS)

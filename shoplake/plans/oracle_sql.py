@@ -310,6 +310,87 @@ SHOP_SQL = {
 }
 
 
+def _quality_sql() -> dict[str, str]:
+    from shoplake.operators.quality import HISTORY_NAMES, declared_not_null_checks, table_name
+
+    ents = ("users", "categories", "products", "purchases", "purchase_items", "reviews")
+    ctes = [history_cte(e) for e in ents]
+    ctes += [f"raw_{e} AS (SELECT source_file AS dwh_file_path, strptime({_STAMP}, '%Y%m%d%H%M%S') "
+             f"AS dwh_batch_datetime FROM lake_{e})" for e in ents]
+    ctes += [f"conform_{e} AS (SELECT * FROM t_{e})" for e in ents]
+    ctes += [f"{HISTORY_NAMES[e]} AS (SELECT * FROM h_{e})" for e in ents]
+    ctes.append(_INTEGRATED_TAIL)
+    ctes += [f"scd2_users AS ({scd2_select('h_users')})", "scd2_categories AS (SELECT * FROM scd2_c)",
+             "scd2_products AS (SELECT * FROM scd2_p)"]
+    with_ = "WITH " + ", ".join(ctes) + " "
+    nulls = " UNION ALL ".join(
+        f"SELECT '{table_name(l, n)}' AS table_name, '{c}' AS column_name, '{s}' AS severity, "
+        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures FROM {table_name(l, n)}"
+        for l, n, c, s in declared_not_null_checks())
+    uniques = " UNION ALL ".join(
+        f"SELECT '{HISTORY_NAMES[e]}' AS table_name, 'dwh_sk' AS column_name, 'unique' AS \"check\", 'error' AS severity, "
+        f"CAST((SELECT count(*) FROM (SELECT dwh_sk FROM {HISTORY_NAMES[e]} WHERE dwh_sk IS NOT NULL GROUP BY 1 "
+        f"HAVING count(*) > 1)) AS BIGINT) AS failures" for e in ents)
+    dup_parts = [f"SELECT '{HISTORY_NAMES[e]}' AS table_name, 'dwh_sk' AS column_name, dwh_sk AS value, "
+                 f"count(*) AS occurrences FROM {HISTORY_NAMES[e]} WHERE dwh_sk IS NOT NULL GROUP BY dwh_sk "
+                 f"HAVING count(*) > 1" for e in ents]
+    dup_parts += [
+        "SELECT 'scd1_reviews', 'purchase_item_id', purchase_item_id, count(*) FROM h_reviews WHERE dwh_is_latest = 1 "
+        "AND purchase_item_id IS NOT NULL GROUP BY 3 HAVING count(*) > 1",
+        "SELECT 'carts', 'user_id', CAST(user_id AS VARCHAR), count(*) FROM carts WHERE user_id IS NOT NULL "
+        "GROUP BY 3 HAVING count(*) > 1",
+        "SELECT 'deliveries', 'purchase', CAST(purchase AS VARCHAR), count(*) FROM deliveries "
+        "WHERE purchase IS NOT NULL GROUP BY 3 HAVING count(*) > 1",
+    ]
+    return {
+        "null_checks": with_ + nulls,
+        "quality_report": with_ + "SELECT table_name, column_name, 'not_null' AS \"check\", severity, failures FROM ("
+                          + nulls + ") UNION ALL " + uniques,
+        "duplicate_key_checks": with_ + "SELECT table_name, column_name, value, CAST(occurrences AS BIGINT) "
+                                "AS occurrences FROM (" + " UNION ALL ".join(dup_parts) + ")",
+    }
+
+
+_INTEGRATED_TAIL = _INTEGRATED[len(history_cte("products") + ", " + history_cte("categories") + ", "):]
+
+_RULES = (
+    f"WITH {latest_cte('users')}, {latest_cte('categories')}, {latest_cte('products')}, {latest_cte('reviews')} "
+    "SELECT 'lake_users' AS table_name, CAST(id AS VARCHAR) AS row_id, 'negative_tokens' AS rule FROM li_users "
+    "WHERE available_tokens < 0 "
+    "UNION ALL SELECT 'delivery_addresses', CAST(\"user\" AS VARCHAR), 'too_many_addresses' FROM delivery_addresses "
+    "GROUP BY \"user\" HAVING count(*) > 3 "
+    "UNION ALL SELECT 'deliveries', CAST(id AS VARCHAR), 'unknown_status' FROM deliveries "
+    "WHERE status NOT IN ('Collecting', 'Prepared', 'Shipped', 'Delivered', 'Cancelled') "
+    "UNION ALL SELECT 'lake_categories', CAST(id AS VARCHAR), 'main_with_parent' FROM li_categories "
+    "WHERE is_main_category AND parent_category IS NOT NULL "
+    "UNION ALL SELECT 'lake_products', CAST(id AS VARCHAR), 'price_below_1' FROM li_products WHERE price < 1 "
+    "UNION ALL SELECT 'lake_products', CAST(id AS VARCHAR), 'stock_below_1' FROM li_products WHERE stock < 1 "
+    "UNION ALL SELECT 'lake_reviews', CAST(id AS VARCHAR), 'rating_out_of_range' FROM li_reviews "
+    "WHERE rating < 0 OR rating > 5 "
+    "UNION ALL SELECT 'lake_reviews', CAST(id AS VARCHAR), 'comment_too_long' FROM li_reviews "
+    "WHERE length(comment) > 300"
+)
+
+
+def _orphans_sql() -> str:
+    from shoplake.operators.quality import SHOP_LINKS
+
+    lake = ("users", "categories", "products", "purchases", "purchase_items", "reviews")
+    ctes = ", ".join(latest_cte(e) for e in lake)
+    child = {f"lake_{e}": f"li_{e}" for e in lake}
+    parts = []
+    for c, fk, p in SHOP_LINKS:
+        col = f'"{fk}"'
+        parts.append(
+            f"SELECT '{c}' AS child_table, '{fk}' AS child_column, CAST(id AS VARCHAR) AS child_id, "
+            f"CAST(CAST({col} AS BIGINT) AS VARCHAR) AS missing_key FROM {child.get(c, c)} "
+            f"WHERE {col} IS NOT NULL AND CAST({col} AS BIGINT) NOT IN (SELECT id FROM {p} WHERE id IS NOT NULL)")
+    return f"WITH {ctes} " + " UNION ALL ".join(parts)
+
+
+QUALITY_SQL = {**_quality_sql(), "domain_rule_violations": _RULES, "orphan_references": _orphans_sql()}
+
+
 def oracle_queries() -> dict[str, str]:
     """All reference SQL, by query name."""
-    return {**WAREHOUSE_SQL, **SHOP_SQL}
+    return {**WAREHOUSE_SQL, **SHOP_SQL, **QUALITY_SQL}
