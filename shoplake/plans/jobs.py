@@ -303,3 +303,92 @@ def shop_orphan_references(spark: SparkSession, root: str) -> DataFrame:
         children[t] = table(t)
         parents[t] = table(t).select("id")
     return orphan_references(children, parents, SHOP_LINKS)
+
+
+# Shop rules over the request log ---------------------------------------------------
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.sources.tables import read_table
+
+    return read_table(spark, root, "shop_requests")
+
+
+def _owners(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.requests import item_owners
+
+    wh, latest, _ = _shop(spark, root)
+    return item_owners(latest(wh.lake("purchase_items")), latest(wh.lake("purchases")))
+
+
+def request_cart_replay(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.requests import replay_carts
+
+    return replay_carts(_requests(spark, root))
+
+
+def request_stock_check(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.requests import check_stock
+
+    wh, latest, _ = _shop(spark, root)
+    return check_stock(_requests(spark, root), wh.lake("products").select("id"), latest(wh.lake("products")))
+
+
+def request_ownership(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.requests import owned_requests
+
+    return owned_requests(_requests(spark, root), _owners(spark, root), _shop(spark, root)[2]("delivery_addresses"))
+
+
+def request_review_replay(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.requests import replay_reviews
+
+    return replay_reviews(_requests(spark, root), _owners(spark, root))
+
+
+def request_rating_counts(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.requests import apply_rating_counts, rating_count_changes
+
+    wh, latest, _ = _shop(spark, root)
+    changes = rating_count_changes(_requests(spark, root), _owners(spark, root))
+    return apply_rating_counts(latest(wh.lake("products")), latest(wh.lake("purchase_items")), changes)
+
+
+def request_address_replay(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.requests import replay_addresses
+
+    return replay_addresses(_requests(spark, root), _shop(spark, root)[2]("delivery_addresses"))
+
+
+def _settlement(spark: SparkSession, root: str):
+    from shoplake.operators.checkout import settle_checkouts
+
+    wh, latest, table = _shop(spark, root)
+    return settle_checkouts(_requests(spark, root), latest(wh.lake("users")), latest(wh.lake("products")),
+                            table("delivery_addresses"))
+
+
+def request_checkout_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Settle checkouts and store the purchases, items and deliveries they create."""
+    s = _settlement(spark, root)
+    store = TableStore(spark, run_dir(spark, "settle_checkouts"))
+    store.write("purchases", s.purchases, sort_key="id")
+    store.write("purchase_items", s.items, sort_key="purchase")
+    store.write("deliveries", s.deliveries, sort_key="id")
+    return store.write("checkout_outcomes", s.outcomes, sort_key="request_id")
+
+
+def request_inventory_update(spark: SparkSession, root: str) -> DataFrame:
+    """Products after accepted checkouts, stored so the next extract sees them."""
+    from shoplake.operators.checkout import apply_inventory
+
+    wh, latest, _ = _shop(spark, root)
+    s = _settlement(spark, root)
+    updated = apply_inventory(latest(wh.lake("products")), s.lines)
+    return TableStore(spark, run_dir(spark, "apply_inventory")).write("products", updated, sort_key="product_id")
+
+
+def request_spend_update(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.checkout import apply_spend
+
+    wh, latest, _ = _shop(spark, root)
+    return apply_spend(latest(wh.lake("users")), _settlement(spark, root).outcomes)

@@ -391,6 +391,39 @@ def _orphans_sql() -> str:
 QUALITY_SQL = {**_quality_sql(), "domain_rule_violations": _RULES, "orphan_references": _orphans_sql()}
 
 
+_REQ = ("req AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY request_id) AS rn "
+        "FROM shop_requests) WHERE rn = 1)")
+
+REQUEST_SQL = {
+    "replay_carts": (
+        f"WITH {_REQ}, co AS (SELECT user_id, max((ts, request_id)) AS p FROM req WHERE action = 'checkout' GROUP BY 1), "
+        "rm AS (SELECT user_id, product_id, max((ts, request_id)) AS p FROM req WHERE action = 'cart_remove' "
+        "AND product_id IS NOT NULL GROUP BY 1, 2) "
+        "SELECT a.user_id, a.product_id, CAST(sum(a.quantity) AS BIGINT) AS quantity FROM req a "
+        "LEFT JOIN co ON co.user_id = a.user_id LEFT JOIN rm ON rm.user_id = a.user_id AND rm.product_id = a.product_id "
+        "WHERE a.action = 'cart_add' AND a.product_id IS NOT NULL AND a.quantity >= 1 "
+        "AND (co.p IS NULL OR (a.ts, a.request_id) > co.p) AND (rm.p IS NULL OR (a.ts, a.request_id) > rm.p) "
+        "GROUP BY 1, 2 HAVING sum(a.quantity) >= 1"
+    ),
+    "check_stock": (
+        f"WITH {_REQ}, {latest_cte('products')} SELECT r.request_id, r.user_id, r.product_id, r.quantity, "
+        "CASE WHEN r.product_id IS NULL OR r.quantity IS NULL THEN 'missing_field' WHEN r.quantity < 1 THEN "
+        "'not_positive' WHEN r.product_id NOT IN (SELECT id FROM lake_products) THEN 'unknown_product' "
+        "WHEN r.quantity > p.stock THEN 'over_stock' ELSE 'accepted' END AS status FROM req r "
+        "LEFT JOIN li_products p ON p.id = r.product_id WHERE r.action = 'cart_add'"
+    ),
+    "owned_requests": (
+        f"WITH {_REQ}, {latest_cte('purchase_items')}, {latest_cte('purchases')}, "
+        "own AS (SELECT i.id AS item_id, p.\"user\" AS owner FROM li_purchase_items i JOIN li_purchases p "
+        "ON p.id = i.purchase) "
+        "SELECT r.request_id, r.action, r.user_id, COALESCE(o.owner = r.user_id, false) AS owned FROM req r "
+        "LEFT JOIN own o ON o.item_id = r.purchase_item_id WHERE r.action IN ('review_put', 'review_delete') "
+        "UNION ALL SELECT r.request_id, r.action, r.user_id, COALESCE(a.\"user\" = r.user_id, false) FROM req r "
+        "LEFT JOIN delivery_addresses a ON a.id = r.address_id WHERE r.action IN ('address_remove', 'checkout')"
+    ),
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """All reference SQL, by query name."""
-    return {**WAREHOUSE_SQL, **SHOP_SQL, **QUALITY_SQL}
+    return {**WAREHOUSE_SQL, **SHOP_SQL, **QUALITY_SQL, **REQUEST_SQL}
