@@ -392,3 +392,78 @@ def request_spend_update(spark: SparkSession, root: str) -> DataFrame:
 
     wh, latest, _ = _shop(spark, root)
     return apply_spend(latest(wh.lake("users")), _settlement(spark, root).outcomes)
+
+
+# Forecast ----------------------------------------------------------------------------
+
+def _forecast_rows(spark: SparkSession, root: str):
+    from shoplake.operators.forecast import scaling_stats, training_rows
+
+    raw = training_rows(Warehouse(spark, root).daily_sales).checkpoint()
+    return raw, scaling_stats(raw).checkpoint()
+
+
+def forecast_features(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.forecast import standard_scale
+
+    raw, stats = _forecast_rows(spark, root)
+    return standard_scale(raw, stats)
+
+
+def forecast_sequences(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.forecast import sequence_input, sequence_windows
+
+    raw, stats = _forecast_rows(spark, root)
+    return sequence_windows(sequence_input(raw, stats))
+
+
+def forecast_naive_metrics(spark: SparkSession, root: str) -> DataFrame:
+    from shoplake.operators.forecast import naive_metrics
+
+    raw, _ = _forecast_rows(spark, root)
+    return naive_metrics(raw)
+
+
+def train_tabular_forecast(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Fit the tabular regressor, save it with its scaling statistics, report test error."""
+    from shoplake.operators.forecast import fit_tabular, save_model, standard_scale
+
+    raw, stats = _forecast_rows(spark, root)
+    model, metrics = fit_tabular(standard_scale(raw, stats))
+    save_model(model, stats, model_dir or run_dir(spark, "tabular_model"))
+    return metrics
+
+
+def train_sequence_forecast(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    from shoplake.operators.forecast import fit_sequence, save_model, sequence_input, sequence_windows
+
+    raw, stats = _forecast_rows(spark, root)
+    samples = sequence_windows(sequence_input(raw, stats)).checkpoint()
+    model, metrics = fit_sequence(samples)
+    save_model(model, stats, model_dir or run_dir(spark, "sequence_model"))
+    return metrics
+
+
+def next_week_forecast(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Train and save the tabular model, reload it, forecast seven days, store and publish them."""
+    from shoplake.operators.forecast import forecast_next_week, load_model
+
+    path = model_dir or run_dir(spark, "tabular_model")
+    train_tabular_forecast(spark, root, path)
+    model, stats = load_model(spark, path)
+    raw, _ = _forecast_rows(spark, root)
+    out = TableStore(spark, run_dir(spark, "forecast")).write(
+        "next_week_sales", forecast_next_week(raw, model, stats), sort_key="generated_day")
+    out.createOrReplaceTempView("next_week_sales")
+    return out
+
+
+def score_with_saved_model(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Reload the saved tabular model with its statistics and score every feature day."""
+    from shoplake.operators.forecast import load_model, score
+
+    path = model_dir or run_dir(spark, "tabular_model")
+    train_tabular_forecast(spark, root, path)
+    model, stats = load_model(spark, path)
+    raw, _ = _forecast_rows(spark, root)
+    return score(model, stats, raw)
