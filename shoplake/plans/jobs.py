@@ -467,3 +467,96 @@ def score_with_saved_model(spark: SparkSession, root: str, model_dir: str | None
     model, stats = load_model(spark, path)
     raw, _ = _forecast_rows(spark, root)
     return score(model, stats, raw)
+
+
+# Lake extract and API pages --------------------------------------------------------
+
+# Watermark used by the example extract jobs below.
+EXAMPLE_WATERMARK = "2025-06-01T00:00:00Z"
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+def shop_stand_in(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """The shop's current rows of an entity: the newest image of each id in the lake."""
+    from shoplake.sources.lake import latest_images
+
+    return latest_images(Warehouse(spark, root).lake(entity))
+
+
+def extract_changed_purchases(spark: SparkSession, root: str, watermark: str | None = EXAMPLE_WATERMARK,
+                              run_start: dt.datetime | None = None) -> DataFrame:
+    """Land purchases changed since the watermark as a new batch and advance the watermark."""
+    from shoplake.sources.extract import ingest_incremental
+
+    base = run_dir(spark, "extract")
+    state = f"{base}/_watermarks"
+    start = run_start or _now()
+    if watermark is not None:
+        from shoplake.sources.extract import WATERMARK_SCHEMA
+
+        spark.createDataFrame([("purchases", watermark, start - dt.timedelta(days=1))], WATERMARK_SCHEMA) \
+            .write.mode("append").parquet(state)
+    return ingest_incremental(spark, shop_stand_in(spark, root, "purchases"), f"{base}/lake", state,
+                              "purchases", start)
+
+
+def extract_purchase_page(spark: SparkSession, root: str, watermark: str | None = EXAMPLE_WATERMARK,
+                          page=2, size=50) -> DataFrame:
+    """One page of the purchases changed since the watermark, as the extract API serves it."""
+    from shoplake.sources.extract import extract_changed, extract_page
+
+    return extract_page(extract_changed(shop_stand_in(spark, root, "purchases"), "purchases", watermark), page, size)
+
+
+def flatten_purchase_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase rows of every extract run whose pages all succeeded."""
+    from shoplake.sources.api import flatten_pages
+    from shoplake.sources.tables import read_table, table_path
+
+    lake = spark.read.parquet(table_path(root, "lake_purchases"))
+    row_schema = lake.drop("source_file").schema
+    return flatten_pages(read_table(spark, root, "api_responses"), "purchases", row_schema)
+
+
+# Full build, views, export, refresh ----------------------------------------------------
+
+def build_all(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the warehouse from the lake, store every table, check quality, publish views."""
+    from shoplake.plans.build import warehouse_build
+
+    return warehouse_build(spark, Warehouse(spark, root), run_dir(spark, "warehouse"))
+
+
+def published_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register the eleven published views over a fresh build and report their row counts."""
+    from shoplake.plans.build import build_warehouse
+    from shoplake.sources.export import publish_views
+
+    out = run_dir(spark, "warehouse")
+    _, views = build_warehouse(spark, Warehouse(spark, root), TableStore(spark, f"{out}/tables"), f"{out}/model")
+    return publish_views(spark, views)
+
+
+def exported_views(spark: SparkSession, root: str) -> DataFrame:
+    """Build, publish and export every view as CSV; report rows written per view."""
+    from shoplake.plans.build import build_warehouse
+    from shoplake.sources.export import export_csv, publish_views
+
+    out = run_dir(spark, "warehouse")
+    _, views = build_warehouse(spark, Warehouse(spark, root), TableStore(spark, f"{out}/tables"), f"{out}/model")
+    publish_views(spark, views)
+    return export_csv(views, f"{out}/export")
+
+
+def refresh_daily(spark: SparkSession, root: str, run_start: dt.datetime | None = None) -> DataFrame:
+    """Extract all six entities from the shop's current rows, then rebuild and publish."""
+    from shoplake.plans.build import daily_refresh
+    from shoplake.sources.tables import LAKE_ENTITIES
+
+    wh = Warehouse(spark, root)
+    shops = {e: shop_stand_in(spark, root, e) for e in LAKE_ENTITIES}
+    lakes = {e: wh.lake(e) for e in LAKE_ENTITIES}
+    return daily_refresh(spark, shops, lakes, run_dir(spark, "refresh"), run_start)

@@ -424,6 +424,81 @@ REQUEST_SQL = {
 }
 
 
+def _iso(c: str) -> str:
+    ts = _utc(c)
+    return (f"CASE WHEN {ts} IS NULL THEN NULL ELSE strftime({ts}, '%Y-%m-%dT%H:%M:%S') || "
+            f"CASE WHEN epoch_us({ts}) % 1000000 = 0 THEN '' ELSE '.' || strftime({ts}, '%f') END || 'Z' END")
+
+
+_EXTRACT = (
+    f"ex AS (SELECT id, \"user\", total_price, is_invalid, {_iso('created_date')} AS created_date, "
+    f"{_iso('updated_date')} AS updated_date, is_auto_generated, {_iso('generated_date')} AS generated_date, "
+    f"{_utc('updated_date')} AS _o FROM li_purchases WHERE {_utc('updated_date')} >= TIMESTAMP '2025-06-01 00:00:00')"
+)
+_RESULTS_TYPE = ('[{"id":"BIGINT","user":"BIGINT","total_price":"DOUBLE","is_invalid":"BOOLEAN",'
+                 '"created_date":"VARCHAR","updated_date":"VARCHAR","is_auto_generated":"BOOLEAN",'
+                 '"generated_date":"VARCHAR"}]')
+
+LAKE_IO_SQL = {
+    "extract_changed_rows": f"WITH {latest_cte('purchases')}, {_EXTRACT} SELECT * EXCLUDE (_o) FROM ex",
+    "extract_page": (
+        f"WITH {latest_cte('purchases')}, {_EXTRACT}, o AS (SELECT *, row_number() OVER (ORDER BY _o, id) AS rn, "
+        "count(*) OVER () AS total_count FROM ex) SELECT * EXCLUDE (_o, rn, total_count), CAST(rn - 50 AS INTEGER) "
+        "AS position, CAST(total_count AS BIGINT) AS total_count FROM o WHERE rn > 50 AND rn <= 100"
+    ),
+    "flatten_api_pages": (
+        "WITH r AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY response_id) AS rn "
+        "FROM api_responses WHERE entity = 'purchases') WHERE rn = 1), "
+        "p AS (SELECT *, json_valid(body) AS v FROM r), "
+        "k AS (SELECT *, v AND COALESCE(CASE WHEN v THEN json_extract_string(body, '$.success') = 'true' END, false) "
+        "AND status_code BETWEEN 200 AND 299 AS ok FROM p), "
+        "runs AS (SELECT run_stamp FROM k GROUP BY 1 HAVING bool_and(ok)), "
+        "x AS (SELECT run_stamp, page, unnest(from_json(json_extract(body, '$.data.results'), "
+        f"'{_RESULTS_TYPE}')) AS e FROM k WHERE run_stamp IN (SELECT run_stamp FROM runs)) "
+        "SELECT run_stamp, page, e.* FROM x"
+    ),
+}
+
+
+def _build_counts_sql(views: bool) -> str:
+    ents = ("users", "categories", "products", "purchases", "purchase_items", "reviews")
+    from shoplake.operators.quality import HISTORY_NAMES
+
+    ctes = [history_cte(e) for e in ents if e not in ("products", "categories")] + [_INTEGRATED]
+    counts = {HISTORY_NAMES[e]: f"h_{e}" for e in ents}
+    counts.update({"scd1_reviews": "(SELECT * FROM h_reviews WHERE dwh_is_latest = 1)",
+                   "scd2_users": f"({scd2_select('h_users')})", "scd2_categories": "scd2_c",
+                   "integrated_products": "integrated", "scd2_products": "scd2_p",
+                   "purchase_data": f"({_purchase_data(False).split(' WITH ', 1)[-1]})",
+                   "products_summary": "(SELECT * FROM scd2_p WHERE dwh_is_latest = 1)",
+                   "daily_sales": "(SELECT DISTINCT generated_date FROM h_purchases WHERE dwh_is_latest = 1)",
+                   "monthly_sales": "(SELECT DISTINCT date_trunc('month', generated_datetime) FROM h_purchases "
+                                    "WHERE dwh_is_latest = 1)"})
+    pd_ctes = _purchase_data(False)[len("WITH "):].split(" SELECT wp.* EXCLUDE")[0]
+    pd_sel = "SELECT wp.* EXCLUDE" + _purchase_data(False).split(" SELECT wp.* EXCLUDE", 1)[1]
+    counts["purchase_data"] = f"({pd_sel})"
+    with_ = "WITH " + pd_ctes + ", " + history_cte("users") + ", " + history_cte("reviews") + " "
+    if not views:
+        return with_ + " UNION ALL ".join(
+            f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {src}" for n, src in counts.items())
+    from shoplake.plans.build import VIEW_SOURCES
+
+    parts = []
+    for v, src in VIEW_SOURCES.items():
+        if src == "next_week_sales":
+            parts.append(f"SELECT '{v}' AS view_name, CAST(7 AS BIGINT) AS row_count")
+        else:
+            parts.append(f"SELECT '{v}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM {counts[src]}")
+    return with_ + " UNION ALL ".join(parts)
+
+
+BUILD_SQL = {
+    "warehouse_build": _build_counts_sql(False),
+    "publish_views": _build_counts_sql(True),
+    "export_csv": "SELECT view_name, row_count AS rows_written FROM (" + _build_counts_sql(True) + ")",
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """All reference SQL, by query name."""
-    return {**WAREHOUSE_SQL, **SHOP_SQL, **QUALITY_SQL, **REQUEST_SQL}
+    return {**WAREHOUSE_SQL, **SHOP_SQL, **QUALITY_SQL, **REQUEST_SQL, **LAKE_IO_SQL, **BUILD_SQL}

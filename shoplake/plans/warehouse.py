@@ -35,6 +35,13 @@ class Warehouse:
         self._lakes = dict(lakes or {})
         self._cache: dict[tuple[str, str], DataFrame] = {}
 
+    def use(self, layer: str, df: DataFrame, entity: str | None = None) -> None:
+        """Serve a layer from ``df`` (for example a stored table) instead of building it."""
+        if entity is not None:
+            self._cache[(layer, entity)] = df
+        else:
+            self.__dict__[layer] = df
+
     def lake(self, entity: str) -> DataFrame:
         if entity not in self._lakes:
             if self.root is None:

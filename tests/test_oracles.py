@@ -52,6 +52,12 @@ JOBS = {
     "replay_carts": jobs.request_cart_replay,
     "check_stock": jobs.request_stock_check,
     "owned_requests": jobs.request_ownership,
+    "extract_changed_rows": jobs.extract_changed_purchases,
+    "extract_page": jobs.extract_purchase_page,
+    "flatten_api_pages": jobs.flatten_purchase_pages,
+    "warehouse_build": jobs.build_all,
+    "publish_views": jobs.published_views,
+    "export_csv": jobs.exported_views,
 }
 
 
