@@ -38,19 +38,22 @@ class TableStore:
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/version={version:08d}"
 
-    def write(self, name: str, df: DataFrame, sort_key: str | None = None) -> DataFrame:
-        """Write ``df`` as the next full version of ``name`` and return it read back.
-
-        With ``sort_key`` rows are clustered by that key within files, which
-        keeps Parquet min/max statistics tight for key lookups.
+    def write(self, name: str, df: DataFrame, sort_key: str | None = None, version: int | None = None) -> DataFrame:
+        """Write ``df`` as a full version of ``name`` and return it read back.
+
+        By default the version is the next one; an explicit ``version`` (for
+        example a streaming micro-batch id) makes a retried write replace
+        exactly what its first attempt wrote. With ``sort_key`` rows are
+        clustered by that key within files, which keeps Parquet min/max
+        statistics tight for key lookups.
         """
         done = self.versions(name)
-        target = self.path(name, (done[-1] + 1) if done else 1)
+        target = self.path(name, version if version is not None else ((done[-1] + 1) if done else 1))
         out = df.sortWithinPartitions(sort_key) if sort_key else df
         out.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
 
-    def read(self, name: str) -> DataFrame | None:
-        """The current version of ``name``, or None when there is none."""
-        done = self.versions(name)
+    def read(self, name: str, before: int | None = None) -> DataFrame | None:
+        """The current version of ``name`` (or the newest below ``before``); None when there is none."""
+        done = [v for v in self.versions(name) if before is None or v < before]
         return self.spark.read.parquet(self.path(name, done[-1])) if done else None
