@@ -47,7 +47,11 @@ def trailing_sums(order: str, value: str, sizes: Sequence[int] = (7, 14, 30), ke
 
 def daily_sales(history: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Daily series with calendar fields, the previous day's and trailing row sums."""
-    totals = period_totals(history, "day", keys)
+    return daily_series(period_totals(history, "day", keys), keys)
+
+
+def daily_series(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The daily series from per-day totals (``generated_day``, tokens, count)."""
     return totals.select(
         *keys,
         "generated_day",
