@@ -560,3 +560,54 @@ def refresh_daily(spark: SparkSession, root: str, run_start: dt.datetime | None
     shops = {e: shop_stand_in(spark, root, e) for e in LAKE_ENTITIES}
     lakes = {e: wh.lake(e) for e in LAKE_ENTITIES}
     return daily_refresh(spark, shops, lakes, run_dir(spark, "refresh"), run_start)
+
+
+# Generation and deletes ----------------------------------------------------------------
+
+def seasonal_purchase_dates(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """A seasonal synthetic business time for every purchase id in the lake."""
+    from shoplake.operators.generate import assign_seasonal_dates
+
+    return assign_seasonal_dates(Warehouse(spark, root).lake("purchases"), "id", seed)
+
+
+def items_to_products_round_robin(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase item ids handed the product ids in rotation, both in ascending order."""
+    from shoplake.operators.generate import assign_round_robin
+
+    wh = Warehouse(spark, root)
+    return assign_round_robin(wh.lake("purchase_items"), wh.lake("products"))
+
+
+def generated_shop_tables(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Generate load-test tables as large as the current shop, store them, and report their sizes."""
+    from shoplake.operators.generate import generate_tables
+
+    wh, latest, _ = _shop(spark, root)
+    users, cats, prods = (latest(wh.lake(e)) for e in ("users", "categories", "products"))
+    sizes = users.agg(F.count(F.lit(1)).alias("u")).crossJoin(cats.agg(F.count(F.lit(1)).alias("c"))) \
+                 .crossJoin(prods.agg(F.count(F.lit(1)).alias("p"))).first()
+    base = max(r[0] or 0 for r in (users.agg(F.max("id")).first(), prods.agg(F.max("id")).first(),
+                                   cats.agg(F.max("id")).first())) + 1
+    counts = {"users": sizes.u, "categories": sizes.c, "products": sizes.p, "reviews": sizes.u * 2}
+    tables = generate_tables(spark, counts, seed, int(base), users, cats, prods)
+    store = TableStore(spark, run_dir(spark, "generated"))
+    out = None
+    for name, df in tables.items():
+        written = store.write(name, df, sort_key="id")
+        c = written.agg(F.count(F.lit(1)).alias("rows"), F.min("id").alias("min_id"), F.max("id").alias("max_id")) \
+                   .select(F.lit(name).alias("table_name"), "rows", "min_id", "max_id")
+        out = c if out is None else out.unionByName(c)
+    return out
+
+
+def delete_flagged_users(spark: SparkSession, root: str) -> DataFrame:
+    """Propagate deleting every user whose current image is flagged deleted."""
+    from shoplake.operators.deletes import apply_deletes
+
+    wh, latest, table = _shop(spark, root)
+    tables = {"purchases": latest(wh.lake("purchases")), "deliveries": table("deliveries"),
+              "delivery_addresses": table("delivery_addresses"), "carts": table("carts"),
+              "cart_entries": table("cart_entries"), "reviews": latest(wh.lake("reviews"))}
+    users = latest(wh.lake("users")).where(F.col("is_deleted")).select("id")
+    return apply_deletes(tables, "users", users)

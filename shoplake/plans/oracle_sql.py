@@ -499,6 +499,16 @@ BUILD_SQL = {
 }
 
 
+GENERATE_SQL = {
+    "assign_round_robin": (
+        "WITH c AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS i FROM (SELECT DISTINCT id FROM "
+        "lake_purchase_items)), p AS (SELECT id AS parent_id, row_number() OVER (ORDER BY id) - 1 AS j FROM "
+        "(SELECT DISTINCT id FROM lake_products)) SELECT c.id, p.parent_id FROM c JOIN p "
+        "ON p.j = c.i % (SELECT count(*) FROM p)"
+    ),
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """All reference SQL, by query name."""
-    return {**WAREHOUSE_SQL, **SHOP_SQL, **QUALITY_SQL, **REQUEST_SQL, **LAKE_IO_SQL, **BUILD_SQL}
+    return {**WAREHOUSE_SQL, **SHOP_SQL, **QUALITY_SQL, **REQUEST_SQL, **LAKE_IO_SQL, **BUILD_SQL, **GENERATE_SQL}
