@@ -175,38 +175,51 @@ def replay_addresses(requests: DataFrame, addresses: DataFrame) -> DataFrame:
                              F.col("street_number").cast("int"), "phone_number")
     ev = start.unionByName(events(adds, 1).withColumn("ts", F.col("ts").cast("timestamp_ntz"))) \
               .unionByName(events(removes, 2).withColumn("ts", F.col("ts").cast("timestamp_ntz")))
-    def replay_user(pdf):
-        """Sequential replay of one user's address events.
-
-        Stored rows (kind 0) come first, then requests (1 add, 2 remove) by
-        ``(ts, request_id)``.
-        """
+    def replay_partition(batches):
+        """Fold each user's events in order; events arrive sorted by user, then stage and time."""
         import pandas as pd
 
-        pdf = pdf.assign(_stage=(pdf["kind"] != 0).astype(int)).sort_values(
-            ["_stage", "ts", "request_id"], kind="stable")
-        live: dict[int, tuple] = {}
-        for row in pdf.itertuples(index=False):
-            values = (row.city, row.street, row.street_number, row.phone_number)
-            if row.kind == 0:
-                live[int(row.address_id)] = values
-            elif row.kind == 1:
-                if len(live) < cap:
-                    live[int(row.request_id)] = values
-            elif not pd.isna(row.address_id):
-                live.pop(int(row.address_id), None)
-        user = int(pdf["user_id"].iloc[0])
-        out = pd.DataFrame(
-            [(a, user, c, s, n, ph) for a, (c, s, n, ph) in live.items()],
-            columns=["address_id", "user_id", "city", "street", "street_number", "phone_number"],
-        )
-        out["street_number"] = pd.array([None if pd.isna(v) else int(v) for v in out["street_number"]], dtype="Int32")
-        return out
+        cols = ["address_id", "user_id", "city", "street", "street_number", "phone_number"]
+        user, live, done = None, {}, []
+
+        def frame(rows):
+            out = pd.DataFrame(rows, columns=cols)
+            out["street_number"] = pd.array(out["street_number"].tolist(), dtype="Int32")
+            return out
+
+        def close(u, state):
+            done.extend((a, u, c, st, None if pd.isna(n) else int(n), ph) for a, (c, st, n, ph) in state.items())
+
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                if row.user_id != user:
+                    if user is not None:
+                        close(user, live)
+                    user, live = row.user_id, {}
+                values = (row.city, row.street, row.street_number, row.phone_number)
+                if row.kind == 0:
+                    live[int(row.address_id)] = values
+                elif row.kind == 1:
+                    if len(live) < cap:
+                        live[int(row.request_id)] = values
+                elif not pd.isna(row.address_id):
+                    live.pop(int(row.address_id), None)
+            if done:
+                yield frame(done)
+                done = []
+        if user is not None:
+            close(user, live)
+        if done:
+            yield frame(done)
 
     # Users without address requests keep their stored rows; only the others
-    # are replayed. A closure, so the function travels to workers by value.
+    # are replayed, each user's events contiguous and ordered within one
+    # partition. A closure, so the function travels to workers by value.
     active = adds.select("user_id").unionByName(removes.select("user_id")).distinct()
     untouched = start.join(active, "user_id", "left_anti").select(
         "address_id", "user_id", "city", "street", "street_number", "phone_number")
-    replayed = ev.join(active, "user_id", "left_semi").groupBy("user_id").applyInPandas(replay_user, _ADDRESS_SCHEMA)
+    ordered = (ev.join(active, "user_id", "left_semi")
+               .withColumn("_stage", F.when(F.col("kind") == 0, 0).otherwise(1))
+               .repartition("user_id").sortWithinPartitions("user_id", "_stage", "ts", "request_id"))
+    replayed = ordered.mapInPandas(replay_partition, _ADDRESS_SCHEMA)
     return untouched.unionByName(replayed)

@@ -509,6 +509,40 @@ GENERATE_SQL = {
 }
 
 
+_SCALED = ("total_transactions_count", "last_day_sales", "last_7_days_sales", "last_14_days_sales",
+           "last_30_days_sales")
+_FEATURE_BASE = (
+    f"WITH daily AS ({_DAILY}), "
+    "r AS (SELECT * FROM daily WHERE record_year IN (2024, 2025) AND last_day_sales IS NOT NULL "
+    "AND last_7_days_sales IS NOT NULL AND last_14_days_sales IS NOT NULL AND last_30_days_sales IS NOT NULL), "
+    "s AS (SELECT *, row_number() OVER (ORDER BY generated_day) AS pos, count(*) OVER () AS n FROM r), "
+    "t AS (SELECT *, CASE WHEN pos <= floor(n * 0.8) THEN 'train' ELSE 'test' END AS split FROM s), "
+    "st AS (SELECT " + ", ".join(
+        f"avg({c}) AS m_{c}, CASE WHEN COALESCE(stddev_pop({c}), 0) = 0 THEN 1 ELSE stddev_pop({c}) END AS s_{c}"
+        for c in _SCALED) + " FROM t WHERE split = 'train'), "
+    "f AS (SELECT generated_day, split, " + ", ".join(f"({c} - m_{c}) / s_{c} AS {c}" for c in _SCALED) + ", "
+    "sin(2 * pi() * day_of_the_week / 7) AS day_sin, cos(2 * pi() * day_of_the_week / 7) AS day_cos, "
+    "sin(2 * pi() * (record_month - 1) / 12) AS month_sin, cos(2 * pi() * (record_month - 1) / 12) AS month_cos, "
+    "is_weekend, last_day_sales AS last_day_raw, total_tokens_spent FROM t, st) "
+)
+
+FORECAST_SQL = {
+    "forecast_training_set": _FEATURE_BASE + "SELECT * EXCLUDE (last_day_raw) FROM f",
+    "naive_forecast_metrics": (
+        _FEATURE_BASE + "SELECT avg(power(last_day_raw - total_tokens_spent, 2)) AS mse, "
+        "avg(abs(last_day_raw - total_tokens_spent)) AS mae, CAST(count(*) AS BIGINT) AS n_test "
+        "FROM f WHERE split = 'test'"
+    ),
+    "sequence_windows": (
+        _FEATURE_BASE + ", w AS (SELECT split, generated_day, total_tokens_spent AS label, "
+        "row_number() OVER (PARTITION BY split ORDER BY generated_day) AS p, "
+        "list([total_transactions_count, day_sin, day_cos, CAST(is_weekend AS DOUBLE), CAST(last_day_raw AS DOUBLE), "
+        "month_sin, month_cos]) OVER (PARTITION BY split ORDER BY generated_day ROWS BETWEEN 30 PRECEDING "
+        "AND 1 PRECEDING) AS features FROM f) SELECT split, generated_day, features, label FROM w WHERE p > 30"
+    ),
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """All reference SQL, by query name."""
-    return {**WAREHOUSE_SQL, **SHOP_SQL, **QUALITY_SQL, **REQUEST_SQL, **LAKE_IO_SQL, **BUILD_SQL, **GENERATE_SQL}
+    return {**WAREHOUSE_SQL, **SHOP_SQL, **QUALITY_SQL, **REQUEST_SQL, **LAKE_IO_SQL, **BUILD_SQL, **GENERATE_SQL, **FORECAST_SQL}
