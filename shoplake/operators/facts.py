@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.joins import point_in_time_join
+from shoplake.operators.joins import point_in_time_join, time_span
 
 
 def items_with_purchase(items: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -30,13 +30,15 @@ def purchase_data(items: DataFrame, purchases: DataFrame, products: DataFrame, c
         items = items.where(F.col("dwh_is_latest") == 1)
         purchases = purchases.where(F.col("dwh_is_latest") == 1)
     base = items_with_purchase(items, purchases)
+    # Item times bound the fact times; one subquery serves both lookups.
+    span = time_span(items, "created_date")
     with_product = point_in_time_join(
-        base, products, "product_id", "created_date",
+        base, products, "product_id", "created_date", span=span, dim_cols=
         {"dwh_sk": "product_sk", "id": "matched_product_id", "title": "product_title",
          "stock": "stock", "rating": "rating", "category_id": "_version_category_id"},
     )
     with_category = point_in_time_join(
-        with_product, categories, "_version_category_id", "created_date",
+        with_product, categories, "_version_category_id", "created_date", span=span, dim_cols=
         {"dwh_sk": "category_sk", "id": "category_id", "title": "category_title"},
     )
     return with_category.drop("_version_category_id")

@@ -12,22 +12,28 @@ keys as it has months, and each fact meets only the versions of its month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def time_span(df: DataFrame, at: str) -> Column:
+    """(lo, hi) of ``df[at]`` as one scalar subquery, reusable by several joins."""
+    return df.agg(F.struct(F.min(at).alias("lo"), F.max(at).alias("hi"))).scalar()
+
+
 def point_in_time_join(facts: DataFrame, dim: DataFrame, fact_key: str, at: str,
                        dim_cols: dict[str, str], dim_key: str = "id",
                        valid_from: str = "dwh_effective_from", valid_to: str = "dwh_effective_to",
-                       bucket: str = "month") -> DataFrame:
+                       bucket: str = "month", span: Column | None = None) -> DataFrame:
     """Left join each fact to the version valid at ``facts[at]``.
 
     ``dim_cols`` maps dimension columns to output names. Facts with a NULL
     key or time, or with no valid version, keep NULLs in those columns.
+    ``span`` bounds the fact times (any range that covers them); by default
+    it is computed from ``facts``.
     """
-    span = facts.agg(F.min(at).alias("lo"), F.max(at).alias("hi"))
-    lo = span.select("lo").scalar()
-    hi = span.select("hi").scalar()
+    bounds = span if span is not None else time_span(facts, at)
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     start = F.date_trunc(bucket, F.greatest(F.col(valid_from), lo))
     # The interval is half open; its last instant lies just before ``to``.
     stop = F.date_trunc(bucket, F.least(F.col(valid_to) - F.expr("INTERVAL 1 MICROSECOND"), hi))
