@@ -66,6 +66,18 @@ def scd2(history: DataFrame, id_col: str = "id", delta_col: str = "dwh_delta_dat
     return out.select(*order)
 
 
+def dedupe(df: DataFrame, keys: list[str], delta_col: str) -> DataFrame:
+    """One row per key: the newest ``delta_col``, ties broken by the remaining columns.
+
+    A grouped ``max_by`` over the ordering (delta, then every other column),
+    so the survivor is deterministic and a hot key is reduced map-side.
+    """
+    rest = [c for c in df.columns if c not in keys and c != delta_col]
+    order = F.struct(F.col(delta_col), *[F.col(c).cast("string") for c in rest])
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*df.columns), order).alias("_row"))
+    return best.select("_row.*")
+
+
 def newest_image(typed: DataFrame, id_col: str = "id") -> DataFrame:
     """One image per id: greatest batch time, then greatest ``updated_date``.
 

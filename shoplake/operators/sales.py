@@ -75,3 +75,9 @@ def monthly_sales(history: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         percent_change(F.col("total_tokens_spent"), prev).alias("tokens_spent_percentage_change"),
         "total_transactions_count",
     )
+
+
+def latest_periods(daily: DataFrame, n: int = 30, keys: Sequence[str] = (), order: str = "generated_day") -> DataFrame:
+    """The ``n`` newest rows of each series (a window group limit, so only n rows per series move)."""
+    w = Window.partitionBy(*keys).orderBy(F.desc(order))
+    return daily.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
