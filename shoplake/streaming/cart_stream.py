@@ -29,7 +29,9 @@ def stream_cart_state(spark: SparkSession, source: str, schema: T.StructType, st
     store = TableStore(spark, store_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
         v = batch_id + 1
         r = unique_requests(batch)
@@ -52,6 +54,7 @@ def stream_cart_state(spark: SparkSession, source: str, schema: T.StructType, st
         live = store.write("live_adds", live, version=v)
         state = live.groupBy("user_id", "product_id").agg(F.sum("quantity").alias("quantity")).where("quantity >= 1")
         store.write("cart_state", state, sort_key="user_id", version=v)
+        batch.unpersist()
 
     reader = spark.readStream.schema(schema)
     if max_files:

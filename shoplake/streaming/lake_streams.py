@@ -1,5 +1,8 @@
 """Streams over landed lake batch files.
 
+Each micro-batch is persisted while its foreachBatch function runs, because
+the function reads it more than once.
+
 Files are read with a declared schema (never inferred per file), progress
 is checkpointed, and every micro-batch writes complete new table versions
 numbered by its batch id. A micro-batch that is retried after a failure
@@ -47,8 +50,10 @@ def stream_history(spark: SparkSession, landing: str, schema: T.StructType, stor
     store = TableStore(spark, store_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if not batch.isEmpty():
             _history_step(store, entity, name, batch, batch_id)
+        batch.unpersist()
 
     _run(lake_stream(spark, landing, schema, max_files), apply, checkpoint)
     return store.read(name)
@@ -66,7 +71,9 @@ def stream_daily_sales(spark: SparkSession, landing: str, schema: T.StructType,
     store = TableStore(spark, store_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         if batch.isEmpty():
+            batch.unpersist()
             return
         before = store.read("purchase_history", before=batch_id + 1)
         after = _history_step(store, "purchases", "purchase_history", batch, batch_id)
@@ -82,6 +89,7 @@ def stream_daily_sales(spark: SparkSession, landing: str, schema: T.StructType,
         totals = fresh if totals is None else totals.join(days, "generated_day", "left_anti").unionByName(fresh)
         totals = store.write("daily_totals", totals, sort_key="generated_day", version=batch_id + 1)
         store.write("daily_sales", daily_series(totals), sort_key="generated_day", version=batch_id + 1)
+        batch.unpersist()
 
     _run(lake_stream(spark, landing, schema, max_files), apply, checkpoint)
     return store.read("daily_sales")
