@@ -75,17 +75,16 @@ def batch_path(lake_root: str, entity: str, run_start: dt.datetime) -> str:
     return f"{lake_root.rstrip('/')}/{entity}/batch={stamp(run_start)}"
 
 
-def land_batch(rows: DataFrame, lake_root: str, entity: str, run_start: dt.datetime) -> int:
+def land_batch(rows: DataFrame, lake_root: str, entity: str, run_start: dt.datetime) -> bool:
     """Write the batch under its stamped folder; nothing is written when it is empty.
 
-    A retry of the same run overwrites only its own folder. Returns the row count.
+    Emptiness is a one-row probe, not a count. A retry of the same run
+    overwrites only its own folder. Returns whether a batch was written.
     """
-    rows = rows.cache()
-    n = rows.count()
-    if n:
-        rows.write.mode("overwrite").parquet(batch_path(lake_root, entity, run_start))
-    rows.unpersist()
-    return n
+    if rows.isEmpty():
+        return False
+    rows.write.mode("overwrite").parquet(batch_path(lake_root, entity, run_start))
+    return True
 
 
 def current_watermarks(spark: SparkSession, state_path: str) -> DataFrame:
