@@ -18,7 +18,7 @@ from shoplake.operators.quality import QualityError, load_may_continue, quality_
 from shoplake.plans.warehouse import HISTORY_TABLES, Warehouse
 from shoplake.sources.export import publish_views
 from shoplake.sources.store import TableStore
-from shoplake.sources.tables import LAKE_ENTITIES
+from shoplake.sources.tables import LAKE_ENTITIES, LAKE_SCHEMAS
 
 VIEW_SOURCES = {
     "categories": "scd2_categories",
@@ -127,10 +127,8 @@ def daily_refresh(spark: SparkSession, shops: dict[str, DataFrame], lakes: dict[
         ingest_incremental(spark, shops[e], lake_root, state, e, start)
         old = lakes[e]
         try:
-            new = read_lake(spark, f"{lake_root}/{e}")
-            new = new.select(*[F.col(c).cast(old.schema[c].dataType) if c in new.columns
-                               else F.lit(None).cast(old.schema[c].dataType).alias(c) for c in old.columns])
-            merged[e] = old.unionByName(new)
+            new = read_lake(spark, f"{lake_root}/{e}", LAKE_SCHEMAS[e])
+            merged[e] = old.unionByName(new.select(*old.columns))
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise

@@ -19,7 +19,7 @@ from shoplake.operators.history import historize, scd1, scd2
 from shoplake.operators.integrate import integrate_history
 from shoplake.operators.sales import daily_sales, monthly_sales
 from shoplake.sources.lake import read_lake, read_lake_batches
-from shoplake.sources.tables import LAKE_ENTITIES, table_path
+from shoplake.sources.tables import LAKE_ENTITIES, LAKE_SCHEMAS, table_path
 
 
 class Warehouse:
@@ -46,7 +46,8 @@ class Warehouse:
         if entity not in self._lakes:
             if self.root is None:
                 raise ValueError(f"no lake given for {entity}")
-            self._lakes[entity] = read_lake(self.spark, table_path(self.root, f"lake_{entity}"))
+            self._lakes[entity] = read_lake(self.spark, table_path(self.root, f"lake_{entity}"),
+                                            LAKE_SCHEMAS[entity])
         return self._lakes[entity]
 
     def _memo(self, layer: str, entity: str, build) -> DataFrame:

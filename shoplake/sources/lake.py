@@ -18,17 +18,20 @@ from shoplake.functions.columns import utc_time
 STAMP_PATTERN = r"(?i)(?:batch=|_)([0-9]{14})(?:/|\.parquet)"
 
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
+def read_lake(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Scan every batch file under ``path``, matching columns by name.
 
-    Columns missing from older batches come back NULL (``mergeSchema``).
-    Rows carry their lineage: a stored ``source_file`` column when the lake
-    keeps one, else the physical file path.
+    With a declared ``schema`` no file footers are read up front and columns
+    missing from older batches come back NULL; without one the schemas of
+    all files are merged (``mergeSchema``), which reads every footer. Rows
+    carry their lineage: a stored ``source_file`` value when the row has
+    one, else the physical file path.
     """
-    df = spark.read.option("mergeSchema", "true").parquet(path)
-    if "source_file" not in df.columns:
-        df = df.withColumn("source_file", F.col("_metadata.file_path"))
-    return df
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", "true")
+    df = reader.parquet(path)
+    if "source_file" in df.columns:
+        return df.withColumn("source_file", F.coalesce(F.col("source_file"), F.col("_metadata.file_path")))
+    return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def batch_stamp(path) -> Column:
