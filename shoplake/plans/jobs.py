@@ -142,6 +142,14 @@ def purchases_after_high_water(spark: SparkSession, root: str, cut: dt.datetime
 
 # Shop pages over current images --------------------------------------------------
 
+# Columns of current images that the page and rule jobs read.
+ITEM_COLUMNS = ["purchase", "product", "product_name", "price_at_purchase", "quantity"]
+REVIEW_COLUMNS = ["user", "purchase_item", "product", "rating", "comment", "created_date"]
+LINK_COLUMNS = {
+    "users": [], "categories": ["parent_category"], "products": ["category"], "purchases": ["user"],
+    "purchase_items": ["purchase", "product"], "reviews": ["user", "product", "purchase_item"],
+}
+
 def _shop(spark: SparkSession, root: str):
     from shoplake.sources.lake import latest_images
     from shoplake.sources.tables import read_table
@@ -154,7 +162,7 @@ def shop_cart_lines(spark: SparkSession, root: str) -> DataFrame:
     from shoplake.operators.shop import cart_lines
 
     wh, latest, table = _shop(spark, root)
-    return cart_lines(table("carts"), table("cart_entries"), latest(wh.lake("products")))
+    return cart_lines(table("carts"), table("cart_entries"), latest(wh.lake("products"), columns=["title", "price"]))
 
 
 def shop_cart_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +175,7 @@ def shop_checkout_preview(spark: SparkSession, root: str) -> DataFrame:
     from shoplake.operators.shop import checkout_preview
 
     wh, latest, _ = _shop(spark, root)
-    return checkout_preview(latest(wh.lake("users")), shop_cart_totals(spark, root))
+    return checkout_preview(latest(wh.lake("users"), columns=["available_tokens"]), shop_cart_totals(spark, root))
 
 
 def shop_delivery_details(spark: SparkSession, root: str) -> DataFrame:
@@ -175,15 +183,16 @@ def shop_delivery_details(spark: SparkSession, root: str) -> DataFrame:
 
     wh, latest, table = _shop(spark, root)
     return delivery_details(table("deliveries"), wh.lake("purchases").select("id"),
-                            latest(wh.lake("purchase_items")), latest(wh.lake("reviews")))
+                            latest(wh.lake("purchase_items"), columns=ITEM_COLUMNS),
+                            latest(wh.lake("reviews"), columns=REVIEW_COLUMNS))
 
 
 def shop_product_ratings(spark: SparkSession, root: str) -> DataFrame:
     from shoplake.operators.shop import product_ratings
 
     wh, latest, _ = _shop(spark, root)
-    return product_ratings(wh.lake("products").select("id"), latest(wh.lake("purchase_items")),
-                           latest(wh.lake("reviews")))
+    return product_ratings(wh.lake("products").select("id"), latest(wh.lake("purchase_items"), columns=["product"]),
+                           latest(wh.lake("reviews"), columns=["purchase_item", "rating"]))
 
 
 def shop_star_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -196,42 +205,45 @@ def shop_category_bestsellers(spark: SparkSession, root: str, page=None) -> Data
     from shoplake.operators.shop import category_bestsellers
 
     wh, latest, _ = _shop(spark, root)
-    return category_bestsellers(latest(wh.lake("products")), wh.lake("categories").select("id"), page)
+    return category_bestsellers(latest(wh.lake("products"), columns=["is_active", "category", "sales_count"]),
+                                wh.lake("categories").select("id"), page)
 
 
 def shop_latest_reviews(spark: SparkSession, root: str) -> DataFrame:
     from shoplake.operators.shop import latest_reviews
 
     wh, latest, _ = _shop(spark, root)
-    return latest_reviews(latest(wh.lake("reviews")))
+    return latest_reviews(latest(wh.lake("reviews"), columns=REVIEW_COLUMNS))
 
 
 def shop_review_pages(spark: SparkSession, root: str, page=None) -> DataFrame:
     from shoplake.operators.shop import review_pages
 
     wh, latest, _ = _shop(spark, root)
-    return review_pages(latest(wh.lake("reviews")), latest(wh.lake("users")), page)
+    return review_pages(latest(wh.lake("reviews"), columns=REVIEW_COLUMNS), latest(wh.lake("users"), columns=["username"]),
+                        page)
 
 
 def shop_order_history(spark: SparkSession, root: str) -> DataFrame:
     from shoplake.operators.shop import order_history
 
     wh, latest, table = _shop(spark, root)
-    return order_history(table("deliveries"), latest(wh.lake("purchases")))
+    return order_history(table("deliveries"), latest(wh.lake("purchases"), columns=["total_price"]))
 
 
 def shop_active_categories(spark: SparkSession, root: str) -> DataFrame:
     from shoplake.operators.shop import active_categories
 
     wh, latest, _ = _shop(spark, root)
-    return active_categories(latest(wh.lake("categories")))
+    return active_categories(latest(wh.lake("categories"), columns=[
+        "title", "description", "is_main_category", "is_active", "parent_category"]))
 
 
 def shop_category_descendants(spark: SparkSession, root: str) -> DataFrame:
     from shoplake.operators.tree import category_edges, descendants
 
     wh, latest, _ = _shop(spark, root)
-    return descendants(category_edges(latest(wh.lake("categories"))))
+    return descendants(category_edges(latest(wh.lake("categories"), columns=["parent_category"])))
 
 
 # Data quality ---------------------------------------------------------------------
@@ -286,8 +298,10 @@ def shop_rule_violations(spark: SparkSession, root: str) -> DataFrame:
     from shoplake.operators.quality import domain_rule_violations
 
     wh, latest, table = _shop(spark, root)
-    return domain_rule_violations(latest(wh.lake("users")), latest(wh.lake("categories")),
-                                  latest(wh.lake("products")), latest(wh.lake("reviews")),
+    return domain_rule_violations(latest(wh.lake("users"), columns=["available_tokens"]),
+                                  latest(wh.lake("categories"), columns=["is_main_category", "parent_category"]),
+                                  latest(wh.lake("products"), columns=["price", "stock"]),
+                                  latest(wh.lake("reviews"), columns=["rating", "comment"]),
                                   table("delivery_addresses"), table("deliveries"))
 
 
@@ -297,7 +311,7 @@ def shop_orphan_references(spark: SparkSession, root: str) -> DataFrame:
     wh, latest, table = _shop(spark, root)
     children, parents = {}, {}
     for e in ("users", "categories", "products", "purchases", "purchase_items", "reviews"):
-        children[f"lake_{e}"] = latest(wh.lake(e))
+        children[f"lake_{e}"] = latest(wh.lake(e), columns=LINK_COLUMNS[e])
         parents[f"lake_{e}"] = wh.lake(e).select("id")
     for t in ("delivery_addresses", "deliveries", "carts", "cart_entries"):
         children[t] = table(t)
@@ -317,7 +331,8 @@ def _owners(spark: SparkSession, root: str) -> DataFrame:
     from shoplake.operators.requests import item_owners
 
     wh, latest, _ = _shop(spark, root)
-    return item_owners(latest(wh.lake("purchase_items")), latest(wh.lake("purchases")))
+    return item_owners(latest(wh.lake("purchase_items"), columns=["purchase"]),
+                       latest(wh.lake("purchases"), columns=["user"]))
 
 
 def request_cart_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -330,7 +345,8 @@ def request_stock_check(spark: SparkSession, root: str) -> DataFrame:
     from shoplake.operators.requests import check_stock
 
     wh, latest, _ = _shop(spark, root)
-    return check_stock(_requests(spark, root), wh.lake("products").select("id"), latest(wh.lake("products")))
+    return check_stock(_requests(spark, root), wh.lake("products").select("id"),
+                       latest(wh.lake("products"), columns=["stock"]))
 
 
 def request_ownership(spark: SparkSession, root: str) -> DataFrame:
@@ -350,7 +366,8 @@ def request_rating_counts(spark: SparkSession, root: str) -> DataFrame:
 
     wh, latest, _ = _shop(spark, root)
     changes = rating_count_changes(_requests(spark, root), _owners(spark, root))
-    return apply_rating_counts(latest(wh.lake("products")), latest(wh.lake("purchase_items")), changes)
+    return apply_rating_counts(latest(wh.lake("products"), columns=["rating_count"]),
+                               latest(wh.lake("purchase_items"), columns=["product"]), changes)
 
 
 def request_address_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -363,7 +380,8 @@ def _settlement(spark: SparkSession, root: str):
     from shoplake.operators.checkout import settle_checkouts
 
     wh, latest, table = _shop(spark, root)
-    return settle_checkouts(_requests(spark, root), latest(wh.lake("users")), latest(wh.lake("products")),
+    return settle_checkouts(_requests(spark, root), latest(wh.lake("users"), columns=["available_tokens"]),
+                            latest(wh.lake("products"), columns=["title", "price", "stock"]),
                             table("delivery_addresses"))
 
 
@@ -383,7 +401,7 @@ def request_inventory_update(spark: SparkSession, root: str) -> DataFrame:
 
     wh, latest, _ = _shop(spark, root)
     s = _settlement(spark, root)
-    updated = apply_inventory(latest(wh.lake("products")), s.lines)
+    updated = apply_inventory(latest(wh.lake("products"), columns=["stock", "sales_count", "updated_date"]), s.lines)
     return TableStore(spark, run_dir(spark, "apply_inventory")).write("products", updated, sort_key="product_id")
 
 
@@ -391,7 +409,8 @@ def request_spend_update(spark: SparkSession, root: str) -> DataFrame:
     from shoplake.operators.checkout import apply_spend
 
     wh, latest, _ = _shop(spark, root)
-    return apply_spend(latest(wh.lake("users")), _settlement(spark, root).outcomes)
+    return apply_spend(latest(wh.lake("users"), columns=["total_purchased_amount", "available_tokens"]),
+                       _settlement(spark, root).outcomes)
 
 
 # Forecast ----------------------------------------------------------------------------
@@ -584,7 +603,9 @@ def generated_shop_tables(spark: SparkSession, root: str, seed: int = 42) -> Dat
     from shoplake.operators.generate import generate_tables
 
     wh, latest, _ = _shop(spark, root)
-    users, cats, prods = (latest(wh.lake(e)) for e in ("users", "categories", "products"))
+    users = latest(wh.lake("users"), columns=["available_tokens"])
+    cats = latest(wh.lake("categories"), columns=["title"])
+    prods = latest(wh.lake("products"), columns=["title", "price"])
     sizes = users.agg(F.count(F.lit(1)).alias("u")).crossJoin(cats.agg(F.count(F.lit(1)).alias("c"))) \
                  .crossJoin(prods.agg(F.count(F.lit(1)).alias("p"))).first()
     base = max(r[0] or 0 for r in (users.agg(F.max("id")).first(), prods.agg(F.max("id")).first(),
@@ -606,8 +627,9 @@ def delete_flagged_users(spark: SparkSession, root: str) -> DataFrame:
     from shoplake.operators.deletes import apply_deletes
 
     wh, latest, table = _shop(spark, root)
-    tables = {"purchases": latest(wh.lake("purchases")), "deliveries": table("deliveries"),
+    tables = {"purchases": latest(wh.lake("purchases"), columns=["user"]), "deliveries": table("deliveries"),
               "delivery_addresses": table("delivery_addresses"), "carts": table("carts"),
-              "cart_entries": table("cart_entries"), "reviews": latest(wh.lake("reviews"))}
-    users = latest(wh.lake("users")).where(F.col("is_deleted")).select("id")
+              "cart_entries": table("cart_entries"),
+              "reviews": latest(wh.lake("reviews"), columns=["user", "product", "purchase_item"])}
+    users = latest(wh.lake("users"), columns=["is_deleted"]).where(F.col("is_deleted")).select("id")
     return apply_deletes(tables, "users", users)

@@ -61,14 +61,16 @@ def read_lake_batches(df: DataFrame) -> DataFrame:
     return with_lineage(df).select(*cols, "dwh_file_path", "dwh_batch_datetime_str", "dwh_batch_datetime", "dwh_batch_date")
 
 
-def latest_images(lake: DataFrame, id_col: str = "id") -> DataFrame:
-    """The current image of every id in a lake table.
+def latest_images(lake: DataFrame, id_col: str = "id", columns: list[str] | None = None) -> DataFrame:
+    """The current image of every id in a lake table, with ``columns`` (default: all).
 
     The greatest batch time wins, then the greatest ``updated_date`` (NULL
     lowest). Done as a grouped ``max_by`` so a hot id is combined map-side
-    rather than sorted in one task.
+    rather than sorted in one task. Naming the needed columns keeps wide
+    ones (descriptions) out of the scan and the shuffle: the aggregate's
+    struct would otherwise pin every column.
     """
-    cols = [c for c in lake.columns]
+    cols = list(dict.fromkeys([id_col, *(columns or lake.columns)]))
     ranked = lake.withColumn("_stamp", batch_stamp("source_file")).withColumn("_upd", utc_time("updated_date"))
     best = ranked.groupBy(id_col).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("_stamp", "_upd")).alias("_img")
