@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.ranking import next_marked, running_sum_before
 from shoplake.operators.requests import _valid_adds, unique_requests
 
 
@@ -39,16 +40,17 @@ def carts_at_checkout(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     adds = _valid_adds(r).select("request_id", "user_id", "product_id", F.col("quantity").cast("long"), "pos")
     removes = r.where((F.col("action") == "cart_remove") & F.col("product_id").isNotNull())
 
+    # Per user and per cart line, the next checkout and the next removal after
+    # each add, bucketed by day so a very active user is not one task.
+    day = F.to_date(F.col("pos.ts"))
     ev = adds.select("request_id", "user_id", "pos", F.lit(None).alias("_co")).unionByName(
         checkouts.select("request_id", "user_id", "pos", F.col("pos").alias("_co")))
-    next_co = ev.withColumn("_next_co", F.min("_co").over(
-        Window.partitionBy("user_id").orderBy("pos").rowsBetween(1, Window.unboundedFollowing)))
+    next_co = next_marked(ev, ["user_id"], "pos", "_co", day, "_next_co")
     next_co = next_co.where(F.col("_co").isNull()).select("request_id", "_next_co")
 
     ev2 = adds.select("request_id", "user_id", "product_id", "pos", F.lit(None).alias("_rm")).unionByName(
         removes.select("request_id", "user_id", "product_id", "pos", F.col("pos").alias("_rm")))
-    next_rm = ev2.withColumn("_next_rm", F.min("_rm").over(
-        Window.partitionBy("user_id", "product_id").orderBy("pos").rowsBetween(1, Window.unboundedFollowing)))
+    next_rm = next_marked(ev2, ["user_id", "product_id"], "pos", "_rm", day, "_next_rm")
     next_rm = next_rm.where(F.col("_rm").isNull()).select("request_id", "_next_rm")
 
     placed = (adds.join(next_co, "request_id").join(next_rm, "request_id")
@@ -74,14 +76,15 @@ def _round(cands: DataFrame, lines: DataFrame) -> DataFrame:
     """One settlement round: decide what the bounds on earlier consumption allow."""
     acc_min = F.col("outcome") == "accepted"
     acc_max = acc_min | (F.col("outcome").isNull() & F.col("address_ok"))
-    by_user = Window.partitionBy("user_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    # Running sums of earlier consumption per user and per product, bucketed
+    # by day so a hot product or user is spread over many tasks.
+    day = F.to_date(F.col("pos.ts"))
     c = cands.withColumn("_f_min", F.when(acc_min, 1).otherwise(0)).withColumn("_f_max", F.when(acc_max, 1).otherwise(0))
-    c = c.withColumn("_spent_min", F.coalesce(F.sum(F.col("cart_value") * F.col("_f_min")).over(by_user), F.lit(0.0))) \
-         .withColumn("_spent_max", F.coalesce(F.sum(F.col("cart_value") * F.col("_f_max")).over(by_user), F.lit(0.0)))
-    by_product = Window.partitionBy("product_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    c = running_sum_before(c, ["user_id"], "pos", F.col("cart_value") * F.col("_f_min"), day, "_spent_min")
+    c = running_sum_before(c, ["user_id"], "pos", F.col("cart_value") * F.col("_f_max"), day, "_spent_max")
     lf = lines.join(c.select("request_id", "pos", "_f_min", "_f_max"), "request_id")
-    lf = lf.withColumn("_used_min", F.coalesce(F.sum(F.col("quantity") * F.col("_f_min")).over(by_product), F.lit(0))) \
-           .withColumn("_used_max", F.coalesce(F.sum(F.col("quantity") * F.col("_f_max")).over(by_product), F.lit(0)))
+    lf = running_sum_before(lf, ["product_id"], "pos", F.col("quantity") * F.col("_f_min"), day, "_used_min")
+    lf = running_sum_before(lf, ["product_id"], "pos", F.col("quantity") * F.col("_f_max"), day, "_used_max")
     stock_ok = lf.groupBy("request_id").agg(
         F.bool_and(F.col("quantity") <= F.col("stock") - F.col("_used_min")).alias("_stock_ok_min"),
         F.bool_and(F.col("quantity") <= F.col("stock") - F.col("_used_max")).alias("_stock_ok_max"))
