@@ -81,6 +81,37 @@ def delete_categories(ids: DataFrame, tables: dict[str, DataFrame]) -> DataFrame
     ])
 
 
+def delete_brands(ids: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Brands: cascade to their products, and from each product as ``delete_products`` does."""
+    roots = ids.select(F.col("id").cast("long").alias("root")).distinct()
+    products = tables["products"].join(roots, F.col("brand").cast("long") == F.col("root")).select(
+        "root", F.col("id").cast("long").alias("product"))
+    via = delete_products(products.select(F.col("product").alias("id")), tables)
+    via = via.join(products, via["root_id"] == products["product"]).select(
+        F.lit("brands").alias("root_table"), F.col("root").alias("root_id"), "table_name", "row_id", "action")
+    return _union([_rows(roots, "brands", "root", "brands", "root", "delete"), via])
+
+
+def delete_purchase_items(ids: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Purchase items: cascade to the item's review."""
+    roots = ids.select(F.col("id").cast("long").alias("root")).distinct()
+    reviews = tables["reviews"].join(roots, F.col("purchase_item").cast("long") == F.col("root"))
+    return _union([
+        _rows(roots, "purchase_items", "root", "purchase_items", "root", "delete"),
+        _rows(reviews, "purchase_items", "root", "reviews", "id", "delete"),
+    ])
+
+
+def delete_carts(ids: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Carts: cascade to their lines."""
+    roots = ids.select(F.col("id").cast("long").alias("root")).distinct()
+    lines = tables["cart_entries"].join(roots, F.col("cart") == F.col("root"))
+    return _union([
+        _rows(roots, "carts", "root", "carts", "root", "delete"),
+        _rows(lines, "carts", "root", "cart_entries", "id", "delete"),
+    ])
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -88,7 +119,8 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out.select(*OUT)
 
 
-DELETERS = {"users": delete_users, "products": delete_products, "categories": delete_categories}
+DELETERS = {"users": delete_users, "products": delete_products, "categories": delete_categories,
+            "brands": delete_brands, "purchase_items": delete_purchase_items, "carts": delete_carts}
 
 
 def apply_deletes(tables: dict[str, DataFrame], entity: str, ids: DataFrame) -> DataFrame:
