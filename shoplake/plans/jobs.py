@@ -282,16 +282,20 @@ def warehouse_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_key_checks(keys)
 
 
-def warehouse_quality_report(spark: SparkSession, root: str) -> DataFrame:
+def warehouse_quality_report(spark: SparkSession, root: str, raise_on_error: bool = True) -> DataFrame:
     """Evaluate all checks, store the report, and return it.
 
-    The verdict is ``quality.load_may_continue(report)``; the full build
-    raises ``QualityError`` when it is false.
+    When an error-severity check fails the report is still stored, and the
+    caller is told by ``QualityError`` (unless ``raise_on_error`` is off, in
+    which case ``quality.load_may_continue(report)`` gives the verdict).
     """
-    from shoplake.operators.quality import quality_report
+    from shoplake.operators.quality import QualityError, load_may_continue, quality_report
 
     store = TableStore(spark, run_dir(spark, "quality_report"))
-    return store.write("quality_report", quality_report(checked_tables(Warehouse(spark, root))))
+    report = store.write("quality_report", quality_report(checked_tables(Warehouse(spark, root))))
+    if raise_on_error and not load_may_continue(report):
+        raise QualityError("an error-severity quality check failed; see the stored report")
+    return report
 
 
 def shop_rule_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -490,8 +494,6 @@ def score_with_saved_model(spark: SparkSession, root: str, model_dir: str | None
 
 # Lake extract and API pages --------------------------------------------------------
 
-# Watermark used by the example extract jobs below.
-EXAMPLE_WATERMARK = "2025-06-01T00:00:00Z"
 
 
 def _now() -> dt.datetime:
@@ -505,9 +507,12 @@ def shop_stand_in(spark: SparkSession, root: str, entity: str) -> DataFrame:
     return latest_images(Warehouse(spark, root).lake(entity))
 
 
-def extract_changed_purchases(spark: SparkSession, root: str, watermark: str | None = EXAMPLE_WATERMARK,
+def extract_changed_purchases(spark: SparkSession, root: str, watermark: str | None = None,
                               run_start: dt.datetime | None = None) -> DataFrame:
-    """Land purchases changed since the watermark as a new batch and advance the watermark."""
+    """Land purchases changed since the watermark as a new batch and advance the watermark.
+
+    Without a watermark (a first run) every shop row is extracted.
+    """
     from shoplake.sources.extract import ingest_incremental
 
     base = run_dir(spark, "extract")
@@ -522,8 +527,8 @@ def extract_changed_purchases(spark: SparkSession, root: str, watermark: str | N
                               "purchases", start)
 
 
-def extract_purchase_page(spark: SparkSession, root: str, watermark: str | None = EXAMPLE_WATERMARK,
-                          page=2, size=50) -> DataFrame:
+def extract_purchase_page(spark: SparkSession, root: str, watermark: str | None = None,
+                          page=1, size=50) -> DataFrame:
     """One page of the purchases changed since the watermark, as the extract API serves it."""
     from shoplake.sources.extract import extract_changed, extract_page
 

@@ -433,7 +433,7 @@ def _iso(c: str) -> str:
 _EXTRACT = (
     f"ex AS (SELECT id, \"user\", total_price, is_invalid, {_iso('created_date')} AS created_date, "
     f"{_iso('updated_date')} AS updated_date, is_auto_generated, {_iso('generated_date')} AS generated_date, "
-    f"{_utc('updated_date')} AS _o FROM li_purchases WHERE {_utc('updated_date')} >= TIMESTAMP '2025-06-01 00:00:00')"
+    f"{_utc('updated_date')} AS _o FROM li_purchases)"
 )
 _RESULTS_TYPE = ('[{"id":"BIGINT","user":"BIGINT","total_price":"DOUBLE","is_invalid":"BOOLEAN",'
                  '"created_date":"VARCHAR","updated_date":"VARCHAR","is_auto_generated":"BOOLEAN",'
@@ -443,8 +443,8 @@ LAKE_IO_SQL = {
     "extract_changed_rows": f"WITH {latest_cte('purchases')}, {_EXTRACT} SELECT * EXCLUDE (_o) FROM ex",
     "extract_page": (
         f"WITH {latest_cte('purchases')}, {_EXTRACT}, o AS (SELECT *, row_number() OVER (ORDER BY _o, id) AS rn, "
-        "count(*) OVER () AS total_count FROM ex) SELECT * EXCLUDE (_o, rn, total_count), CAST(rn - 50 AS INTEGER) "
-        "AS position, CAST(total_count AS BIGINT) AS total_count FROM o WHERE rn > 50 AND rn <= 100"
+        "count(*) OVER () AS total_count FROM ex) SELECT * EXCLUDE (_o, rn, total_count), CAST(rn AS INTEGER) "
+        "AS position, CAST(total_count AS BIGINT) AS total_count FROM o WHERE rn <= 50"
     ),
     "flatten_api_pages": (
         "WITH r AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY response_id) AS rn "

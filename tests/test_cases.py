@@ -291,3 +291,12 @@ def test_no_python_udf_in_warehouse_plans(spark, sf001):
     for df in (wh.purchase_data, wh.daily_sales, wh.scd2_products):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_quality_verdict(spark):
+    from shoplake.operators.quality import load_may_continue
+
+    ok = spark.createDataFrame([("t", "c", "not_null", "warn", 3), ("t", "id", "not_null", "error", 0)],
+                               "table_name string, column_name string, check string, severity string, failures long")
+    bad = ok.unionByName(spark.createDataFrame([("h", "dwh_sk", "unique", "error", 1)], ok.schema))
+    assert load_may_continue(ok) and not load_may_continue(bad)
