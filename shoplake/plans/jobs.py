@@ -400,13 +400,18 @@ def request_checkout_settlement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_inventory_update(spark: SparkSession, root: str) -> DataFrame:
-    """Products after accepted checkouts, stored so the next extract sees them."""
+    """Products after accepted checkouts; the changed rows are stored so the next extract sees them."""
     from shoplake.operators.checkout import apply_inventory
 
     wh, latest, _ = _shop(spark, root)
     s = _settlement(spark, root)
-    updated = apply_inventory(latest(wh.lake("products"), columns=["stock", "sales_count", "updated_date"]), s.lines)
-    return TableStore(spark, run_dir(spark, "apply_inventory")).write("products", updated, sort_key="product_id")
+    before = latest(wh.lake("products"), columns=["stock", "sales_count", "updated_date"])
+    updated = apply_inventory(before, s.lines).checkpoint()
+    # Only products that sold change; those rows are written for the next extract to pick up.
+    sold = s.lines.select("product_id").distinct()
+    TableStore(spark, run_dir(spark, "apply_inventory")).write(
+        "changed_products", updated.join(sold, "product_id", "left_semi"), sort_key="product_id")
+    return updated
 
 
 def request_spend_update(spark: SparkSession, root: str) -> DataFrame:
