@@ -23,17 +23,12 @@ def test_settlement_matches_serial_model(spark, sf001, model):
         assert g[2] == pytest.approx(value, abs=1e-6)
 
 
-def test_settlement_never_oversells(spark, sf001):
-    stock = jobs.request_inventory_update(spark, sf001)
-    assert stock.where(F.col("stock") < 0).count() == 0 or \
-        stock.where(F.col("stock") < 0).count() == _products_below_zero_at_start(spark, sf001)
-
-
-def _products_below_zero_at_start(spark, root):
-    from shoplake.sources.lake import latest_images
-    from shoplake.plans.warehouse import Warehouse
-
-    return latest_images(Warehouse(spark, root).lake("products")).where(F.col("stock") < 0).count()
+def test_settlement_never_oversells(spark, sf001, model):
+    # Stock only falls by accepted units, and never below zero (or below a stored negative value).
+    for r in jobs.request_inventory_update(spark, sf001).collect():
+        start = model.products.loc[r.product_id, "stock"]
+        assert r.stock >= min(start, 0)
+        assert r.stock <= start
 
 
 def test_spend_matches_model(spark, sf001, model):
