@@ -48,15 +48,25 @@ def utc_time(c) -> Column:
 
 
 def iso_utc_text(c) -> Column:
-    """``timestamp_ntz`` (UTC) to ISO text: ``yyyy-MM-ddTHH:mm:ss[.ffffff]Z``."""
-    ts = _col(c)
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(ts, "SSSSSS")
-    return F.when(ts.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(base, F.when(frac == "000000", F.lit("")).otherwise(F.concat(F.lit("."), frac)), F.lit("Z"))
+    """``timestamp_ntz`` (UTC) to ISO text: ``yyyy-MM-ddTHH:mm:ss[.ffffff]Z``.
+
+    Built from the zone-free text of the value, not from ``date_format``,
+    which passes through the session time zone and would move wall times
+    that fall in a daylight-saving gap there.
+    """
+    text = _col(c).cast("string")
+    base = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8))
+    frac = F.regexp_extract(text, r"\.([0-9]+)$", 1)
+    return F.when(text.isNull(), F.lit(None).cast("string")).otherwise(
+        F.concat(base, F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), F.rpad(frac, 6, "0"))), F.lit("Z"))
     )
 
 
+def stamp_text(c) -> Column:
+    """``timestamp_ntz`` to the 14-digit batch stamp ``yyyyMMddHHmmss``, independent of the session zone."""
+    return F.regexp_replace(F.substring(_col(c).cast("string"), 1, 19), "[^0-9]", "")
+
+
 def id_text(c) -> Column:
     """A 64-bit id (stored as long or as a whole-number double) as text: 12.0 -> '12'."""
     return _col(c).cast("long").cast("string")

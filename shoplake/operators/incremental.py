@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.columns import stamp_text
 from shoplake.operators.history import historize, scd2
 from shoplake.operators.integrate import integrate_history
 
@@ -22,7 +23,7 @@ DERIVED = ("dwh_sk", "dwh_delta_date", "dwh_is_latest", "dwh_effective_from", "d
 def as_typed(stored: DataFrame) -> DataFrame:
     """Stored history or dimension rows back in typed form (batch stamp text restored)."""
     base = stored.drop(*[c for c in DERIVED if c in stored.columns])
-    return base.withColumn("dwh_batch_datetime_str", F.date_format("dwh_batch_datetime", "yyyyMMddHHmmss"))
+    return base.withColumn("dwh_batch_datetime_str", stamp_text("dwh_batch_datetime"))
 
 
 def upsert_by_key(target: DataFrame, delta: DataFrame, key: str = "dwh_sk") -> DataFrame:

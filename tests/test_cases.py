@@ -300,3 +300,17 @@ def test_quality_verdict(spark):
                                "table_name string, column_name string, check string, severity string, failures long")
     bad = ok.unionByName(spark.createDataFrame([("h", "dwh_sk", "unique", "error", 1)], ok.schema))
     assert load_may_continue(ok) and not load_may_continue(bad)
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from shoplake.functions.columns import iso_utc_text, stamp_text, utc_time
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2025-03-09T02:00:00Z",), ("2025-03-09T04:30:00.25+02:00",)], "s string")
+        got = df.select(iso_utc_text(utc_time("s")).alias("t"), stamp_text(utc_time("s")).alias("k")).collect()
+        assert [(r.t, r.k) for r in got] == [("2025-03-09T02:00:00Z", "20250309020000"),
+                                             ("2025-03-09T02:30:00.250000Z", "20250309023000")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
