@@ -1,5 +1,8 @@
 """The typed layer: landed row images cast to the warehouse's declared types.
 
+Each conform function may ``keep`` raw columns alongside the typed ones, so
+checks over both layers can share one pass.
+
 Every typed table starts with the batch fields and ``id`` and ends with the
 audit times. Ids become whole-number text, ISO text becomes UTC time, money
 and measures become ``decimal(18,3)`` and purchase totals are rounded to whole
@@ -54,7 +57,7 @@ def _tail(raw: DataFrame) -> list[Column]:
     ]
 
 
-def conform_users(raw: DataFrame) -> DataFrame:
+def conform_users(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed users: times, five flags, lifetime spend as a decimal.
 
     ``available_tokens`` and lineage columns are not carried.
@@ -74,10 +77,10 @@ def conform_users(raw: DataFrame) -> DataFrame:
         F.col("is_deleted").cast("boolean"),
         F.col("is_api_user").cast("boolean"),
     ]
-    return raw.select(*_head(raw), *body, *_tail(raw))
+    return raw.select(*_head(raw), *body, *_tail(raw), *keep)
 
 
-def conform_categories(raw: DataFrame) -> DataFrame:
+def conform_categories(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed categories: text, two flags and the parent as id text."""
     body = [
         F.col("title").cast("string"),
@@ -86,10 +89,10 @@ def conform_categories(raw: DataFrame) -> DataFrame:
         F.col("is_active").cast("boolean"),
         id_text(_opt(raw, "parent_category", "double")).alias("parent_category"),
     ]
-    return raw.select(*_head(raw), *body, *_tail(raw))
+    return raw.select(*_head(raw), *body, *_tail(raw), *keep)
 
 
-def conform_products(raw: DataFrame) -> DataFrame:
+def conform_products(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed products: decimal price, rating and measures, int counts, renamed keys."""
     body = [
         F.col("title").cast("string"),
@@ -105,20 +108,20 @@ def conform_products(raw: DataFrame) -> DataFrame:
         id_text("brand").alias("brand_id"),
         id_text(_opt(raw, "category", "double")).alias("category_id"),
     ]
-    return raw.select(*_head(raw), *body, *_tail(raw))
+    return raw.select(*_head(raw), *body, *_tail(raw), *keep)
 
 
-def conform_purchases(raw: DataFrame) -> DataFrame:
+def conform_purchases(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed purchases: each total rounded half to even to whole tokens."""
     body = [
         F.bround(F.col("total_price").cast("double"), 0).cast("long").alias("total_price"),
         F.col("is_invalid").cast("boolean"),
         id_text("user").alias("user"),
     ]
-    return raw.select(*_head(raw), *body, *_tail(raw))
+    return raw.select(*_head(raw), *body, *_tail(raw), *keep)
 
 
-def conform_purchase_items(raw: DataFrame) -> DataFrame:
+def conform_purchase_items(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed purchase items: decimal unit price, int quantity, renamed keys."""
     body = [
         F.col("product_name").cast("string"),
@@ -127,10 +130,10 @@ def conform_purchase_items(raw: DataFrame) -> DataFrame:
         id_text(_opt(raw, "product", "double")).alias("product_id"),
         id_text("purchase").alias("purchase_id"),
     ]
-    return raw.select(*_head(raw), *body, *_tail(raw))
+    return raw.select(*_head(raw), *body, *_tail(raw), *keep)
 
 
-def conform_reviews(raw: DataFrame) -> DataFrame:
+def conform_reviews(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed reviews: integer rating, comment, renamed keys."""
     body = [
         F.col("rating").cast("double").cast("int").alias("rating"),
@@ -139,7 +142,7 @@ def conform_reviews(raw: DataFrame) -> DataFrame:
         id_text("purchase_item").alias("purchase_item_id"),
         id_text("product").alias("product_id"),
     ]
-    return raw.select(*_head(raw), *body, *_tail(raw))
+    return raw.select(*_head(raw), *body, *_tail(raw), *keep)
 
 
 CONFORMERS: dict[str, Callable[[DataFrame], DataFrame]] = {

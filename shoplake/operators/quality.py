@@ -67,11 +67,29 @@ def null_counts(df: DataFrame, name: str, columns: dict[str, str]) -> DataFrame:
 
 
 def null_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    """All declared not-null checks; ``tables`` maps report names to DataFrames."""
+    """All declared not-null checks; ``tables`` maps report names to DataFrames.
+
+    Report names that map to the same DataFrame object (for example the raw
+    and typed layers of one entity, when the typed frame keeps the raw
+    lineage columns) are counted in a single aggregate pass.
+    """
     per_table: dict[str, dict[str, str]] = {}
     for layer, name, col, sev in declared_not_null_checks():
         per_table.setdefault(table_name(layer, name), {})[col] = sev
-    parts = [null_counts(tables[t], t, cols) for t, cols in per_table.items()]
+    groups: dict[int, list[str]] = {}
+    for t in per_table:
+        groups.setdefault(id(tables[t]), []).append(t)
+    parts = []
+    for names in groups.values():
+        df = tables[names[0]]
+        checks = [(t, c, sev) for t in names for c, sev in per_table[t].items()]
+        agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"{i}") for i, (_, c, _) in enumerate(checks)])
+        meta = F.create_map(*[x for i, (t, c, sev) in enumerate(checks)
+                              for x in (F.lit(str(i)), F.array(F.lit(t), F.lit(c), F.lit(sev)))])
+        long = agg.unpivot([], [str(i) for i in range(len(checks))], "_check", "failures")
+        parts.append(long.select(meta[F.col("_check")][0].alias("table_name"),
+                                 meta[F.col("_check")][1].alias("column_name"),
+                                 meta[F.col("_check")][2].alias("severity"), F.col("failures").cast("long")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

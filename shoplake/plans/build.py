@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.conform import CONFORMERS
 from shoplake.operators.quality import QualityError, load_may_continue, quality_report
 from shoplake.plans.warehouse import HISTORY_TABLES, Warehouse
 from shoplake.sources.export import publish_views
@@ -66,8 +67,9 @@ def build_warehouse(spark: SparkSession, wh: Warehouse, store: TableStore, model
 
     checked: dict[str, DataFrame] = {}
     for e in LAKE_ENTITIES:
-        checked[f"raw_{e}"] = wh.raw(e)
-        checked[f"conform_{e}"] = wh.typed(e)
+        both = CONFORMERS[e](wh.raw(e), keep=("dwh_file_path",))
+        checked[f"raw_{e}"] = both
+        checked[f"conform_{e}"] = both
         checked[HISTORY_TABLES[e]] = stored[HISTORY_TABLES[e]]
     for t in ("scd2_users", "scd2_categories", "scd2_products", "scd1_reviews"):
         checked[t] = stored[t]

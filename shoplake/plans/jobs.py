@@ -253,10 +253,15 @@ def checked_tables(wh: Warehouse) -> dict[str, DataFrame]:
     from shoplake.operators.quality import HISTORY_NAMES
     from shoplake.sources.tables import LAKE_ENTITIES
 
+    from shoplake.operators.conform import CONFORMERS
+
     t: dict[str, DataFrame] = {}
     for e in LAKE_ENTITIES:
-        t[f"raw_{e}"] = wh.raw(e)
-        t[f"conform_{e}"] = wh.typed(e)
+        # Raw and typed rows are the same rows: one frame carrying the raw
+        # lineage column next to the typed ones serves both layers' checks.
+        both = CONFORMERS[e](wh.raw(e), keep=("dwh_file_path",))
+        t[f"raw_{e}"] = both
+        t[f"conform_{e}"] = both
         t[HISTORY_NAMES[e]] = wh.history(e)
     t.update({"scd2_users": wh.scd2_users, "scd2_categories": wh.scd2_categories,
               "scd2_products": wh.scd2_products, "scd1_reviews": wh.scd1_reviews})
