@@ -81,3 +81,21 @@ def latest_periods(daily: DataFrame, n: int = 30, keys: Sequence[str] = (), orde
     """The ``n`` newest rows of each series (a window group limit, so only n rows per series move)."""
     w = Window.partitionBy(*keys).orderBy(F.desc(order))
     return daily.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
+
+
+def category_daily_sales(fact: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Daily item sales per category, with each item counted in the category its product had at purchase time.
+
+    ``fact`` is the point-in-time purchase fact over latest versions and
+    ``purchases`` the purchase history; the business day is the purchase's.
+    Tokens are line totals (unit price x quantity); transactions are
+    distinct purchases. Trailing sums run per category over its existing days.
+    """
+    days = purchases.where(F.col("dwh_is_latest") == 1).select(
+        F.col("id").alias("purchase_id"), F.col("generated_date").alias("generated_day"))
+    lines = fact.join(days, "purchase_id", "inner")
+    totals = lines.groupBy("category_id", "generated_day").agg(
+        F.sum(F.col("price_at_purchase") * F.col("quantity")).alias("total_tokens_spent"),
+        F.countDistinct("purchase_id").alias("total_transactions_count"),
+    )
+    return daily_series(totals, ["category_id"])

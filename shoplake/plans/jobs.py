@@ -131,6 +131,11 @@ def monthly_sales_series(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).monthly_sales
 
 
+def category_sales_series(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales per point-in-time category with trailing sums per category."""
+    return Warehouse(spark, root).category_daily_sales
+
+
 def purchases_after_high_water(spark: SparkSession, root: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
     """Typed purchases newer than a history built from batches before ``cut``."""
     wh = Warehouse(spark, root)

@@ -543,6 +543,28 @@ FORECAST_SQL = {
 }
 
 
+def _category_sales_sql() -> str:
+    fact = _purchase_data(True)
+    ctes, select = fact[len("WITH "):].split(" SELECT wp.* EXCLUDE", 1)
+    return (
+        "WITH " + ctes + ", fact AS (SELECT wp.* EXCLUDE" + select + "), "
+        "t AS (SELECT f.category_id, p.generated_date AS generated_day, sum(f.price_at_purchase * f.quantity) "
+        "AS total_tokens_spent, CAST(count(DISTINCT f.purchase_id) AS BIGINT) AS total_transactions_count "
+        "FROM fact f JOIN h_purchases p ON p.id = f.purchase_id AND p.dwh_is_latest = 1 GROUP BY 1, 2) "
+        "SELECT category_id, generated_day, CAST(isodow(generated_day) AS INTEGER) AS day_of_the_week, "
+        "CAST(month(generated_day) AS INTEGER) AS record_month, CAST(year(generated_day) AS INTEGER) AS record_year, "
+        "CASE WHEN isodow(generated_day) IN (6, 7) THEN 1 ELSE 0 END AS is_weekend, total_tokens_spent, "
+        "lag(total_tokens_spent) OVER w AS last_day_sales, "
+        "sum(total_tokens_spent) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS last_7_days_sales, "
+        "sum(total_tokens_spent) OVER (w ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS last_14_days_sales, "
+        "sum(total_tokens_spent) OVER (w ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS last_30_days_sales, "
+        "total_transactions_count FROM t WINDOW w AS (PARTITION BY category_id ORDER BY generated_day)"
+    )
+
+
+ADDED_SQL = {"category_daily_sales": _category_sales_sql()}
+
+
 def oracle_queries() -> dict[str, str]:
     """All reference SQL, by query name."""
-    return {**WAREHOUSE_SQL, **SHOP_SQL, **QUALITY_SQL, **REQUEST_SQL, **LAKE_IO_SQL, **BUILD_SQL, **GENERATE_SQL, **FORECAST_SQL}
+    return {**WAREHOUSE_SQL, **SHOP_SQL, **QUALITY_SQL, **REQUEST_SQL, **LAKE_IO_SQL, **BUILD_SQL, **GENERATE_SQL, **FORECAST_SQL, **ADDED_SQL}

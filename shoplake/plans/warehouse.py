@@ -103,6 +103,12 @@ class Warehouse:
     def daily_sales(self) -> DataFrame:
         return daily_sales(self.history("purchases"))
 
+    @cached_property
+    def category_daily_sales(self) -> DataFrame:
+        from shoplake.operators.sales import category_daily_sales
+
+        return category_daily_sales(self.purchase_data_latest, self.history("purchases"))
+
     @cached_property
     def monthly_sales(self) -> DataFrame:
         return monthly_sales(self.history("purchases"))

@@ -31,6 +31,7 @@ JOBS = {
     "products_summary": jobs.product_summary,
     "daily_sales": jobs.daily_sales_series,
     "monthly_sales": jobs.monthly_sales_series,
+    "category_daily_sales": jobs.category_sales_series,
     "rows_after_high_water": jobs.purchases_after_high_water,
     "cart_lines": jobs.shop_cart_lines,
     "cart_totals": jobs.shop_cart_totals,
