@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import mixing, quality, simhash, toxicity
+from shoplake.llm import mixing, quality, simhash, tokens, toxicity
 from shoplake.llm.common import stored, table
 
 
@@ -39,11 +39,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
+def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Number of tokens of each document, with digests of its ids and of the text decoded from them."""
+    return tokens.token_digests(docs)
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("quality", keep_good),
     ("near duplicates", drop_near_duplicates),
     ("source mix", mix_sources),
+    ("tokens", encode_texts),
 ]
 
 
