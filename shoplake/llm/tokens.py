@@ -27,7 +27,7 @@ from shoplake.llm.common import map_texts, pieces, table
 #: Mean bytes of a chunk, and the bytes that the rolling hash sees.
 CHUNK, WINDOW = 512, 8
 #: Bytes of chunks, and number of words, that a task remembers; beyond that the older half is forgotten.
-CHUNK_BYTES, WORDS = 48 << 20, 300_000
+CHUNK_BYTES, WORDS = 16 << 20, 200_000
 _GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
@@ -111,8 +111,10 @@ class Encoder:
             plan.append((join, None))
             plans.append(plan)
         fresh = [w for w in fresh if not self.words.has(w)]
-        for word, found in zip(fresh, self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False), strict=True):
-            self.words.put(word, np.array(found.ids, "<u4").tobytes(), 1)
+        for start in range(0, len(fresh), 5000):  # the tokenizer's results are large until only the ids are kept
+            part = fresh[start : start + 5000]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False), strict=True):
+                self.words.put(word, np.array(found.ids, "<u4").tobytes(), 1)
         new = {c: self._join(ws) for c, ws in chunks.items()}
         out = []
         for plan in plans:
