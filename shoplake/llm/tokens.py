@@ -152,14 +152,14 @@ def encode(docs: DataFrame, path: str, keep: list[str]) -> DataFrame:
 
 def decode(encoded: DataFrame, path: str, keep: list[str]) -> DataFrame:
     """``keep`` columns of ``encoded`` and ``decoded``, the text of its ``tokens``, special ones included."""
-    own = encoded.select(*keep, "tokens")
+    own = encoded.select(*keep, F.col("tokens").alias("__tokens"))
     schema = T.StructType([own.schema[c] for c in keep] + [T.StructField("decoded", T.StringType())])
 
     def run(batches):
         texts = _tokens(path)
         for batch in batches:
-            for piece in pieces(batch, "tokens"):
-                ids = [np.frombuffer(t or b"", "<u4").tolist() for t in piece.column("tokens").to_pylist()]
+            for piece in pieces(batch, "__tokens"):
+                ids = [np.frombuffer(t or b"", "<u4").tolist() for t in piece.column("__tokens").to_pylist()]
                 found = [" ".join([texts[i] for i in x]) for x in ids] if texts else _encoder(path).tokenizer.decode_batch(ids, skip_special_tokens=False)
                 yield pa.RecordBatch.from_arrays([*piece.columns[:-1], pa.array(found, pa.string())], names=schema.names)
 
