@@ -99,8 +99,7 @@ def _round(cands: DataFrame, lines: DataFrame) -> DataFrame:
     return c.withColumn("outcome", decided).select(*cands.columns)
 
 
-def settle_checkouts(requests: DataFrame, users: DataFrame, products: DataFrame, addresses: DataFrame,
-                     max_rounds: int = 1000) -> Settlement:
+def settle_checkouts(requests: DataFrame, users: DataFrame, products: DataFrame, addresses: DataFrame) -> Settlement:
     """Settle every checkout of the log in order; never oversells, refusals change nothing.
 
     ``users`` and ``products`` are current images. Outcomes, first match:
@@ -130,12 +129,14 @@ def settle_checkouts(requests: DataFrame, users: DataFrame, products: DataFrame,
     cands = c.where(F.col("outcome").isNull()).checkpoint()
     cand_lines = priced.join(cands.select("request_id"), "request_id", "left_semi").select(
         "request_id", "product_id", "quantity", "stock").checkpoint()
-    for _ in range(max_rounds):
+    open_carts = None
+    while open_carts != 0:
         cands = _round(cands, cand_lines).checkpoint()
-        if cands.where(F.col("outcome").isNull()).isEmpty():
-            break
-    else:
-        raise RuntimeError("checkout settlement did not converge")
+        left = cands.where(F.col("outcome").isNull()).count()
+        # The first open cart has nothing undecided before it, so every round decides at least that one.
+        if left == open_carts:
+            raise RuntimeError(f"checkout settlement can't decide {left} carts")
+        open_carts = left
     decided = cands.unionByName(static)
     outcomes = decided.select("request_id", "user_id", "outcome", "cart_value", "units")
     accepted = decided.where(F.col("outcome") == "accepted")

@@ -9,6 +9,8 @@ folder so the plan does not grow with the number of rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +23,14 @@ def category_edges(categories: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def descendants(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def descendants(edges: DataFrame) -> DataFrame:
     """Every (category_id, descendant_id, depth) reachable by child edges, self excluded."""
     e = edges.select("parent", "child")
     found = e.where(F.col("parent") != F.col("child")).select(
         F.col("parent").alias("category_id"), F.col("child").alias("descendant_id"), F.lit(1).alias("depth"))
     found = found.checkpoint()
     frontier = found
-    for depth in range(2, max_rounds + 2):
+    for depth in count(2):
         step = (frontier.join(e, frontier["descendant_id"] == e["parent"], "inner")
                 .select("category_id", F.col("child").alias("descendant_id"))
                 .where(F.col("category_id") != F.col("descendant_id"))
