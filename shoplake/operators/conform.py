@@ -34,7 +34,7 @@ def _opt(df: DataFrame, name: str, dtype: str = "string") -> Column:
 
 def measure(c: Column) -> Column:
     """Free-text measure to a decimal; units, decimal commas and blanks give NULL."""
-    s = F.trim(c.cast("string"))
+    s = F.regexp_replace(c.cast("string"), r"^\s+|\s+$", "")
     return F.when(s.rlike(_PLAIN_DECIMAL), s.try_cast(DECIMAL))
 
 

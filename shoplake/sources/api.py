@@ -29,7 +29,9 @@ def page_schema(row_schema: T.StructType) -> T.StructType:
 def flatten_pages(responses: DataFrame, entity: str, row_schema: T.StructType) -> DataFrame:
     """Rows of every page of every fully successful run of ``entity``."""
     r = responses.where(F.col("entity") == entity).dropDuplicates(["response_id"])
-    parsed = r.withColumn("_p", F.from_json("body", page_schema(row_schema), {"mode": "PERMISSIVE"}))
+    # Read as the only element of an array, a body with anything after its object is not valid.
+    whole = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(page_schema(row_schema)), {"mode": "PERMISSIVE"})
+    parsed = r.withColumn("_p", F.when(F.size(whole) == 1, whole[0]))
     ok = (F.coalesce(F.col("_p.success"), F.lit(False))
           & F.col("status_code").between(200, 299)
           & F.col("_p").isNotNull())

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,7 +92,9 @@ def current_watermarks(spark: SparkSession, state_path: str) -> DataFrame:
     """Latest watermark per entity from the append-only state table."""
     try:
         state = spark.read.schema(WATERMARK_SCHEMA).parquet(state_path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         state = spark.createDataFrame([], WATERMARK_SCHEMA)
     return state.groupBy("entity").agg(F.max_by("watermark", "recorded_at").alias("watermark"))
 

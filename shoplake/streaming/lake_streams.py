@@ -25,11 +25,16 @@ from shoplake.sources.store import TableStore
 
 
 def lake_stream(spark: SparkSession, landing: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    """A file stream of landed batches under ``landing`` with a declared schema."""
+    """A file stream of landed batches under ``landing`` with a declared schema.
+
+    Rows landed without a stored ``source_file`` take the path of their file.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(landing)
+    rows = reader.parquet(landing)
+    stored = F.col("source_file") if "source_file" in rows.columns else F.lit(None).cast("string")
+    return rows.withColumn("source_file", F.coalesce(stored, F.col("_metadata.file_path")))
 
 
 def _run(stream: DataFrame, apply, checkpoint: str) -> None:

@@ -167,7 +167,7 @@ def test_measures_and_float_ids(spark):
         ("created_date", T.StringType()), ("updated_date", T.StringType()), ("is_auto_generated", T.BooleanType()),
         ("source_file", T.StringType())]])
     raw = spark.createDataFrame([
-        (1, "a", "d", 9.99, 4.5, 1, 0, 0, None, 3, 12.0, " 31.5 ", True, None, "2024-01-01T00:00:00Z", True,
+        (1, "a", "d", 9.99, 4.5, 1, 0, 0, None, 3, 12.0, "\t31.5 \n", True, None, "2024-01-01T00:00:00Z", True,
          f"lake/shop/PRODUCTS/PRODUCTS_{T1}.parquet"),
         (2, "b", "d", 1.0, 4.5, 1, 0, 0, None, 3, None, "3 kg", True, None, "2024-01-01T00:00:00Z", True,
          f"lake/shop/PRODUCTS/PRODUCTS_{T1}.parquet"),

@@ -68,6 +68,28 @@ def test_a_failed_page_voids_its_run(spark):
         (2, "purchases", "20240102060000", 1, 200, good), (3, "purchases", "20240102060000", 2, 200, bad),
         (4, "purchases", "20240103060000", 1, 200, good), (5, "purchases", "20240103060000", 2, 200, cut),
         (6, "purchases", "20240104060000", 1, 500, good),
+        (7, "purchases", "20240105060000", 1, 200, good + " <html>"), (8, "purchases", "20240106060000", 1, 200, good + good),
     ], "response_id long, entity string, run_stamp string, page int, status_code int, body string")
     got = sorted((r.run_stamp, r.id, r.total_price) for r in flatten_pages(responses, "purchases", row).collect())
     assert got == [("20240101060000", 1, 2.5), ("20240101060000", 2, None)]
+
+
+def test_an_unreadable_watermark_table_fails_the_run(spark, tmp_path):
+    from shoplake.sources.extract import current_watermarks
+
+    assert current_watermarks(spark, str(tmp_path / "none")).count() == 0
+    (tmp_path / "state").mkdir()
+    (tmp_path / "state" / "part-0.parquet").write_text("not parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        current_watermarks(spark, str(tmp_path / "state")).collect()
+
+
+def test_streamed_rows_take_their_batch_from_the_file_path(spark, tmp_path):
+    from shoplake.streaming.lake_streams import lake_stream
+
+    rows = spark.createDataFrame([(1, "a")], "id long, title string")
+    rows.write.parquet(str(tmp_path / "lake" / "batch=20240101060000"))
+    query = (lake_stream(spark, str(tmp_path / "lake"), rows.schema).writeStream.format("memory").queryName("landed")
+             .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert "batch=20240101060000" in spark.table("landed").first()["source_file"]
