@@ -103,15 +103,18 @@ def scd2_select(source: str) -> str:
 
 _INTEGRATED = (
     history_cte("products") + ", " + history_cte("categories") + ", "
-    "pn AS (SELECT *, COALESCE(lead(dwh_delta_date) OVER (PARTITION BY id ORDER BY dwh_delta_date), "
-    "TIMESTAMP '3000-01-01 00:00:00') AS nxt FROM h_products), "
-    "cat_rows AS (SELECT pn.* EXCLUDE (dwh_delta_date, dwh_sk, nxt, dwh_is_latest), c.dwh_delta_date AS dwh_delta_date, "
-    "md5(pn.dwh_sk || chr(31) || c.dwh_sk) AS dwh_sk, 'category' AS change_source FROM pn JOIN h_categories c "
-    "ON c.id = pn.category_id AND c.dwh_delta_date > pn.dwh_delta_date AND c.dwh_delta_date < pn.nxt), "
-    "u AS (SELECT * EXCLUDE (dwh_is_latest), 'product' AS change_source FROM h_products "
-    "UNION ALL BY NAME SELECT * FROM cat_rows), "
-    "integrated AS (SELECT *, CASE WHEN row_number() OVER (PARTITION BY id ORDER BY dwh_delta_date DESC) = 1 "
-    "THEN 1 ELSE 0 END AS dwh_is_latest FROM u), "
+    # Every version of a category is a moment for each product that was ever in it. What counts then is the product
+    # version in force: it must be in that category, and must not have begun at that very moment.
+    "moments AS (SELECT DISTINCT p.id AS product, c.id AS category, c.dwh_sk AS category_key, c.dwh_delta_date AS moment "
+    "FROM h_categories c JOIN h_products p ON p.category_id = c.id), "
+    "in_force AS (SELECT m.category, m.category_key, m.moment, p.* FROM moments m "
+    "ASOF JOIN h_products p ON p.id = m.product AND m.moment >= p.dwh_delta_date), "
+    "versions AS (SELECT *, 'product' AS change_source FROM h_products UNION ALL BY NAME "
+    "SELECT * EXCLUDE (category, category_key, moment) REPLACE (moment AS dwh_delta_date, "
+    "md5(dwh_sk || chr(31) || category_key) AS dwh_sk), 'category' AS change_source "
+    "FROM in_force WHERE category_id = category AND dwh_delta_date < moment), "
+    "integrated AS (SELECT * REPLACE (CAST(dwh_delta_date = max(dwh_delta_date) OVER (PARTITION BY id) AS INTEGER) "
+    "AS dwh_is_latest) FROM versions), "
     f"scd2_p AS ({scd2_select('integrated')}), scd2_c AS ({scd2_select('h_categories')})"
 )
 
