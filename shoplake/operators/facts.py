@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.joins import point_in_time_join, time_span
+from shoplake.operators.joins import occurring_months, point_in_time_join
 
 
 def items_with_purchase(items: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -19,26 +19,28 @@ def items_with_purchase(items: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def purchase_data(items: DataFrame, purchases: DataFrame, products: DataFrame, categories: DataFrame,
-                  latest_only: bool = False) -> DataFrame:
+                  latest_only: bool = False, times: DataFrame | None = None) -> DataFrame:
     """Point-in-time purchase fact.
 
     Each item version with its purchase, then the product version valid at
     the item's ``created_date`` and the category version that product version
-    pointed to at the same instant.
+    pointed to at the same instant. ``times`` may name a cheaper table than
+    ``items`` that holds their ``created_date`` values, such as the typed rows
+    that the history was built from.
     """
     if latest_only:
         items = items.where(F.col("dwh_is_latest") == 1)
         purchases = purchases.where(F.col("dwh_is_latest") == 1)
     base = items_with_purchase(items, purchases)
-    # Item times bound the fact times; one subquery serves both lookups.
-    span = time_span(items, "created_date")
+    # One subquery serves both lookups.
+    months = occurring_months(items if times is None else times, "created_date")
     with_product = point_in_time_join(
-        base, products, "product_id", "created_date", span=span, dim_cols=
+        base, products, "product_id", "created_date", months=months, dim_cols=
         {"dwh_sk": "product_sk", "id": "matched_product_id", "title": "product_title",
          "stock": "stock", "rating": "rating", "category_id": "_version_category_id"},
     )
     with_category = point_in_time_join(
-        with_product, categories, "_version_category_id", "created_date", span=span, dim_cols=
+        with_product, categories, "_version_category_id", "created_date", months=months, dim_cols=
         {"dwh_sk": "category_sk", "id": "category_id", "title": "category_title"},
     )
     return with_category.drop("_version_category_id")

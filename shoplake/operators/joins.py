@@ -3,11 +3,11 @@
 A fact at time ``t`` takes the dimension version with ``from <= t < to``, so a
 time exactly on a boundary takes the newer version. Joining on the key alone
 pairs every fact of a key with every version of it, which explodes for a hot
-key with many versions. Instead the timeline is cut into month buckets: each
-version is copied into the buckets its interval overlaps (clamped to the span
-of fact times, a scalar subquery) and facts join on ``(key, bucket)`` with
-the interval as a residual filter. A hot key then spreads over as many join
-keys as it has months, and each fact meets only the versions of its month.
+key with many versions. Instead each version is copied into those calendar
+months of its interval in which facts occur, and facts join on ``(key, month)``
+with the interval as a residual filter. A hot key then spreads over as many
+join keys as it has months, each fact meets only the versions of its month, and
+a fact dated centuries away adds one month, not all those between.
 """
 
 from __future__ import annotations
@@ -16,40 +16,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def time_span(df: DataFrame, at: str) -> Column:
-    """(lo, hi) of ``df[at]`` as one scalar subquery, reusable by several joins."""
-    return df.agg(F.struct(F.min(at).alias("lo"), F.max(at).alias("hi"))).scalar()
+def month_number(at) -> Column:
+    """Months since year 0, a whole number that does not depend on the session time zone."""
+    return F.year(at) * 12 + F.month(at)
+
+
+def occurring_months(df: DataFrame, at: str) -> Column:
+    """The distinct months of ``df[at]`` as one scalar subquery, reusable by several joins.
+
+    The set is small whatever the data: the calendar of years 1 to 9999 has about 120,000 months.
+    """
+    return df.agg(F.collect_set(month_number(at))).scalar()
 
 
 def point_in_time_join(facts: DataFrame, dim: DataFrame, fact_key: str, at: str,
                        dim_cols: dict[str, str], dim_key: str = "id",
                        valid_from: str = "dwh_effective_from", valid_to: str = "dwh_effective_to",
-                       bucket: str = "month", span: Column | None = None) -> DataFrame:
+                       months: Column | None = None) -> DataFrame:
     """Left join each fact to the version valid at ``facts[at]``.
 
     ``dim_cols`` maps dimension columns to output names. Facts with a NULL
     key or time, or with no valid version, keep NULLs in those columns.
-    ``span`` bounds the fact times (any range that covers them); by default
-    it is computed from ``facts``.
+    ``months`` holds the months of the facts (more do no harm); by default
+    they are read from ``facts``.
     """
-    bounds = span if span is not None else time_span(facts, at)
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
-    start = F.date_trunc(bucket, F.greatest(F.col(valid_from), lo))
-    # The interval is half open; its last instant lies just before ``to``.
-    stop = F.date_trunc(bucket, F.least(F.col(valid_to) - F.expr("INTERVAL 1 MICROSECOND"), hi))
-    step = F.expr(f"INTERVAL 1 {bucket.upper()}")
+    present = months if months is not None else occurring_months(facts, at)
     d = dim.select(
         F.col(dim_key).alias("_d_key"),
         F.col(valid_from).alias("_d_from"),
         F.col(valid_to).alias("_d_to"),
         *[F.col(src).alias(f"_d_{dst}") for src, dst in dim_cols.items()],
-        F.explode(F.when(start <= stop, F.sequence(start, stop, step))).alias("_d_bucket"),
-    )
-    f = facts.withColumn("_f_bucket", F.date_trunc(bucket, F.col(at)))
-    joined = f.join(
-        d,
+        F.explode(present).alias("_d_month"),
+    ).where(F.col("_d_month").between(month_number("_d_from"), month_number("_d_to")))
+    # Spark sizes a broadcast from before the copies into months, so this side is always shuffled.
+    joined = facts.withColumn("_f_month", month_number(at)).join(
+        d.hint("merge"),
         (F.col(fact_key) == F.col("_d_key"))
-        & (F.col("_f_bucket") == F.col("_d_bucket"))
+        & (F.col("_f_month") == F.col("_d_month"))
         & (F.col("_d_from") <= F.col(at))
         & (F.col(at) < F.col("_d_to")),
         "left",

@@ -88,12 +88,13 @@ class Warehouse:
     @cached_property
     def purchase_data(self) -> DataFrame:
         return purchase_data(self.history("purchase_items"), self.history("purchases"),
-                             self.scd2_products, self.scd2_categories)
+                             self.scd2_products, self.scd2_categories, times=self.typed("purchase_items"))
 
     @cached_property
     def purchase_data_latest(self) -> DataFrame:
         return purchase_data(self.history("purchase_items"), self.history("purchases"),
-                             self.scd2_products, self.scd2_categories, latest_only=True)
+                             self.scd2_products, self.scd2_categories, latest_only=True,
+                             times=self.typed("purchase_items"))
 
     @cached_property
     def products_summary(self) -> DataFrame:

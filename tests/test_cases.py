@@ -314,3 +314,14 @@ def test_times_do_not_depend_on_the_session_zone(spark):
                                              ("2025-03-09T02:30:00.250000Z", "20250309023000")]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_outlying_times_add_no_months_between(spark):
+    """Made-up facts in years 1 and 2999 find their versions without copies into the months between."""
+    dim = spark.range(1000).selectExpr(
+        "id", "concat('t', id) as title", "timestamp_ntz'0001-01-01 00:00:00' as dwh_effective_from",
+        "timestamp_ntz'3000-01-01 00:00:00' as dwh_effective_to")
+    facts = spark.sql("select * from values (1L, timestamp_ntz'0001-01-01 00:00:00'), (2L, timestamp_ntz'2999-12-31 23:59:59'),"
+                      " (3L, timestamp_ntz'3000-01-01 00:00:00'), (4L, null) as t(key, at)")
+    got = {r.key: r.title for r in point_in_time_join(facts, dim, "key", "at", {"title": "title"}).collect()}
+    assert got == {1: "t1", 2: "t2", 3: None, 4: None}
