@@ -8,30 +8,67 @@ The stamp orders versions; it is read from the path, never from row content.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+from pyspark.sql import types as T
 
 from shoplake.functions.columns import utc_time
 
 # Either layout: "_<stamp>.parquet" or "batch=<stamp>/".
 STAMP_PATTERN = r"(?i)(?:batch=|_)([0-9]{14})(?:/|\.parquet)"
+# Footers read at a time when the schemas of batches are looked up.
+FOOTER_READERS = 16
 
 
-def read_lake(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Scan every batch file under ``path``, matching columns by name.
+def files_by_schema(spark: SparkSession, path: str) -> list[tuple[T.StructType, list[str]]]:
+    """The Parquet files under ``path``, grouped by the schema they were written with.
+
+    One footer is read per batch, since an extract run writes all files of its batch alike.
+    """
+    batches: dict[str, list[str]] = {}
+    listed = spark.read.schema("id long").option("recursiveFileLookup", True).parquet(path).inputFiles()
+    for file in sorted(listed):
+        folder, _, _ = file.rpartition("/")
+        batches.setdefault(folder if "/batch=" in folder else file, []).append(file)
+    with ThreadPoolExecutor(FOOTER_READERS) as pool:
+        schemas = list(pool.map(lambda files: spark.read.parquet(files[0]).schema, batches.values()))
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for schema, files in zip(schemas, batches.values(), strict=True):
+        groups.setdefault(schema.json(), (schema, []))[1].extend(files)
+    return list(groups.values())
 
-    With a declared ``schema`` no file footers are read up front and columns
-    missing from older batches come back NULL; without one the schemas of
-    all files are merged (``mergeSchema``), which reads every footer. Rows
-    carry their lineage: a stored ``source_file`` value when the row has
-    one, else the physical file path.
+
+def read_lake(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Every row of every batch file under ``path``, columns matched by name.
+
+    Batches may differ: an id column without NULLs lands as whole numbers and
+    one with NULLs as doubles, and a source may gain or lose columns. Files
+    are read with their own schema, columns named in ``schema`` are cast to
+    the type declared there, and all columns that any file holds are kept,
+    NULL where a file lacks them. Rows carry their lineage: a stored
+    ``source_file`` value when the row has one, else the physical file path.
     """
-    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", "true")
-    df = reader.parquet(path)
-    if "source_file" in df.columns:
-        return df.withColumn("source_file", F.coalesce(F.col("source_file"), F.col("_metadata.file_path")))
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
+    declared = T.StructType.fromDDL(schema) if schema else T.StructType()
+    parts = []
+    for stored, files in files_by_schema(spark, path):
+        df = spark.read.schema(stored).parquet(*files)
+        origin = F.col("_metadata.file_path")
+        if "source_file" in df.columns:
+            origin = F.coalesce("source_file", origin)
+        types = {f.name: f.dataType for f in declared if f.name in df.columns}
+        df = df.withColumn("source_file", origin)
+        parts.append(df.select(*[F.col(c).cast(types[c]) if c in types and types[c] != df.schema[c].dataType else F.col(c)
+                                 for c in df.columns]))
+    if not parts:
+        return spark.createDataFrame([], declared)
+    # Declared columns come first and exist even when no file holds them.
+    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in declared if f.name not in out.columns]
+    known = [f.name for f in declared if f.name in out.columns]
+    return out.select(*known, *missing, *[c for c in out.columns if c not in known])
 
 
 def batch_stamp(path) -> Column:
@@ -76,9 +113,3 @@ def latest_images(lake: DataFrame, id_col: str = "id", columns: list[str] | None
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("_stamp", "_upd")).alias("_img")
     )
     return best.select("_img.*")
-
-
-def latest_by_window(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """First row per key under ``order`` (a ``row_number`` filter)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
