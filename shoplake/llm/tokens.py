@@ -140,6 +140,15 @@ def _tokens(path: str) -> list[str] | None:
     return [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
 
 
+def _decode(path: str, coded: list[bytes]) -> list[str]:
+    """Text of each run of tokens. Texts are decoded one by one, as numbers in Python take many times their bytes."""
+    texts = _tokens(path)
+    if texts is None:
+        decoder = _encoder(path).tokenizer
+        return [decoder.decode(np.frombuffer(t, "<u4").tolist(), skip_special_tokens=False) for t in coded]
+    return [" ".join([texts[i] for i in np.frombuffer(t, "<u4").tolist()]) for t in coded]
+
+
 def encode(docs: DataFrame, path: str, keep: list[str]) -> DataFrame:
     """``keep`` columns of ``docs`` and ``tokens``, the ids of the whole ``text`` as little-endian 32-bit numbers.
 
@@ -156,23 +165,31 @@ def decode(encoded: DataFrame, path: str, keep: list[str]) -> DataFrame:
     schema = T.StructType([own.schema[c] for c in keep] + [T.StructField("decoded", T.StringType())])
 
     def run(batches):
-        texts = _tokens(path)
         for batch in batches:
             for piece in pieces(batch, "__tokens"):
-                ids = [np.frombuffer(t or b"", "<u4").tolist() for t in piece.column("__tokens").to_pylist()]
-                found = [" ".join([texts[i] for i in x]) for x in ids] if texts else _encoder(path).tokenizer.decode_batch(ids, skip_special_tokens=False)
+                found = _decode(path, [t or b"" for t in piece.column("__tokens").to_pylist()])
                 yield pa.RecordBatch.from_arrays([*piece.columns[:-1], pa.array(found, pa.string())], names=schema.names)
 
     return own.mapInArrow(run, schema)
 
 
+def encode_and_decode(docs: DataFrame, path: str, keep: list[str]) -> DataFrame:
+    """What ``encode`` and then ``decode`` return, in one pass: half as many Python workers hold a tokenizer."""
+    schema = T.StructType([T.StructField("tokens", T.BinaryType()), T.StructField("decoded", T.StringType())])
+
+    def both(texts: list[str]) -> list:
+        coded = _encoder(path).encode(texts)
+        return [coded, _decode(path, coded)]
+
+    return map_texts(docs, "text", keep, schema, lambda: both)
+
+
 def token_digests(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Per document the number of tokens, and SHA-256 digests of the ids and of the text decoded from them."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = encode(docs, path, ["doc_id"]).select(
-        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"), "tokens")
-    return decode(encoded, path, ["doc_id", "n_tokens", "ids_sha256"]).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode_and_decode(docs, path, ["doc_id"]).select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
