@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from shoplake.session import run_dir
 
 #: Bytes of text that one piece of a batch holds at most, unless a single text is longer.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
