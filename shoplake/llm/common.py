@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import ctypes
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,9 @@ from shoplake.session import run_dir
 
 #: Bytes of text that one piece of a batch holds at most, unless a single text is longer.
 PIECE_BYTES = 1 << 20
+#: Bytes of a batch that Spark hands to Python, unless the session sets its own limit. Spark counts only rows by itself.
+BATCH_BYTES = 4 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -43,6 +48,30 @@ def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iter
         start = stop
 
 
+_kept: dict[Hashable, Any] = {}
+_used: set[Hashable] = set()
+
+
+def kept(name: Hashable, load: Callable[[], Any]) -> Any:
+    """What ``load`` returned first in this Python worker, kept for its next tasks until one does not ask for it."""
+    _used.add(name)
+    if name not in _kept:
+        _kept[name] = load()
+    return _kept[name]
+
+
+def end_task() -> None:
+    """Drop what the task did not ask for and return freed memory to the system: workers wait for further tasks, and
+    those of earlier stages would otherwise hold their largest size while other workers run."""
+    for name in _kept.keys() - _used:
+        del _kept[name]
+    _used.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def map_texts(
     df: DataFrame, column: str, keep: list[str], added: T.StructType, make: Callable[[], Callable[[list[str]], list]]
 ) -> DataFrame:
@@ -50,7 +79,10 @@ def map_texts(
 
     ``make`` runs once per task and returns the function that turns a list of
     texts (null as the empty text) into one list or array per added column.
+    The session's limit on the bytes of a batch is set where it is unset.
     """
+    if df.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        df.sparkSession.conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
     own = df.select(*keep, F.col(column).alias("__text"))
     schema = T.StructType([own.schema[c] for c in keep] + list(added))
 
@@ -64,6 +96,7 @@ def map_texts(
                     [*piece.columns[: len(keep)], *(_typed(x, f) for x, f in zip(new, added, strict=True))],
                     names=schema.names,
                 )
+        end_task()
 
     return own.mapInArrow(run, schema)
 

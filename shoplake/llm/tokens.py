@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.llm.common import map_texts, pieces, table
+from shoplake.llm.common import kept, map_texts, pieces, table
 
 #: Mean bytes of a chunk, and the bytes that the rolling hash sees.
 CHUNK, WINDOW = 512, 8
@@ -124,13 +123,15 @@ class Encoder:
         return out
 
 
-@lru_cache(maxsize=1)
 def _encoder(path: str) -> Encoder:
-    return Encoder(path)
+    return kept(("encoder", path), lambda: Encoder(path))
 
 
-@lru_cache(maxsize=1)
 def _tokens(path: str) -> list[str] | None:
+    return kept(("tokens", path), lambda: _token_texts(path))
+
+
+def _token_texts(path: str) -> list[str] | None:
     """Text of each token if the tokenizer decodes by joining them with spaces, else none."""
     from tokenizers import Tokenizer
 
