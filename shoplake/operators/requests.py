@@ -11,6 +11,7 @@ settle every checkout whose outcome no longer depends on undecided ones.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -156,8 +157,8 @@ def replay_addresses(requests: DataFrame, addresses: DataFrame) -> DataFrame:
     Whether an add fits under the cap depends on every earlier accepted add
     and removal of that user, a fold with no closed form, so each user's
     address events (stored rows first, then requests in order) are replayed
-    in a grouped pandas function. Only address events are shuffled, one
-    group per user.
+    one after another. Only address events are shuffled, and a user's stay
+    together in one task, which holds no more than that user's live addresses.
     """
     r = unique_requests(requests)
     adds = r.where((F.col("action") == "address_add") & _text_given("city") & _text_given("street")
@@ -165,6 +166,8 @@ def replay_addresses(requests: DataFrame, addresses: DataFrame) -> DataFrame:
     removes = r.where(F.col("action") == "address_remove")
     cols = ["user_id", "kind", "ts", "request_id", "address_id", "city", "street", "street_number", "phone_number"]
     cap = MAX_LIVE_ADDRESSES
+    schema = pa.schema([("address_id", pa.int64()), ("user_id", pa.int64()), ("city", pa.string()), ("street", pa.string()),
+                        ("street_number", pa.int32()), ("phone_number", pa.string())])
 
     def events(df: DataFrame, kind: int) -> DataFrame:
         return df.select(*[F.lit(kind).alias(c) if c == "kind" else F.col(c) for c in cols])
@@ -175,42 +178,23 @@ def replay_addresses(requests: DataFrame, addresses: DataFrame) -> DataFrame:
                              F.col("street_number").cast("int"), "phone_number")
     ev = start.unionByName(events(adds, 1).withColumn("ts", F.col("ts").cast("timestamp_ntz"))) \
               .unionByName(events(removes, 2).withColumn("ts", F.col("ts").cast("timestamp_ntz")))
+
     def replay_partition(batches):
         """Fold each user's events in order; events arrive sorted by user, then stage and time."""
-        import pandas as pd
-
-        cols = ["address_id", "user_id", "city", "street", "street_number", "phone_number"]
-        user, live, done = None, {}, []
-
-        def frame(rows):
-            out = pd.DataFrame(rows, columns=cols)
-            out["street_number"] = pd.array(out["street_number"].tolist(), dtype="Int32")
-            return out
-
-        def close(u, state):
-            done.extend((a, u, c, st, None if pd.isna(n) else int(n), ph) for a, (c, st, n, ph) in state.items())
-
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                if row.user_id != user:
-                    if user is not None:
-                        close(user, live)
-                    user, live = row.user_id, {}
-                values = (row.city, row.street, row.street_number, row.phone_number)
-                if row.kind == 0:
-                    live[int(row.address_id)] = values
-                elif row.kind == 1:
-                    if len(live) < cap:
-                        live[int(row.request_id)] = values
-                elif not pd.isna(row.address_id):
-                    live.pop(int(row.address_id), None)
-            if done:
-                yield frame(done)
-                done = []
-        if user is not None:
-            close(user, live)
-        if done:
-            yield frame(done)
+        user, live = None, {}
+        for batch in batches:
+            done = []
+            for row in batch.to_pylist():
+                if row["user_id"] != user:
+                    done += live.values()
+                    user, live = row["user_id"], {}
+                if row["kind"] == 0 or row["kind"] == 1 and len(live) < cap:
+                    key = row["address_id"] if row["kind"] == 0 else row["request_id"]
+                    live[key] = {c: row[c] for c in schema.names} | {"address_id": key}
+                elif row["kind"] == 2:
+                    live.pop(row["address_id"], None)
+            yield pa.RecordBatch.from_pylist(done, schema)
+        yield pa.RecordBatch.from_pylist(list(live.values()), schema)
 
     # Users without address requests keep their stored rows; only the others
     # are replayed, each user's events contiguous and ordered within one
@@ -221,5 +205,5 @@ def replay_addresses(requests: DataFrame, addresses: DataFrame) -> DataFrame:
     ordered = (ev.join(active, "user_id", "left_semi")
                .withColumn("_stage", F.when(F.col("kind") == 0, 0).otherwise(1))
                .repartition("user_id").sortWithinPartitions("user_id", "_stage", "ts", "request_id"))
-    replayed = ordered.mapInPandas(replay_partition, _ADDRESS_SCHEMA)
+    replayed = ordered.mapInArrow(replay_partition, _ADDRESS_SCHEMA)
     return untouched.unionByName(replayed)

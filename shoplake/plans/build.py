@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,8 +117,9 @@ def daily_refresh(spark: SparkSession, shops: dict[str, DataFrame], lakes: dict[
     """The 06:00 UTC run: extract all six entities, rebuild the warehouse, publish.
 
     ``shops`` are the shop's current tables per entity and ``lakes`` the
-    batches landed before this run. New batches land under ``out_dir/lake``
-    and the rebuild reads the old batches together with them.
+    batches landed outside this job. New batches land under ``out_dir/lake``;
+    the rebuild reads them together with those of earlier runs and ``lakes``.
+    With the same ``out_dir`` each run extracts only what changed since the last.
     """
     from shoplake.sources.extract import ingest_incremental
     from shoplake.sources.lake import read_lake
@@ -127,13 +129,13 @@ def daily_refresh(spark: SparkSession, shops: dict[str, DataFrame], lakes: dict[
     merged = {}
     for e in LAKE_ENTITIES:
         ingest_incremental(spark, shops[e], lake_root, state, e, start)
-        old = lakes[e]
+        merged[e] = lakes[e]
         try:
-            new = read_lake(spark, f"{lake_root}/{e}", LAKE_SCHEMAS[e])
-            merged[e] = old.unionByName(new.select(*old.columns))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            landed = read_lake(spark, f"{lake_root}/{e}", LAKE_SCHEMAS[e])
+        except AnalysisException as error:  # no run has landed a batch yet
+            if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            merged[e] = old
+        else:
+            merged[e] = lakes[e].unionByName(landed, allowMissingColumns=True)
     wh = Warehouse(spark, lakes=merged)
     return warehouse_build(spark, wh, out_dir)

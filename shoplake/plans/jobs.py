@@ -1,8 +1,8 @@
 """Runnable warehouse jobs: each takes a session and the folder of stored tables.
 
 Every job reads the shop's stored tables (``<root>/<table>.parquet``) and
-returns a DataFrame; jobs that store tables write them under a fresh folder
-inside the cluster's shared folder (``spark.checkpoint.dir``).
+returns a DataFrame. Jobs that store tables keep them in the home folder of
+that root (see ``session.home_dir``), so the next run finds and replaces them.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import ntz_literal
+from shoplake.functions.columns import ntz_literal, utc_time
 from shoplake.operators.history import after_high_water, newest_image
 from shoplake.plans.warehouse import HISTORY_TABLES, Warehouse
-from shoplake.session import run_dir
+from shoplake.session import home_dir, run_dir
 from shoplake.sources.store import TableStore
 
 # Default cut between the initially loaded batches and the later ones.
@@ -61,7 +61,7 @@ def newest_user_images(spark: SparkSession, root: str) -> DataFrame:
 # History, stored keyed by dwh_sk ------------------------------------------------
 
 def _stored_history(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    store = TableStore(spark, run_dir(spark, HISTORY_TABLES[entity]))
+    store = TableStore(spark, home_dir(spark, root, "history"))
     return store.write(HISTORY_TABLES[entity], Warehouse(spark, root).history(entity), sort_key="dwh_sk")
 
 
@@ -301,7 +301,7 @@ def warehouse_quality_report(spark: SparkSession, root: str, raise_on_error: boo
     """
     from shoplake.operators.quality import QualityError, load_may_continue, quality_report
 
-    store = TableStore(spark, run_dir(spark, "quality_report"))
+    store = TableStore(spark, home_dir(spark, root, "quality_report"))
     report = store.write("quality_report", quality_report(checked_tables(Warehouse(spark, root))))
     if raise_on_error and not load_may_continue(report):
         raise QualityError("an error-severity quality check failed; see the stored report")
@@ -402,7 +402,7 @@ def _settlement(spark: SparkSession, root: str):
 def request_checkout_settlement(spark: SparkSession, root: str) -> DataFrame:
     """Settle checkouts and store the purchases, items and deliveries they create."""
     s = _settlement(spark, root)
-    store = TableStore(spark, run_dir(spark, "settle_checkouts"))
+    store = TableStore(spark, home_dir(spark, root, "settle_checkouts"))
     store.write("purchases", s.purchases, sort_key="id")
     store.write("purchase_items", s.items, sort_key="purchase")
     store.write("deliveries", s.deliveries, sort_key="id")
@@ -410,17 +410,20 @@ def request_checkout_settlement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_inventory_update(spark: SparkSession, root: str) -> DataFrame:
-    """Products after accepted checkouts; the changed rows are stored so the next extract sees them."""
+    """Products after accepted checkouts; the changed rows are stored in the shop so the next extract sees them."""
+    from shoplake.functions.columns import iso_utc_text
     from shoplake.operators.checkout import apply_inventory
 
     wh, latest, _ = _shop(spark, root)
     s = _settlement(spark, root)
-    before = latest(wh.lake("products"), columns=["stock", "sales_count", "updated_date"])
+    before = latest(wh.lake("products"))
     updated = apply_inventory(before, s.lines).checkpoint()
-    # Only products that sold change; those rows are written for the next extract to pick up.
+    # Only products that sold change; they are written as whole rows, as the shop has them.
     sold = s.lines.select("product_id").distinct()
-    TableStore(spark, run_dir(spark, "apply_inventory")).write(
-        "changed_products", updated.join(sold, "product_id", "left_semi"), sort_key="product_id")
+    new = updated.join(sold, "product_id", "left_semi").select(
+        F.col("product_id").alias("id"), "stock", "sales_count", iso_utc_text(F.col("updated_date")).alias("updated_date"))
+    rows = before.drop("stock", "sales_count", "updated_date").join(new, "id").select(before.columns)
+    _changed_rows(spark, root).write("products", rows, sort_key="id")
     return updated
 
 
@@ -490,7 +493,7 @@ def next_week_forecast(spark: SparkSession, root: str, model_dir: str | None = N
     train_tabular_forecast(spark, root, path)
     model, stats = load_model(spark, path)
     raw, _ = _forecast_rows(spark, root)
-    out = TableStore(spark, run_dir(spark, "forecast")).write(
+    out = TableStore(spark, home_dir(spark, root, "forecast")).write(
         "next_week_sales", forecast_next_week(raw, model, stats), sort_key="generated_day")
     out.createOrReplaceTempView("next_week_sales")
     return out
@@ -515,31 +518,38 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+def _changed_rows(spark: SparkSession, root: str) -> TableStore:
+    """Shop rows that jobs changed since the last batch of the given tables."""
+    return TableStore(spark, home_dir(spark, root, "shop"))
+
+
 def shop_stand_in(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    """The shop's current rows of an entity: the newest image of each id in the lake."""
+    """The shop's current rows of an entity: the newest image of each id in the lake, or the row a job changed since."""
     from shoplake.sources.lake import latest_images
 
-    return latest_images(Warehouse(spark, root).lake(entity))
+    current = latest_images(Warehouse(spark, root).lake(entity))
+    changed = _changed_rows(spark, root).read(entity)
+    if changed is None:
+        return current
+    both = current.unionByName(changed, allowMissingColumns=True)
+    newest = F.max_by(F.struct(*both.columns), utc_time("updated_date")).alias("row")
+    return both.groupBy("id").agg(newest).select("row.*")
 
 
 def extract_changed_purchases(spark: SparkSession, root: str, watermark: str | None = None,
-                              run_start: dt.datetime | None = None) -> DataFrame:
-    """Land purchases changed since the watermark as a new batch and advance the watermark.
+                              run_start: dt.datetime | None = None, resume: bool = False) -> DataFrame:
+    """Land purchases changed since ``watermark`` as a new batch and set the stored watermark to the run's start.
 
-    Without a watermark (a first run) every shop row is extracted.
+    Without a watermark every shop row is extracted. With ``resume`` the run goes on from the watermark that the last
+    one stored. Runs with the same ``run_start`` replace each other's batch.
     """
-    from shoplake.sources.extract import ingest_incremental
+    from shoplake.sources.extract import ingest_incremental, read_watermark
 
-    base = run_dir(spark, "extract")
+    base = home_dir(spark, root, "extract")
     state = f"{base}/_watermarks"
-    start = run_start or _now()
-    if watermark is not None:
-        from shoplake.sources.extract import WATERMARK_SCHEMA
-
-        spark.createDataFrame([("purchases", watermark, start - dt.timedelta(days=1))], WATERMARK_SCHEMA) \
-            .write.mode("append").parquet(state)
-    return ingest_incremental(spark, shop_stand_in(spark, root, "purchases"), f"{base}/lake", state,
-                              "purchases", start)
+    mark = read_watermark(spark, state, "purchases") if resume else watermark
+    return ingest_incremental(spark, shop_stand_in(spark, root, "purchases"), f"{base}/lake", state, "purchases",
+                              run_start or _now(), mark)
 
 
 def extract_purchase_page(spark: SparkSession, root: str, watermark: str | None = None,
@@ -566,7 +576,7 @@ def build_all(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the warehouse from the lake, store every table, check quality, publish views."""
     from shoplake.plans.build import warehouse_build
 
-    return warehouse_build(spark, Warehouse(spark, root), run_dir(spark, "warehouse"))
+    return warehouse_build(spark, Warehouse(spark, root), home_dir(spark, root, "warehouse"))
 
 
 def published_views(spark: SparkSession, root: str) -> DataFrame:
@@ -574,7 +584,7 @@ def published_views(spark: SparkSession, root: str) -> DataFrame:
     from shoplake.plans.build import build_warehouse
     from shoplake.sources.export import publish_views
 
-    out = run_dir(spark, "warehouse")
+    out = home_dir(spark, root, "warehouse")
     _, views = build_warehouse(spark, Warehouse(spark, root), TableStore(spark, f"{out}/tables"), f"{out}/model")
     return publish_views(spark, views)
 
@@ -584,7 +594,7 @@ def exported_views(spark: SparkSession, root: str) -> DataFrame:
     from shoplake.plans.build import build_warehouse
     from shoplake.sources.export import export_csv, publish_views
 
-    out = run_dir(spark, "warehouse")
+    out = home_dir(spark, root, "warehouse")
     _, views = build_warehouse(spark, Warehouse(spark, root), TableStore(spark, f"{out}/tables"), f"{out}/model")
     publish_views(spark, views)
     return export_csv(views, f"{out}/export")
@@ -598,7 +608,7 @@ def refresh_daily(spark: SparkSession, root: str, run_start: dt.datetime | None
     wh = Warehouse(spark, root)
     shops = {e: shop_stand_in(spark, root, e) for e in LAKE_ENTITIES}
     lakes = {e: wh.lake(e) for e in LAKE_ENTITIES}
-    return daily_refresh(spark, shops, lakes, run_dir(spark, "refresh"), run_start)
+    return daily_refresh(spark, shops, lakes, home_dir(spark, root, "refresh"), run_start)
 
 
 # Generation and deletes ----------------------------------------------------------------
@@ -632,7 +642,7 @@ def generated_shop_tables(spark: SparkSession, root: str, seed: int = 42) -> Dat
                                    cats.agg(F.max("id")).first())) + 1
     counts = {"users": sizes.u, "categories": sizes.c, "products": sizes.p, "reviews": sizes.u * 2}
     tables = generate_tables(spark, counts, seed, int(base), users, cats, prods)
-    store = TableStore(spark, run_dir(spark, "generated"))
+    store = TableStore(spark, home_dir(spark, root, "generated"))
     out = None
     for name, df in tables.items():
         written = store.write(name, df, sort_key="id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,3 +47,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one job run under the shared folder."""
     return f"{shared_dir(spark)}/shoplake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def home_dir(spark: SparkSession, root: str, job: str) -> str:
+    """The folder where a job keeps what must outlive a run: landed batches, watermarks, tables and exports.
+
+    It lies under the setting ``spark.shoplake.home``, or else under the shared folder, and is the same in every run
+    over the shop tables in ``root``; tables in other folders have homes of their own.
+    """
+    base = spark.conf.get("spark.shoplake.home", None) or f"{shared_dir(spark)}/shoplake/home"
+    return f"{base.rstrip('/')}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}/{job}"

@@ -104,14 +104,18 @@ def read_watermark(spark: SparkSession, state_path: str, entity: str) -> str | N
     return row["watermark"] if row else None
 
 
+STORED = object()
+
+
 def ingest_incremental(spark: SparkSession, shop: DataFrame, lake_root: str, state_path: str, entity: str,
-                       run_start: dt.datetime) -> DataFrame:
-    """One extract run: read the watermark, land changed rows, then advance the watermark.
+                       run_start: dt.datetime, watermark: str | None | object = STORED) -> DataFrame:
+    """One extract run: land the rows changed since the watermark, then advance it.
 
-    The watermark moves to the run's start time only after the batch is
-    written; an exception leaves it where it was.
+    The watermark is the stored one unless another is given. It moves to the
+    run's start time only after the batch is written; an exception leaves it
+    where it was.
     """
-    mark = read_watermark(spark, state_path, entity)
+    mark = read_watermark(spark, state_path, entity) if watermark is STORED else watermark
     rows = extract_changed(shop, entity, mark)
     land_batch(rows, lake_root, entity, run_start)
     record = spark.createDataFrame(
