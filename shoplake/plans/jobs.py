@@ -136,6 +136,23 @@ def category_sales_series(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).category_daily_sales
 
 
+def cohort_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each starting month buy again in later months, and what they spend."""
+    from shoplake.operators.customers import customer_cohorts
+
+    return customer_cohorts(Warehouse(spark, root).history("purchases"))
+
+
+def spend_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Stored lifetime spend of every user against the user's checkouts and their items."""
+    from shoplake.operators.customers import reconcile_spend
+
+    wh, latest, _ = _shop(spark, root)
+    return reconcile_spend(latest(wh.lake("users"), columns=["total_purchased_amount"]),
+                           latest(wh.lake("purchases"), columns=["user", "total_price", "is_auto_generated"]),
+                           latest(wh.lake("purchase_items"), columns=["purchase", "price_at_purchase", "quantity"]))
+
+
 def purchases_after_high_water(spark: SparkSession, root: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
     """Typed purchases newer than a history built from batches before ``cut``."""
     wh = Warehouse(spark, root)
@@ -552,6 +569,23 @@ def extract_changed_purchases(spark: SparkSession, root: str, watermark: str | N
                               run_start or _now(), mark)
 
 
+def extract_created_rows(spark: SparkSession, root: str, created_after: str | None = "2025-10-01",
+                         updated_after: str | None = None) -> DataFrame:
+    """Store the rows of all six entities created since a time, in full, and list them in order.
+
+    For consumers that start without history. With ``updated_after`` instead, changed rows are taken.
+    """
+    from shoplake.sources.extract import extract_created
+    from shoplake.sources.tables import LAKE_ENTITIES
+
+    store, out = TableStore(spark, home_dir(spark, root, "created_rows")), None
+    for e in LAKE_ENTITIES:
+        rows = store.write(e, extract_created(shop_stand_in(spark, root, e), e, created_after, updated_after))
+        listed = rows.select(F.lit(e).alias("entity"), "id", "position", "created_date", "updated_date")
+        out = listed if out is None else out.unionByName(listed)
+    return out
+
+
 def extract_purchase_page(spark: SparkSession, root: str, watermark: str | None = None,
                           page=1, size=50) -> DataFrame:
     """One page of the purchases changed since the watermark, as the extract API serves it."""

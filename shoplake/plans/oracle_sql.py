@@ -565,7 +565,34 @@ def _category_sales_sql() -> str:
     )
 
 
-ADDED_SQL = {"category_daily_sales": _category_sales_sql()}
+_COHORTS = (
+    f"WITH {history_cte('purchases')}, "
+    "bought AS (SELECT \"user\" AS customer, CAST(date_trunc('month', generated_datetime) AS DATE) AS month, total_price, "
+    "CAST(min(date_trunc('month', generated_datetime)) OVER (PARTITION BY \"user\") AS DATE) AS cohort_month "
+    "FROM h_purchases WHERE dwh_is_latest = 1) "
+    "SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since, "
+    "(SELECT count(DISTINCT customer) FROM bought b WHERE b.cohort_month = bought.cohort_month) AS cohort_size, "
+    "count(DISTINCT customer) AS buyers, sum(total_price) AS tokens_spent FROM bought GROUP BY cohort_month, month"
+)
+_SPEND = (
+    f"WITH {latest_cte('users')}, {latest_cte('purchases')}, {latest_cte('purchase_items')}, "
+    "checkouts AS (SELECT * FROM li_purchases WHERE NOT is_auto_generated), "
+    "everyone AS (SELECT id AS user_id FROM li_users UNION SELECT \"user\" FROM checkouts), "
+    "sums AS (SELECT user_id, (SELECT CAST(total_purchased_amount AS DECIMAL(18,3)) FROM li_users WHERE id = user_id) AS stored_spend, "
+    "COALESCE((SELECT sum(CAST(total_price AS DECIMAL(18,3))) FROM checkouts WHERE \"user\" = user_id), 0) AS checkout_spend, "
+    "COALESCE((SELECT sum(CAST(price_at_purchase AS DECIMAL(18,3)) * quantity) FROM li_purchase_items i "
+    "JOIN checkouts c ON i.purchase = c.id WHERE c.\"user\" = user_id), 0) AS items_spend FROM everyone) "
+    "SELECT *, COALESCE(stored_spend = checkout_spend, false) AS spend_matches, checkout_spend = items_spend AS items_match FROM sums"
+)
+_CREATED = (
+    "WITH " + ", ".join(latest_cte(e) for e in _BODY) + ", created AS ("
+    + " UNION ALL ".join(f"SELECT '{e}' AS entity, id, {_utc('created_date')} AS created, {_utc('updated_date')} AS updated FROM li_{e}"
+                         for e in _BODY)
+    + f") SELECT entity, id, row_number() OVER (PARTITION BY entity ORDER BY created, id) AS position, {_iso('created')} AS created_date, "
+    f"{_iso('updated')} AS updated_date FROM created WHERE created >= TIMESTAMP '2025-10-01'"
+)
+ADDED_SQL = {"category_daily_sales": _category_sales_sql(), "customer_cohorts": _COHORTS, "reconcile_spend": _SPEND,
+             "extract_created_rows": _CREATED}
 
 
 def oracle_queries() -> dict[str, str]:

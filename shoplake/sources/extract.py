@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.functions.columns import iso_utc_text, utc_time
+from shoplake.operators.generate import sorted_positions
 
 # Columns the extract never writes, per entity.
 PRIVATE_COLUMNS = {
@@ -71,6 +72,25 @@ def extract_changed(shop: DataFrame, entity: str, watermark: str | None = None)
     return out.withColumn("_order", utc_time("updated_date")).orderBy("_order", "id").drop("_order")
 
 
+def extract_created(shop: DataFrame, entity: str, created_after: str | None = None,
+                    updated_after: str | None = None) -> DataFrame:
+    """Shop rows created, or changed, at or after a time, numbered by that time and id, for readers without history.
+
+    Exactly one bound must be given and readable as a time. Rows whose time is NULL never qualify.
+    """
+    bounds = {"created_date": parse_watermark(created_after), "updated_date": parse_watermark(updated_after)}
+    given = [(column, bound) for column, bound in bounds.items() if bound is not None]
+    if len(given) != 1:
+        raise ValueError("give exactly one valid time: created_after or updated_after")
+    column, bound = given[0]
+    rows = drop_private_columns(shop, entity).drop("source_file")
+    at = utc_time(column)
+    rows = rows.where(at >= F.lit(bound.isoformat(sep=" ")).cast("timestamp_ntz")).withColumn("_order", F.struct(at, "id"))
+    texts = {c: iso_utc_text(utc_time(c)) for c in TIME_COLUMNS if c in rows.columns}
+    placed = sorted_positions(rows.withColumns(texts), "_order", "position")
+    return placed.withColumn("position", F.col("position") + 1).drop("_order")
+
+
 def batch_path(lake_root: str, entity: str, run_start: dt.datetime) -> str:
     """Folder of one landed batch: ``<lake>/<entity>/batch=<stamp>``."""
     return f"{lake_root.rstrip('/')}/{entity}/batch={stamp(run_start)}"

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.sources.api import flatten_pages
-from shoplake.sources.extract import extract_changed, extract_page, ingest_incremental, page_size, read_watermark
+from shoplake.sources.extract import extract_changed, extract_created, extract_page, ingest_incremental, page_size, read_watermark
 
 
 def shop(spark, rows):
@@ -26,6 +26,16 @@ def test_bound_is_inclusive_and_times_are_utc_text(spark):
         "2024-01-01T07:59:59.500000Z", "2024-01-01T08:00:00Z"]
 
 
+def test_created_rows_need_exactly_one_bound(spark):
+    df = shop(spark, [(2, 1.0, "2024-05-01T00:00:00Z", "2024-01-01T00:00:00Z"), (1, 1.0, None, "2024-01-01T01:00:00+01:00"),
+                      (3, 1.0, "2024-05-01T00:00:00Z", None), (4, 1.0, "2024-05-01T00:00:00Z", "2023-12-31T23:59:59Z")])
+    assert [(r.position, r.id) for r in extract_created(df, "purchases", "2024-01-01").orderBy("position").collect()] == [(1, 1), (2, 2)]
+    assert extract_created(df, "purchases", "no time", "2024-05-01").count() == 3
+    for bounds in [(None, None), ("2024-01-01", "2024-01-01"), ("no time", None)]:
+        with pytest.raises(ValueError):
+            extract_created(df, "purchases", *bounds)
+
+
 def test_runs_land_batches_and_move_the_watermark(spark):
     base = tempfile.mkdtemp(prefix="shoplake-extract-")
     lake, state = os.path.join(base, "lake"), os.path.join(base, "state")

@@ -32,6 +32,9 @@ JOBS = {
     "daily_sales": jobs.daily_sales_series,
     "monthly_sales": jobs.monthly_sales_series,
     "category_daily_sales": jobs.category_sales_series,
+    "customer_cohorts": jobs.cohort_report,
+    "reconcile_spend": jobs.spend_reconciliation,
+    "extract_created_rows": jobs.extract_created_rows,
     "rows_after_high_water": jobs.purchases_after_high_water,
     "cart_lines": jobs.shop_cart_lines,
     "cart_totals": jobs.shop_cart_totals,
