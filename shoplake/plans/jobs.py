@@ -143,6 +143,15 @@ def cohort_report(spark: SparkSession, root: str) -> DataFrame:
     return customer_cohorts(Warehouse(spark, root).history("purchases"))
 
 
+def review_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings and unusual comments of every product; the reviews with such comments are stored for reading."""
+    from shoplake.operators.reviews import comment_outliers, review_quality
+
+    reviews = Warehouse(spark, root).scd1_reviews
+    outliers = TableStore(spark, home_dir(spark, root, "reviews")).write("comment_outliers", comment_outliers(reviews), "product_id")
+    return review_quality(reviews, outliers)
+
+
 def spend_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Stored lifetime spend of every user against the user's checkouts and their items."""
     from shoplake.operators.customers import reconcile_spend
@@ -573,14 +582,15 @@ def extract_created_rows(spark: SparkSession, root: str, created_after: str | No
                          updated_after: str | None = None) -> DataFrame:
     """Store the rows of all six entities created since a time, in full, and list them in order.
 
-    For consumers that start without history. With ``updated_after`` instead, changed rows are taken.
+    For consumers that start without history; rows are as the lake last had them. With ``updated_after`` instead, changed rows are taken.
     """
     from shoplake.sources.extract import extract_created
     from shoplake.sources.tables import LAKE_ENTITIES
 
+    wh, latest, _ = _shop(spark, root)
     store, out = TableStore(spark, home_dir(spark, root, "created_rows")), None
     for e in LAKE_ENTITIES:
-        rows = store.write(e, extract_created(shop_stand_in(spark, root, e), e, created_after, updated_after))
+        rows = store.write(e, extract_created(latest(wh.lake(e)), e, created_after, updated_after))
         listed = rows.select(F.lit(e).alias("entity"), "id", "position", "created_date", "updated_date")
         out = listed if out is None else out.unionByName(listed)
     return out

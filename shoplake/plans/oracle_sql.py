@@ -591,7 +591,16 @@ _CREATED = (
     + f") SELECT entity, id, row_number() OVER (PARTITION BY entity ORDER BY created, id) AS position, {_iso('created')} AS created_date, "
     f"{_iso('updated')} AS updated_date FROM created WHERE created >= TIMESTAMP '2025-10-01'"
 )
-ADDED_SQL = {"category_daily_sales": _category_sales_sql(), "customer_cohorts": _COHORTS, "reconcile_spend": _SPEND,
+_REVIEWS = (
+    f"WITH {history_cte('reviews')}, r AS (SELECT product_id, rating, CASE WHEN length(comment) > 0 THEN length(comment) END AS n "
+    "FROM h_reviews WHERE dwh_is_latest = 1), "
+    "q AS (SELECT *, quantile_cont(n, 0.25) OVER p AS q1, quantile_cont(n, 0.75) OVER p AS q3 FROM r WINDOW p AS (PARTITION BY product_id)) "
+    "SELECT product_id, count(*) AS review_count, "
+    + ", ".join(f"count(*) FILTER (rating = {n}) AS stars_{n}" for n in range(6))
+    + ", count(*) FILTER (rating IS NULL) AS unrated, count(*) FILTER (n < q1 - 1.5 * (q3 - q1)) AS short_outliers, "
+    "count(*) FILTER (n > q3 + 1.5 * (q3 - q1)) AS long_outliers FROM q GROUP BY product_id"
+)
+ADDED_SQL = {"review_quality": _REVIEWS, "category_daily_sales": _category_sales_sql(), "customer_cohorts": _COHORTS, "reconcile_spend": _SPEND,
              "extract_created_rows": _CREATED}
 
 

@@ -33,6 +33,7 @@ JOBS = {
     "monthly_sales": jobs.monthly_sales_series,
     "category_daily_sales": jobs.category_sales_series,
     "customer_cohorts": jobs.cohort_report,
+    "review_quality": jobs.review_report,
     "reconcile_spend": jobs.spend_reconciliation,
     "extract_created_rows": jobs.extract_created_rows,
     "rows_after_high_water": jobs.purchases_after_high_water,
