@@ -5,7 +5,9 @@ chain of tags and classes are one node of it. A node matters if its pages
 differ there, in the kinds of elements below it (presentation) or in the text
 (content): the entropy of either over the pages, scaled to 1, is its importance.
 What a site repeats on page after page has next to none, and goes from each
-page, unless it is part of the page's article. HTML itself also says what some
+page, unless it is part of the page's article. Pages with the same main text
+count once, however often a site stores them, and a page of which little else
+would be left is a near copy of others and stays whole. HTML itself also says what some
 elements are for: menus, footers, asides, forms and the like never matter, and
 neither do elements whose class or role names such a purpose.
 """
@@ -44,11 +46,16 @@ NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Importance below which a part of a page goes, and pages that a host needs for the judgement.
 LEAST, PAGES = 0.3, 5
+#: Share of a page's text that must be left when its unimportant parts go; otherwise they are the text itself.
+LEFT = 0.25
 
 
 @dataclass
 class Node:
-    """An element of a page: its chain of tags and classes as a hash, and whether HTML says that it is around the text."""
+    """An element of a page: its chain of tags and classes as a hash, and what HTML says of it.
+
+    It may be around the text by its tag or name, be the main part, or be a frame that holds the main part or the page.
+    """
 
     tag: str
     parent: int
@@ -56,6 +63,7 @@ class Node:
     around: bool = False
     named: bool = False
     main: bool = False
+    frame: bool = False
     below: list[int] = field(default_factory=list)
 
 
@@ -88,6 +96,7 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             node.around = tag in AROUND or tag in UNREAD
             node.named = bool(words & PURPOSES) and tag not in ("html", "body", "main")
             node.main = tag in ("article", "main") and not node.named
+            node.frame = node.main or tag in ("html", "body")
             nodes[at].below.append(len(nodes))
             nodes.append(node)
             if not m[4].endswith("/") or tag in INLINE or tag in SCOPES:
@@ -97,41 +106,57 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     for i, node in enumerate(nodes):
         up = node.parent
         while node.main and up > 0:  # a frame around the article is no sidebar, whatever its classes say
-            nodes[up].named = False
+            nodes[up].named, nodes[up].frame = False, True
             up = nodes[up].parent
     return nodes, texts
 
 
-def main_text(html: str, unimportant: frozenset[int] | set[int] = frozenset()) -> str:
-    """The page's text without its unimportant parts: blocks in order, all white space as single spaces.
-
-    If the page marks an article or a main part, only text in there counts, and ``unimportant`` paths don't apply to it.
-    """
-    nodes, texts = parse(html)
+def read(nodes: list[Node], texts: list[tuple[int, str]], unimportant: frozenset[int] | set[int] = frozenset()) -> str:
+    """Text of the parts that neither HTML nor ``unimportant`` rules out: blocks in order, all white space as single spaces."""
     marked = False
     kept, inside = [True], [False]
     for node in nodes[1:]:
         inside.append(inside[node.parent] or node.main)
         header = node.tag == "header" and not inside[node.parent]
-        out = node.around or node.named or header or (not inside[-1] and node.path in unimportant)
+        out = node.around or node.named or header or (not inside[-1] and not node.frame and node.path in unimportant)
         kept.append(kept[node.parent] and not out)
         marked |= node.main and kept[-1]
     return " ".join("".join(t for i, t in texts if t == "\n" or kept[i] and (inside[i] or not marked)).split())
 
 
-def style_nodes(html: str) -> list[tuple[int, int, int]]:
-    """Path, content and presentation of each kind of element of a page, the last two as hashes."""
+def main_text(html: str, unimportant: frozenset[int] | set[int] = frozenset()) -> str:
+    """The page's text without its unimportant parts.
+
+    If the page marks an article or a main part, only text in there counts, and ``unimportant`` paths don't apply to it.
+    """
+    nodes, texts = parse(html)
+    whole = read(nodes, texts)
+    if not any(node.path in unimportant for node in nodes):
+        return whole
+    found = read(nodes, texts, unimportant)
+    return found if len(found) >= LEFT * len(whole) else whole
+
+
+def style_nodes(html: str) -> list[tuple[int, int, int, int]]:
+    """Main text, path, content and presentation of each kind of element of a page, all as hashes.
+
+    Only what can be read counts: scripts, styles, the title and the like make no difference.
+    """
     nodes, texts = parse(html)
+    page = xxhash.xxh3_64_intdigest(read(nodes, texts)) >> 1
     text = [[] for _ in nodes]
     for i, t in texts:
         text[i].append(t.strip())
     content, shape, found = [0] * len(nodes), [0] * len(nodes), {}
     for i in range(len(nodes) - 1, 0, -1):  # children come after their parents
-        content[i] = xxhash.xxh3_64_intdigest(f"{' '.join(filter(None, text[i]))} {[content[c] for c in nodes[i].below]}")
-        shape[i] = xxhash.xxh3_64_intdigest(f"{nodes[i].tag} {[shape[c] for c in nodes[i].below]}")
+        if nodes[i].tag in UNREAD:
+            continue
+        below = [c for c in nodes[i].below if nodes[c].tag not in UNREAD]
+        content[i] = xxhash.xxh3_64_intdigest(f"{' '.join(filter(None, text[i]))} {[content[c] for c in below]}")
+        shape[i] = xxhash.xxh3_64_intdigest(f"{nodes[i].tag} {[shape[c] for c in below]}")
         old = found.get(nodes[i].path, (0, 0))
         found[nodes[i].path] = (old[0] * 31 + content[i]) % (1 << 63), (old[1] * 31 + shape[i]) % (1 << 63)
-    return [(path, *both) for path, both in found.items()]
+    return [(page, path, *both) for path, both in found.items()]
 
 
 def host(url: Column) -> Column:
@@ -142,19 +167,20 @@ def host(url: Column) -> Column:
 def unimportant_nodes(pages: DataFrame, least: float = LEAST, few: int = PAGES) -> DataFrame:
     """(host, paths): nodes of each host's style tree with an importance below ``least``.
 
-    Copies of a page count once. A node that fewer than ``few`` different pages have is not judged.
+    Pages with the same main text count once. A node that fewer than ``few`` different pages have is not judged.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "html"):
-                rows = [(h, xxhash.xxh3_64_intdigest(t) >> 1, *n) for h, t in zip(*(c.to_pylist() for c in piece.columns), strict=True) for n in style_nodes(t)]
+                rows = [(h, *n) for h, t in zip(*(c.to_pylist() for c in piece.columns), strict=True) for n in style_nodes(t)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.string() if i == 0 else pa.int64()) for i, x in enumerate(zip(*rows, strict=True))],
                                                      names=["host", "page", "path", "content", "shape"])
 
     found = pages.select(host(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html")).where("host <> ''")
-    nodes = found.mapInArrow(run, "host string, page bigint, path bigint, content bigint, shape bigint").distinct()
+    nodes = found.mapInArrow(run, "host string, page bigint, path bigint, content bigint, shape bigint")
+    nodes = nodes.groupBy("host", "page", "path").agg(F.min(F.struct("content", "shape")).alias("one")).select("host", "path", "one.*")
 
     def importance(kind: str) -> DataFrame:
         seen = nodes.groupBy("host", "path", kind).agg(F.count("*").alias("n"))

@@ -150,6 +150,20 @@ def test_what_a_site_repeats_is_unimportant(spark):
     assert len(got) == 13 and not any("Same" in t for t in got) and sum(len(t) > 20 for t in got) == 12
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # Made-up hosts: one stores a page under many addresses, one nearly so, with an article or without one.
+    same, rows, want = prose(40), [], {}
+    for kind, (a, b) in enumerate((("<article>", "</article>"), ("<div>", "</div>"))):
+        for i in range(24):
+            text = prose(40) if i >= 20 else same
+            seen = f" {i} views" if kind == 1 and i < 20 else ""
+            html = f"<html><head><title>{i}</title><script>id={i}</script></head><body>{a}<p>{text}</p>{b}<i>{seen}</i></body></html>"
+            rows.append((kind * 100 + i, f"http://{kind}.example/{i}", html))
+            want[kind * 100 + i] = text + seen
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extraction.extract(pages, ["page_id"]).collect()} == want
+
+
 def test_fingerprints_see_the_next_document(docs):
     def compute(keys, texts, following):
         import pyarrow as pa
