@@ -9,7 +9,9 @@ page, unless it is part of the page's article. Pages with the same main text
 count once, however often a site stores them, and a page of which little else
 would be left is a near copy of others and stays whole. HTML itself also says what some
 elements are for: menus, footers, asides, forms and the like never matter, and
-neither do elements whose class or role names such a purpose.
+neither do elements whose class, role or id is the name of such a purpose. A
+name that only contains such a word, as ``has-sidebar`` or ``related-work``, says
+nothing, and nor does an id that was made from a heading.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -36,6 +39,12 @@ PURPOSES = set("""ad ads adv advert adverts advertisement advertising adsense ba
 consent gdpr notice notices notification alert popup modal overlay newsletter subscribe subscription signup login paywall nav navbar
 navigation menu menubar breadcrumb breadcrumbs sidebar widget widgets related recommended recommendations share sharing social
 comment comments disqus reply replies respond footer contentinfo complementary copyright pagination pager toolbar search dialog""".split())
+#: Words that may stand beside a purpose in its name, as in ``site-footer``, and those that may only follow it, as in ``comment-body``.
+PLACES = set("""area articles bar block bottom box button buttons col column container desktop entry fixed floating form global group inline inner
+item items left link links list lower main mobile module outer page panel post posts primary right row secondary section site slot small
+sticky stories text title top unit upper wide wrap wrapper""".split())
+DETAILS = set("author avatar body content header meta".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that end when one of the same kind begins.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "body": {"head"}}
 SCOPES = set("ul ol table dl article section div main body html".split())
@@ -50,6 +59,16 @@ LEAST, PAGES = 0.3, 5
 LEFT = 0.25
 
 
+@lru_cache(maxsize=10_000)
+def purpose(names: str) -> bool:
+    """Whether one of the names, parted by white space, stands for something around the text."""
+    for name in names.split():
+        words = [w.lower() for w in WORD.findall(name)]
+        if not PURPOSES.isdisjoint(words) and PURPOSES | PLACES >= set(words) - (DETAILS if words[0] in PURPOSES else set()):
+            return True
+    return False
+
+
 @dataclass
 class Node:
     """An element of a page: its chain of tags and classes as a hash, and what HTML says of it.
@@ -67,9 +86,23 @@ class Node:
     below: list[int] = field(default_factory=list)
 
 
+def headings(nodes: list[Node], texts: list[tuple[int, str]]) -> list[str]:
+    """Text of the first heading of each element; empty where there is none."""
+    under, first, text = [0] * len(nodes), [0] * len(nodes), {0: []}
+    for i, node in enumerate(nodes):
+        under[i] = i if node.tag in HEADINGS else under[node.parent] if i else 0
+    for i in range(len(nodes) - 1, 0, -1):  # children come after their parents, and the first of them has the last say
+        first[i] = i if nodes[i].tag in HEADINGS else first[i]
+        first[nodes[i].parent] = first[i] or first[nodes[i].parent]
+    for i, t in texts:
+        if under[i]:
+            text.setdefault(under[i], []).append(t)
+    return ["".join(text.get(i, ())) for i in first]
+
+
 def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The page's elements, and its text in order as (element, text); a text of a line break parts blocks."""
-    nodes, texts, at, end = [Node("", -1, 0)], [], 0, 0
+    nodes, texts, ids, at, end = [Node("", -1, 0)], [], {}, 0, 0
     for m in MARKUP.finditer(html):
         if m.start() > end:
             texts.append((at, unescape(html[end : m.start()])))
@@ -90,20 +123,27 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 if nodes[up].tag in SIBLINGS[tag]:
                     at = nodes[up].parent
                 up = nodes[up].parent
-            names = [a or b or c for _, a, b, c in NAMED.findall(m[4])] if "=" in m[4] else []
-            words = {w.lower() for n in names for w in WORD.findall(n)}
+            named = [(kind.lower(), a or b or c) for kind, a, b, c in NAMED.findall(m[4])] if "=" in m[4] else []
+            names = [n for _, n in named]
             node = Node(tag, at, xxhash.xxh3_64_intdigest(f"{nodes[at].path} {tag} {' '.join(names)}") >> 1)
             node.around = tag in AROUND or tag in UNREAD
-            node.named = bool(words & PURPOSES) and tag not in ("html", "body", "main")
-            node.main = tag in ("article", "main") and not node.named
-            node.frame = node.main or tag in ("html", "body")
+            if tag not in ("html", "body", "main"):
+                node.named = any(kind != "id" and purpose(n) for kind, n in named)
+                if not node.named and tag not in HEADINGS:
+                    ids.update((len(nodes), n) for kind, n in named if kind == "id" and purpose(n))
+            node.frame = tag in ("html", "body")
             nodes[at].below.append(len(nodes))
             nodes.append(node)
             if not m[4].endswith("/") or tag in INLINE or tag in SCOPES:
                 at = len(nodes) - 1
     if end < len(html):
         texts.append((at, unescape(html[end:])))
-    for i, node in enumerate(nodes):
+    titles = headings(nodes, texts) if ids else []
+    for i, name in ids.items():
+        nodes[i].named = WORD.findall(name.lower()) != WORD.findall(titles[i].lower())
+    for node in nodes:
+        node.main = node.tag in ("article", "main") and not node.named
+        node.frame |= node.main
         up = node.parent
         while node.main and up > 0:  # a frame around the article is no sidebar, whatever its classes say
             nodes[up].named, nodes[up].frame = False, True

@@ -143,6 +143,13 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert [extraction.main_text(t) for t in ("", "<script>x", "x < y", "<p>a<!-- b")] == ["", "", "x < y", "a"]
 
 
+def test_names_that_only_contain_a_purpose_remove_nothing():
+    article = ("<article><section id='related-work'><h2>Related work</h2><p>a</section><h2 id='how-to-search'>How to search</h2><h2 id=search>Search</h2>"
+               "<section id='share'><h3>Share</h3><p>b</section><div class='related-posts'>more</div><div id='sidebar-left'><h3>Menu</h3></div></article>")
+    assert extraction.main_text(article) == "Related work a How to search Search Share b"
+    assert extraction.main_text("<div class='content has-sidebar'><p>text</div><div class='sidebar wide'>x</div><div class=cookieBanner>y</div>") == "text"
+
+
 def test_what_a_site_repeats_is_unimportant(spark):
     rows = [(i, "http://a.example/x", f"<div><p>{prose(20)}</p></div><div id=x1>Same on all pages</div>") for i in range(12)]
     pages = spark.createDataFrame([*rows, (90, None, None)], "page_id long, url string, html string")
