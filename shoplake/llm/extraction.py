@@ -5,7 +5,8 @@ chain of tags and classes are one node of it. A node matters if its pages
 differ there, in the kinds of elements below it (presentation) or in the text
 (content): the entropy of either over the pages, scaled to 1, is its importance.
 What a site repeats on page after page has next to none, and goes from each
-page, unless it is part of the page's article. Pages with the same main text
+page, also from within its article; only headings, table heads and other labels
+stay there, which articles of a kind share. Pages with the same main text
 count once, however often a site stores them, and a page of which little else
 would be left is a near copy of others and stays whole. HTML itself also says what some
 elements are for: menus, footers, asides, forms and the like never matter, and
@@ -45,6 +46,8 @@ item items left link links list lower main mobile module outer page panel post p
 sticky stories text title top unit upper wide wrap wrapper""".split())
 DETAILS = set("author avatar body content header meta".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements that belong to the text around them, so that an article keeps them even if others have the same.
+LABELS = HEADINGS | INLINE | set("header hgroup thead tbody tfoot tr th td caption colgroup li dt dd figcaption legend summary".split())
 #: Elements that end when one of the same kind begins.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "body": {"head"}}
 SCOPES = set("ul ol table dl article section div main body html".split())
@@ -158,7 +161,7 @@ def read(nodes: list[Node], texts: list[tuple[int, str]], unimportant: frozenset
     for node in nodes[1:]:
         inside.append(inside[node.parent] or node.main)
         header = node.tag == "header" and not inside[node.parent]
-        out = node.around or node.named or header or (not inside[-1] and not node.frame and node.path in unimportant)
+        out = node.around or node.named or header or (node.path in unimportant and not node.frame and not (inside[-1] and node.tag in LABELS))
         kept.append(kept[node.parent] and not out)
         marked |= node.main and kept[-1]
     return " ".join("".join(t for i, t in texts if t == "\n" or kept[i] and (inside[i] or not marked)).split())
@@ -167,7 +170,7 @@ def read(nodes: list[Node], texts: list[tuple[int, str]], unimportant: frozenset
 def main_text(html: str, unimportant: frozenset[int] | set[int] = frozenset()) -> str:
     """The page's text without its unimportant parts.
 
-    If the page marks an article or a main part, only text in there counts, and ``unimportant`` paths don't apply to it.
+    If the page marks an article or a main part, only text in there counts.
     """
     nodes, texts = parse(html)
     whole = read(nodes, texts)

@@ -157,6 +157,14 @@ def test_what_a_site_repeats_is_unimportant(spark):
     assert len(got) == 13 and not any("Same" in t for t in got) and sum(len(t) > 20 for t in got) == 12
 
 
+def test_what_a_site_repeats_in_its_articles_is_unimportant(spark):
+    # A made-up notice under a name that says nothing; the heading is the same everywhere, too, but belongs to the text.
+    texts = {i: prose(40) for i in range(12)}
+    rows = [(i, f"http://a.example/{i}", f"<article><h2>Method</h2><p>{t}</p><div class=zork><p>Join our club</p></div></article>") for i, t in texts.items()]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extraction.extract(pages, ["page_id"]).collect()} == {i: f"Method {t}" for i, t in texts.items()}
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     # Made-up hosts: one stores a page under many addresses, one nearly so, with an article or without one.
     same, rows, want = prose(40), [], {}
