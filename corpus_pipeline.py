@@ -27,16 +27,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, and documents without an id."""
-    groups = simhash.near_duplicates(docs, ["doc_id"])
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti")
+    """One document of each group of near duplicates: one with the smallest id, or any if none has an id.
+
+    Ids may repeat or be missing, so rows are told apart by numbers of their own.
+    """
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows, ["__row", "doc_id"], "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
+    chosen = groups.groupBy("component_id").agg(first.alias("first")).select("first.__row")
+    return rows.join(chosen, "__row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, from not at all to three times."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return mixing.mixed(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -45,40 +45,75 @@ def targets(sizes: DataFrame, cycle: int = 3, most: float = 3.0, budget: Column
         "source", "source_size", F.least("limit", F.col("weight") * F.col("reached")).alias("target"))
 
 
-def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` (``key`` and ``source``) with size, source_size, target and copies.
+def _same(a: str, b: str) -> Column:
+    return F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
 
-    ``copies`` is how often the mix takes the document, 0 to 3. The choice depends on the keys alone, so reruns agree;
-    rows with equal keys are taken or left together. A null text has size 0. An empty table gives an empty one.
-    """
-    hashed = F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - BITS * LEVELS)
-    rows = stored(docs.select(F.col(key), F.col(source).alias("source"), words(F.col(text)).alias("size"), hashed.alias("hash")))
+
+def place(text: str, key: str) -> Column:
+    """The document's hash: of its key, or of its text if it has no key."""
+    return F.shiftrightunsigned(F.xxhash64(F.col(key), F.when(F.col(key).isNull(), F.col(text))), 64 - BITS * LEVELS)
+
+
+def thresholds(rows: DataFrame) -> DataFrame:
+    """A row per source of ``rows`` (source, size, hash): source_size, target, and what decides the copies of a document."""
     plan = targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
     plan = plan.withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
     plan = stored(plan.withColumns({"rest": F.col("target") - F.col("whole") * F.col("source_size"), "bound": F.lit(0).cast("long")}))
-    same = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
     for level in range(1, LEVELS + 1):
         width = BITS * (LEVELS - level)
         inside = F.shiftright("r.hash", width + BITS) == F.shiftright("p.bound", width + BITS)
-        sums = (rows.alias("r").join(plan.alias("p"), same("r", "p") & inside)
+        sums = (rows.alias("r").join(plan.alias("p"), _same("r", "p") & inside)
                 .groupBy("r.source", F.shiftright("r.hash", width).alias("bucket")).agg(F.sum("size").alias("words")))
         upto = Window.partitionBy("source").orderBy("bucket")
         sums = sums.withColumn("before", F.sum("words").over(upto) - F.col("words"))
         # The bucket in which the budget ends: all before it are taken.
         found = sums.groupBy("source").agg(F.collect_list(F.struct("bucket", "before", "words")).alias("buckets"))
-        plan = plan.alias("p").join(found.alias("s"), same("p", "s"), "left").select("p.*", "s.buckets")
+        plan = plan.alias("p").join(found.alias("s"), _same("p", "s"), "left").select("p.*", "s.buckets")
         ends = F.expr("element_at(filter(buckets, b -> b.before <= rest), -1)")
         plan = plan.withColumn("end", ends)
         bound = F.coalesce(F.shiftleft(F.col("end.bucket"), width), F.col("bound"))
         plan = stored(plan.withColumns({"bound": bound, "rest": F.col("rest") - F.coalesce("end.before", F.lit(0))}).drop("buckets", "end"))
-    copies = F.col("whole") + (F.col("hash") < F.col("bound")).cast("int")
-    taken = rows.alias("r").join(plan.alias("p"), same("r", "p")).select("r.*", "p.source_size", "p.target", "p.rest", copies.alias("copies"))
+    taken = rows.alias("r").join(plan.alias("p"), _same("r", "p")).select("r.*", "p.rest", _below().alias("copies"))
     # What is left of a budget goes to the one document that comes nearest to it.
     off = F.abs(F.col("size") - F.col("rest"))
     last = taken.where((F.col("copies") < 3) & (off < F.col("rest"))).groupBy("source").agg(F.min_by("hash", F.struct(off, "hash")).alias("last"))
-    extra = F.coalesce((F.col("hash") == F.col("last")) & (F.col("copies") < 3), F.lit(False)).cast("int")
-    return taken.alias("r").join(last.alias("l"), same("r", "l"), "left").select(
-        f"r.{key}", "r.source", "size", "source_size", "target", (F.col("copies") + extra).cast("int").alias("copies"))
+    return stored(plan.alias("p").join(last.alias("l"), _same("p", "l"), "left").select("p.*", "l.last"))
+
+
+def _below() -> Column:
+    return F.col("whole") + (F.col("hash") < F.col("bound")).cast("int")
+
+
+def _copies() -> Column:
+    extra = F.coalesce((F.col("hash") == F.col("last")) & (_below() < 3), F.lit(False)).cast("int")
+    return (_below() + extra).cast("int")
+
+
+def _sized(docs: DataFrame, text: str, source: str, key: str) -> DataFrame:
+    return stored(docs.select(F.col(key), F.col(source).alias("source"), words(F.col(text)).alias("size"), place(text, key).alias("hash")))
+
+
+def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` (``key`` and ``source``) with size, source_size, target and copies.
+
+    ``copies`` is how often the mix takes the document, 0 to 3. The choice depends on the keys alone, or on the text of
+    rows without one, so reruns agree; rows with equal keys are taken or left together. A null text has size 0. An empty
+    table gives an empty one.
+    """
+    rows = _sized(docs, text, source, key)
+    return rows.alias("r").join(thresholds(rows).alias("p"), _same("r", "p")).select(
+        f"r.{key}", "r.source", "size", "source_size", "target", _copies().alias("copies"))
+
+
+def mixed(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` themselves, each as often as ``mix`` takes it.
+
+    Every row meets only the few numbers of its source, so repeated and missing keys make no difference.
+    """
+    plan = thresholds(_sized(docs, text, source, key))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(source).alias("source"), place(text, key).alias("hash"))
+    taken = rows.alias("r").join(plan.alias("p"), _same("r", "p")).select("doc", _copies().alias("copies")).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

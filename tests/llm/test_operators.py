@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoplake.llm import embeddings, extraction, fingerprints, language, mixing, quality, simhash, tokens, toxicity, warc
 
 RNG = random.Random(4)
@@ -195,6 +196,23 @@ def test_fingerprints_see_the_next_document(docs):
     assert fingerprints.contained(own, fingerprints.digests(fingerprints.edited(text, prose(3000)))) == pytest.approx(0.75, abs=0.05)
 
 
+def test_repeated_and_missing_ids_neither_multiply_nor_lose_documents(spark, docs):
+    texts = [prose(60) for _ in range(40)]
+    rows = [(None if i % 4 == 0 else i % 7, t, "ab"[i % 2]) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame([*rows, *rows[:9], *rows[:9], (90, texts[1], "a")], "doc_id long, text string, source string")
+    left = corpus_pipeline.drop_near_duplicates(spark, frame, "")
+    assert sorted(map(repr, map(tuple, left.collect()))) == sorted(map(repr, rows))
+    for table in (frame, docs):
+        want = {}
+        for r in mixing.mix(table).collect():
+            want[r.doc_id, r.source, r["size"]] = want.get((r.doc_id, r.source, r["size"]), 0) + r.copies
+        got = {}
+        for r in corpus_pipeline.mix_sources(spark, table, "").collect():
+            k = r.doc_id, r.source, len((r.text or "").split())
+            got[k] = got.get(k, 0) + 1
+        assert got == {k: n for k, n in want.items() if n}
+
+
 def test_copies_with_equal_keys_are_mixed_alike(docs):
     twice = docs.union(docs)
     found = mixing.mix(twice).groupBy("doc_id").agg(F.count_distinct("copies").alias("n"), F.count("*").alias("rows"))
