@@ -2,7 +2,7 @@
 
 Texts are folded first: case and accents go, look-alike letters of other
 scripts and digits standing for letters become the letter they imitate, and
-everything else separates words. An Aho-Corasick automaton then finds every
+everything else separates words. As a 1 may stand for i or l, both become i. An Aho-Corasick automaton then finds every
 entry of the lexicon in one pass over the folded text. Entries are whole words
 or word beginnings, with weights learned from labelled documents; exception
 phrases take back the weight of the entry they contain. The sum of weights is
@@ -55,7 +55,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
             letters[code] = 0
             continue
         base = unicodedata.normalize("NFKD", char)[0].lower()[0]
-        base = alike.get(base, base)
+        base = alike.get(base, base).replace("l", "i")
         if base.isalpha():
             letters[code] = ord(base)
         elif base in DIGITS:
@@ -178,7 +178,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, seed: tup
     Without labelled documents of both kinds, the seed words and a fixed curve remain.
     """
     sample = labelled_sample(docs, labels, "toxic", sample_rows)
-    weights = {f" {w} ": 1.0 for w in seed} | learn_weights(sample)
+    weights = {fold(w): 1.0 for w in seed} | learn_weights(sample)
     weights = with_exceptions(weights, exceptions)
     rows = map_texts(sample, "text", ["label"], T.StructType([T.StructField("x", T.DoubleType())]),
                      lambda: lambda texts, a=Lexicon(weights).automaton(): [_sums(texts, a)]).collect()

@@ -46,6 +46,14 @@ def test_toxicity_learns_words_and_beginnings(spark):
     assert toxicity.fold("Ïd10t, 455 x") .split() == ["idiot", "x"]
 
 
+def test_a_one_stands_for_either_letter(spark):
+    # Made-up texts with disguised insults, judged by the words known before any label is seen.
+    texts = ["you c1own", "what a 1oser", "worth1ess", "assho1e", "1d10t", "CLOWN", "a kind word", "circus c1own"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lexicon = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert [r.score > 0.7 for r in toxicity.score(docs, lexicon, ["doc_id"]).orderBy("doc_id").collect()] == [True] * 6 + [False] * 2
+
+
 def test_quality_learns_from_documents_and_handles_empty_tables(spark, docs):
     rows = [(i, prose(200) if i % 3 else prose(80) + " " + "$$% " * 60 + prose(40)) for i in range(240)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
