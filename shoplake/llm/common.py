@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+import re
 from collections.abc import Callable, Hashable, Iterator
 from typing import Any
 
@@ -20,6 +21,7 @@ PIECE_BYTES = 1 << 20
 #: Bytes of a batch that Spark hands to Python, unless the session sets its own limit. Spark counts only rows by itself.
 BATCH_BYTES = 4 << 20
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -72,6 +74,22 @@ def end_task() -> None:
         trim(0)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the bytes of the batches that Python gets, unless the session already does."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
+
+
+def blocks(data: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
+    """``data`` in blocks of about ``size`` bytes that end at white space, so that no word is cut."""
+    start = 0
+    while start < len(data):
+        end = _SPACE.search(data, start + size)
+        stop = end.start() if end else len(data)
+        yield data[start:stop]
+        start = stop
+
+
 def map_texts(
     df: DataFrame, column: str, keep: list[str], added: T.StructType, make: Callable[[], Callable[[list[str]], list]]
 ) -> DataFrame:
@@ -81,8 +99,7 @@ def map_texts(
     texts (null as the empty text) into one list or array per added column.
     The session's limit on the bytes of a batch is set where it is unset.
     """
-    if df.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
-        df.sparkSession.conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
+    limit_batches(df.sparkSession)
     own = df.select(*keep, F.col(column).alias("__text"))
     schema = T.StructType([own.schema[c] for c in keep] + list(added))
 
