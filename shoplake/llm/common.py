@@ -133,13 +133,23 @@ def split_of(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def labelled_rows(docs: DataFrame, rows: int) -> DataFrame:
+    """The rows of ``docs`` (doc_id, label, and more) that have a label, or about ``rows`` of them, chosen by a hash of their ids.
+
+    Rows with equal ids are chosen together, but never more than twice ``rows`` in all.
+    """
+    known = docs.where(F.col("label").isNotNull())
+    share = min(1.0, rows / max(1, known.count()))
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) < F.lit(int(share * 2**32))).limit(2 * rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """(doc_id, text, label) of about ``rows`` labelled documents at most, chosen by a hash of their ids.
 
-    The choice is made on the ids alone, so texts of other documents are not moved. Rows without a label are left out.
+    The choice is made on the ids alone, so texts of other documents are not moved. Rows without a label are left out, and
+    so are ids whose labels disagree.
     """
-    known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
-    share = min(1.0, rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) < F.lit(int(share * 2**32)))
-    # about ``rows`` pairs of numbers, whatever the size of the corpus
+    known = labels.groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("other")).where("label = other")
+    chosen = labelled_rows(known.select("doc_id", F.col("label").cast("int").alias("label")), rows)
+    # twice ``rows`` pairs of numbers at most, whatever the size of the corpus
     return stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))

@@ -18,43 +18,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.llm.common import labelled_sample, map_texts, split_of, table
+from shoplake.llm.common import labelled_rows, map_texts, split_of, table
 
 #: Features are hashed to this many weights per language.
 BUCKETS = 1 << 16
-#: Features of one word at most: the word, three beginnings, three ends, and letter groups of a long word's start.
-WIDTH = 16
+#: Features of a word besides its letter groups: the word, three beginnings and three ends.
+FIXED = 7
 #: Words whose scores a task remembers at most.
 REMEMBERED = 300_000
 UNDETERMINED = "und"
 _OTHER = re.compile(r"[^\w\n]|[\d_]")
 
 
-def features(words: list[str]) -> np.ndarray:
-    """Hashed features, a row per word: the word, its beginnings and ends of one to three letters, and groups of three.
+@dataclass
+class Features:
+    """Hashed features of some words; 0 stands for none.
 
-    Only letters count, whatever their case. A place without a feature holds 0.
+    ``fixed`` has a row per word: the word, its beginnings and ends of one to three letters. ``groups`` has the groups of
+    three letters at every place of all words, one after another, each word followed by a 0; ``start`` is where they begin.
     """
+
+    fixed: np.ndarray
+    groups: np.ndarray
+    start: np.ndarray
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """Sum of the weights of each word's features, however many letters it has."""
+        return weights[self.fixed].sum(1) + np.add.reduceat(weights[self.groups], self.start, axis=0)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each feature the sum of ``values`` (one per word) over its places."""
+        sizes = np.diff(np.append(self.start, len(self.groups)))
+        return np.bincount(self.fixed.ravel(), np.repeat(values, FIXED), BUCKETS) + np.bincount(self.groups, np.repeat(values, sizes), BUCKETS)
+
+
+def features(words: list[str]) -> Features:
+    """Features of ``words``. Only letters count, whatever their case."""
     text = _OTHER.sub("", "\n".join(words).lower()) + "\n"
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     stop = np.flatnonzero(codes == 10)
     start = np.append(0, stop[:-1] + 1)
-    size, codes = stop - start, np.append(codes, np.zeros(WIDTH, np.uint32)).astype(np.uint64)
-    ahead = [np.where(size > i, codes[start + i], 0) for i in range(WIDTH - 5)]
+    size, codes = stop - start, np.append(codes, np.zeros(2, np.uint32)).astype(np.uint64)
+    ahead = [np.where(size > i, codes[start + i], 0) for i in range(3)]
     behind = [np.where(size > i, codes[np.maximum(stop - 1 - i, 0)], 0) for i in range(3)]
-    place = np.arange(len(codes), dtype=np.uint64)
-    place[: stop[-1] + 1] -= np.repeat(start, size + 1).astype(np.uint64)
-    whole = np.add.reduceat(codes * (place * np.uint64(2) + np.uint64(1)) ** np.uint64(3), start)
-    found, none = np.zeros((len(words), WIDTH), np.int64), np.uint64(0)
-    parts = [(whole, none, none), *((ahead[0], ahead[1] if n > 1 else none, ahead[2] if n > 2 else none) for n in (1, 2, 3)),
-             *((behind[0], behind[1] if n > 1 else none, behind[2] if n > 2 else none) for n in (1, 2, 3)),
-             *(ahead[i : i + 3] for i in range(WIDTH - 7))]
-    for i, (x, y, z) in enumerate(parts):
-        mixed = (x + y * np.uint64(1 << 21) + z * np.uint64(1 << 42) + np.uint64(min(i, 7))) * np.uint64(0x9E3779B97F4A7C15)
-        # Beginnings, ends and groups need all their letters.
-        there = size >= (1, 1, 2, 3, 1, 2, 3)[i] if i < 7 else size >= i - 4
-        found[:, i] = np.where(there, 1 + (mixed >> np.uint64(40)) % np.uint64(BUCKETS - 1), 0)
-    return found
+    place = np.arange(stop[-1] + 1) - np.repeat(start, size + 1)
+    whole = np.add.reduceat(codes[:-2] * (place.astype(np.uint64) * np.uint64(2) + np.uint64(1)) ** np.uint64(3), start)
+    none = np.uint64(0)
+
+    def hashed(kind: int, x: np.ndarray, y: np.ndarray | np.uint64, z: np.ndarray | np.uint64, there: np.ndarray) -> np.ndarray:
+        mixed = (x + y * np.uint64(1 << 21) + z * np.uint64(1 << 42) + np.uint64(kind)) * np.uint64(0x9E3779B97F4A7C15)
+        return np.where(there, 1 + (mixed >> np.uint64(40)) % np.uint64(BUCKETS - 1), 0).astype(np.int64)
+
+    edges = [(side[0], side[1] if n > 1 else none, side[2] if n > 2 else none, size >= n) for side in (ahead, behind) for n in (1, 2, 3)]
+    fixed = [hashed(0, whole, none, none, size >= 1), *(hashed(kind, *edge) for kind, edge in enumerate(edges, 1))]
+    groups = hashed(FIXED, codes[:-2], codes[1:-1], codes[2:], np.repeat(size, size + 1) - place >= 3)
+    return Features(np.stack(fixed, 1), groups, start)
 
 
 @dataclass
@@ -77,7 +95,7 @@ class Tagger:
             self.known, self.scores, fresh = {}, np.zeros((0, len(self.languages)), np.float32), list(set(words))
         if fresh:
             self.known.update(zip(fresh, range(len(self.scores), len(self.scores) + len(fresh)), strict=True))
-            new = np.concatenate([self.weights[features(fresh[i : i + 20_000])].sum(1) for i in range(0, len(fresh), 20_000)])
+            new = np.concatenate([features(fresh[i : i + 20_000]).scores(self.weights) for i in range(0, len(fresh), 20_000)])
             self.scores = np.concatenate([self.scores, new])
         return self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
 
@@ -192,9 +210,9 @@ def train(runs: list[tuple[list[str], int]], languages: list[str], length: int =
     known[np.arange(len(words)), truth] = 1
     g2, m2 = np.full_like(model.weights, 1e-3), np.full(model.moves.shape, 1e-3)
     for _ in range(epochs):
-        found, expected = forward_backward(model.weights[used].sum(1)[index], sizes, model.moves)
+        found, expected = forward_backward(used.scores(model.weights)[index], sizes, model.moves)
         word = np.stack([np.bincount(index, (known - found)[:, k], len(distinct)) for k in range(len(languages))], 1)
-        grad = np.stack([np.bincount(used.ravel(), np.repeat(word[:, k], WIDTH), BUCKETS) for k in range(len(languages))], 1)
+        grad = np.stack([used.sums(word[:, k]) for k in range(len(languages))], 1)
         grad = grad - 0.02 * model.weights
         grad[0] = 0
         g2 += grad**2
@@ -205,19 +223,13 @@ def train(runs: list[tuple[list[str], int]], languages: list[str], length: int =
     return model
 
 
-def fit(docs: DataFrame, sample_rows: int = 3000, sample_words: int = 100) -> Tagger:
-    """A tagger learned from the ``lang`` column of about ``sample_rows`` documents at most.
-
-    For learning only, a document gives ``sample_words`` words from its middle.
-    """
+def fit(docs: DataFrame, sample_rows: int = 800) -> Tagger:
+    """A tagger learned from the ``lang`` column and the whole texts of about ``sample_rows`` documents at most."""
     languages = [r["lang"] for r in docs.where("lang is not null").select("lang").distinct().orderBy("lang").collect()]
     place = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1 if languages else F.lit(None).cast("int")
-    sample = labelled_sample(docs, docs.withColumn("place", place), "place", sample_rows)
-    words = F.split(F.coalesce("text", F.lit("")), r"\s+")
-    run = F.slice(words, F.greatest(F.lit(1), F.floor((F.size(words) - sample_words) / 2)).cast("int"), sample_words)
-    rows = sample.select("doc_id", "label", run.alias("words")).collect()
-    rows.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"]))
-    return train([([w for w in r["words"] if w], r["label"]) for r in rows], languages)
+    rows = labelled_rows(docs.select("doc_id", "text", place.alias("label")), sample_rows).collect()
+    rows.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"], r["text"] or ""))
+    return train([((r["text"] or "").split(), r["label"]) for r in rows], languages)
 
 
 def identify(docs: DataFrame, model: Tagger, keep: list[str]) -> DataFrame:

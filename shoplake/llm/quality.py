@@ -106,19 +106,16 @@ def train(x: np.ndarray, first: np.ndarray, y: np.ndarray, hidden: int = 24, gat
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000, sample_passages: int = 16) -> AttentionModel:
-    """A model learned from ``labels`` (doc_id, quality) on about ``sample_rows`` labelled documents at most.
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 5000) -> AttentionModel:
+    """A model learned from ``labels`` (doc_id, quality) on about ``sample_rows`` labelled documents at most, with all their passages.
 
-    For learning only, a document stands for at most ``sample_passages`` of its passages, spread evenly over it.
     Without labelled documents of both kinds, every text scores one half.
     """
 
     def make():
         def compute(texts: list[str]) -> list:
             x, first = passages(texts)
-            stops = np.append(first[1:], len(x))
-            picked = [np.unique(np.linspace(a, b - 1, min(b - a, sample_passages)).astype(int)) for a, b in zip(first, stops)]
-            return [[x[p].astype(np.float32).tobytes() for p in picked]]
+            return [[bag.tobytes() for bag in np.split(x, first[1:])]]
 
         return compute
 

@@ -72,16 +72,10 @@ def fold(text: str) -> str:
         codes, folded = codes[folded != 0], folded[folded != 0]
     stands = digits[codes]
     if stands.any():
-        # A digit counts as a letter where its run of letters and digits has a letter: walk the substitution outwards.
-        digit, word = stands != 0, folded != _SPACE
-        while True:
-            near = np.zeros(len(word), bool)
-            near[1:] |= word[:-1]
-            near[:-1] |= word[1:]
-            near &= digit & ~word
-            if not near.any():
-                break
-            word |= near
+        # A digit counts as a letter where its run of letters and digits has a letter.
+        digit, letter = stands != 0, folded != _SPACE
+        start = np.flatnonzero(np.diff((digit | letter).astype(np.int8), prepend=-1))
+        word = np.repeat(np.logical_or.reduceat(letter, start), np.diff(np.append(start, len(letter))))
         folded = np.where(digit & word, stands, folded)
     return " " + folded.astype("<u4").tobytes().decode("utf-32-le") + " "
 
@@ -121,13 +115,12 @@ def _sums(texts: list[str], found: ahocorasick.Automaton) -> np.ndarray:
     return np.maximum(out, 0)
 
 
-def learn_weights(sample: DataFrame, longest_stem: int = 8, shortest_stem: int = 4, entries: int = 5000,
-                  precision: float = 0.9) -> dict[str, float]:
+def learn_weights(sample: DataFrame, longest_stem: int = 8, shortest_stem: int = 4, precision: float = 0.9) -> dict[str, float]:
     """Words and word beginnings that mark documents labelled 1, weighted by their log-odds.
 
     At least ``precision`` of the documents that hold an entry are labelled 1, exact copies counting once. An entry needs
-    more evidence (a likelihood-ratio statistic) than the best of as many entries would show by
-    chance; of those that pass, the ``entries`` strongest stay. Entries that a shorter one covers are left out.
+    more evidence (a likelihood-ratio statistic) than the best of as many entries would show by chance. Entries
+    that a shorter one covers are left out.
     """
 
     def count(batches):
@@ -160,8 +153,7 @@ def learn_weights(sample: DataFrame, longest_stem: int = 8, shortest_stem: int =
     odds = F.log((p + 0.5) / (bad + 1)) - F.log((q + 0.5) / (good + 1))
     by_chance = 2 * math.log(200 * (bad + good)) + 4
     rows = (counts.where(p > 0).withColumns({"evidence": evidence, "odds": odds})
-            .where((F.col("evidence") > by_chance) & (p >= precision * (p + q)))
-            .orderBy(F.desc("evidence"), "term").limit(entries).collect())
+            .where((F.col("evidence") > by_chance) & (p >= precision * (p + q))).collect())
     chosen: dict[str, float] = {}
     for r in sorted(rows, key=lambda r: (len(r["term"].strip()), r["term"])):
         covered = any(r["term"][:n] in chosen for n in range(2, len(r["term"])))
