@@ -29,6 +29,11 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def named(*columns: str) -> list[Column]:
+    """The columns of these names, whatever characters they hold."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in columns]
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared folder and read back, so that later steps neither recompute it nor depend on
     the executors that made it."""
@@ -100,8 +105,9 @@ def map_texts(
     The session's limit on the bytes of a batch is set where it is unset.
     """
     limit_batches(df.sparkSession)
-    own = df.select(*keep, F.col(column).alias("__text"))
-    schema = T.StructType([own.schema[c] for c in keep] + list(added))
+    # Within the task columns go by their numbers, since their own names may hold characters that only Spark's SQL can quote.
+    own = df.select(*(c.alias(f"_{i}") for i, c in enumerate(named(*keep))), F.col(column).alias("__text"))
+    schema = T.StructType(own.schema.fields[:-1] + list(added))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
@@ -115,7 +121,7 @@ def map_texts(
                 )
         end_task()
 
-    return own.mapInArrow(run, schema)
+    return own.mapInArrow(run, schema).toDF(*keep, *added.names)
 
 
 _ARROW = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(),

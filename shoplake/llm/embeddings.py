@@ -116,30 +116,41 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, key: str = "vec_id
     Vectors link where their cosine is at least ``threshold``. ``n_links`` counts the others linked directly, equal ones
     included, ``component_id`` is the smallest id reachable over links, and ``kept`` marks the rows that have it. Vectors
     that are null, empty, zero or hold null or non-finite components link with nothing. Vectors of different lengths
-    never link. A pair is missed only if its names differ in every table or its codes in far more bits than usual: about
+    never link. Each row comes back once, also where keys repeat; a row without a key counts as a link of others but
+    names no component. A pair is missed only if its names differ in every table or its codes in far more bits than usual: about
     one in MISSED of those right at the threshold, and ever fewer above.
     """
-    rows = vectors.select(F.col(key).alias("id"), F.col(column).alias("vector"))
+    # Rows have numbers of their own, as keys may repeat or be missing.
+    rows = vectors.select(F.monotonically_increasing_id().alias("id"), F.col(key).alias("key"), F.col(column).alias("vector"))
     size = rows.agg(F.count("*").alias("count"), F.max(F.size("vector")).alias("dims")).first()
     joined, tables = layout(size["count"], max(1, size["dims"] or 1), threshold)
 
     def name(batches):
         for batch in batches:
             places, units = _usable(batch.column("vector"))
+            alone = np.setdiff1d(np.arange(batch.num_rows), places)
+            if len(alone):
+                nothing = [pa.nulls(len(alone), kind) for kind in kinds[2:]]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(alone)) for c in ("id", "key")), *nothing], names=columns)
             for dims in sorted({len(u) for u in units}):
                 own = [i for i, u in enumerate(units) if len(u) == dims]
                 rows = np.stack([units[i] for i in own])
                 found = names(rows, joined, tables)
-                signs = np.packbits(codes(rows)[0] > 0, axis=1)
+                signs, factors = codes(rows)
+                packed = np.packbits(signs > 0, axis=1)
+                at = pa.array(places[own])
+                made = [[u.tobytes() for u in rows], [x.tobytes() for x in packed], factors, found.tolist()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(places[own])), pa.array([u.tobytes() for u in rows], pa.binary()), pa.array([x.tobytes() for x in signs], pa.binary()),
-                     pa.array(found.tolist(), pa.list_(pa.int64()))],
-                    names=["id", "unit", "code", "names"])
+                    [batch.column("id").take(at), batch.column("key").take(at), *map(pa.array, made, kinds[2:])], names=columns)
 
-    named = rows.mapInArrow(name, "id bigint, unit binary, code binary, names array<bigint>")
-    members = stored(named)
-    # Equal vectors have one representative, the smallest id, that stands for all.
-    distinct = stored(members.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("code").alias("code"), F.first("names").alias("names")))
+    columns = ["id", "key", "unit", "code", "factor", "names"]
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.float64(), pa.list_(pa.int64())]
+    members = stored(rows.withColumn("key", F.col("key").cast("long")).mapInArrow(
+        name, "id bigint, key bigint, unit binary, code binary, factor double, names array<bigint>"))
+    # Equal vectors have one representative that stands for all.
+    same = members.where("unit is not null").groupBy("unit")
+    distinct = stored(same.agg(F.min("id").alias("id"), F.min("key").alias("key"), F.count("*").alias("copies"), F.first("code").alias("code"),
+                               F.first("factor").alias("factor"), F.first("names").alias("names")))
 
     keys = distinct.select("id", "code", F.octet_length("unit").alias("dims"), F.posexplode("names").alias("table", "name"))
     groups = keys.groupBy("dims", "table", "name").agg(F.count("*").alias("size")).where("size > 1")
@@ -151,7 +162,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, key: str = "vec_id
     near = dealt.repartition("group").sortWithinPartitions("group", "id").mapInArrow(
         lambda batches: (out for rows in _by_group(batches) for out in _plausible(rows, threshold)),
         "id bigint, table int, own int, low int, high int, group bigint")
-    dealt = near.join(distinct, "id").repartition("group").sortWithinPartitions("group", "id")
+    dealt = near.join(distinct.drop("key"), "id").repartition("group").sortWithinPartitions("group", "id")
 
     def compare(batches):
         return (out for rows in _by_group(batches) for out in _compared(rows, threshold))
@@ -159,11 +170,14 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, key: str = "vec_id
     found = stored(dealt.mapInArrow(compare, "id bigint, links bigint, root bigint"))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")).distinct())
-    classes = (distinct.join(counts, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
-               .select("unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
-    linked = members.join(classes, "unit").select("id", "n_links", "component_id")
-    alone = rows.select("id").join(members.select("id"), "id", "left_anti").select("id", F.lit(0).cast("long"), "id")
-    return linked.union(alone).select(F.col("id").alias(key), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+    classes = stored(distinct.join(counts, "id", "left").join(groups, F.col("id") == F.col("node"), "left").select(
+        "unit", "key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")))
+    smallest = classes.groupBy("component").agg(F.min("key").alias("component_id"))
+    classes = classes.join(smallest, "component").select("unit", "n_links", "component_id")
+    linked = members.select("key", "unit").join(classes, "unit").select("key", "n_links", "component_id")
+    alone = members.where("unit is null").select("key", F.lit(0).cast("long"), "key")
+    return linked.union(alone).select(
+        F.col("key").alias(key), "n_links", "component_id", F.coalesce(F.col("key") == F.col("component_id"), F.lit(False)).alias("kept"))
 
 
 def _by_group(batches):
@@ -215,7 +229,9 @@ def _compared(rows: pa.RecordBatch, threshold: float):
         units = np.frombuffer(b"".join(part.column("unit").to_pylist()), np.float64).reshape(b - a, -1)
         keys = part.column("names").flatten().to_numpy().reshape(b - a, -1)
         at, low, high = (part.column(c)[0].as_py() for c in ("table", "low", "high"))
-        signs, factors = codes(units)
+        signs = np.frombuffer(b"".join(part.column("code").to_pylist()), np.uint8).reshape(b - a, -1)
+        signs = np.where(np.unpackbits(signs, axis=1, count=units.shape[1]), 1, -1) / np.sqrt(units.shape[1])
+        factors = part.column("factor").to_numpy()
         links, pairs = np.zeros(b - a, np.int64), []
         for start in range(0, b - a, 512):
             block = slice(start, start + 512)

@@ -7,8 +7,11 @@ differ there, in the kinds of elements below it (presentation) or in the text
 What a site repeats on page after page has next to none, and goes from each
 page, also from within its article; only headings, table heads and other labels
 stay there, which articles of a kind share. Pages with the same main text
-count once, however often a site stores them, and a page of which little else
-would be left is a near copy of others and stays whole. HTML itself also says what some
+count once, however often a site stores them. What a part's importance means depends on the
+host: where pages are near copies of each other, all of their text repeats and none of it
+is boilerplate, so a part goes only if it matters far less than the host's text does on
+average. A few pages say little, so every part starts as important and has to be seen
+repeating. HTML itself also says what some
 elements are for: menus, footers, asides, forms and the like never matter, and
 neither do elements whose class, role or id is the name of such a purpose. A
 name that only contains such a word, as ``has-sidebar`` or ``related-work``, says
@@ -18,6 +21,7 @@ nothing, and nor does an id that was made from a heading.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -56,10 +60,10 @@ MARKUP = re.compile(
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[a-z/!?][^>]*+>""", re.I | re.S)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-#: Importance below which a part of a page goes, and pages that a host needs for the judgement.
-LEAST, PAGES = 0.3, 5
-#: Share of a page's text that must be left when its unimportant parts go; otherwise they are the text itself.
-LEFT = 0.25
+#: A part of a page goes if it matters less than this share of what the host's text matters on average.
+LEAST = 0.3
+#: Pages that a part is taken to matter on before any is seen; the more pages there are, the less these count.
+ASSUMED = 2
 
 
 @lru_cache(maxsize=10_000)
@@ -104,9 +108,23 @@ def headings(nodes: list[Node], texts: list[tuple[int, str]]) -> list[str]:
 
 
 def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
-    """The page's elements, and its text in order as (element, text); a text of a line break parts blocks."""
-    nodes, texts, ids, at, end = [Node("", -1, 0)], [], {}, 0, 0
-    for m in MARKUP.finditer(html):
+    """The page's elements, and its text in order as (element, text); a text of a line break parts blocks.
+
+    Takes time in proportion to the page, however broken its markup is.
+    """
+    nodes, texts, ids, at, end, m = [Node("", -1, 0)], [], {}, 0, 0, None
+    open_ = Counter()  # elements of each tag that the present place is in
+    marked = html.rfind(">") + 1  # no element begins after it
+
+    def close(up: int) -> int:
+        """Leave all elements up to ``up``."""
+        now = at
+        while now != up:
+            open_[nodes[now].tag] -= 1
+            now = nodes[now].parent
+        return up
+
+    for m in MARKUP.finditer(html, 0, marked):
         if m.start() > end:
             texts.append((at, unescape(html[end : m.start()])))
         end = m.end()
@@ -116,16 +134,18 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if tag not in INLINE:
             texts.append((at, "\n"))
         if closing:
-            up = at
-            while up > 0 and nodes[up].tag != tag:
-                up = nodes[up].parent
-            at = nodes[up].parent if up > 0 else at
+            if open_[tag]:
+                up = at
+                while nodes[up].tag != tag:
+                    up = nodes[up].parent
+                at = close(nodes[up].parent)
         elif tag not in VOID:
-            up = at
-            while tag in SIBLINGS and up > 0 and nodes[up].tag not in SCOPES - SIBLINGS[tag]:
+            up, top, left = at, at, sum(open_[t] for t in SIBLINGS.get(tag, ()))
+            while left and up > 0 and nodes[up].tag not in SCOPES - SIBLINGS[tag]:
                 if nodes[up].tag in SIBLINGS[tag]:
-                    at = nodes[up].parent
+                    top, left = nodes[up].parent, left - 1
                 up = nodes[up].parent
+            at = close(top)
             named = [(kind.lower(), a or b or c) for kind, a, b, c in NAMED.findall(m[4])] if "=" in m[4] else []
             names = [n for _, n in named]
             node = Node(tag, at, xxhash.xxh3_64_intdigest(f"{nodes[at].path} {tag} {' '.join(names)}") >> 1)
@@ -139,17 +159,22 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             nodes.append(node)
             if not m[4].endswith("/") or tag in INLINE or tag in SCOPES:
                 at = len(nodes) - 1
-    if end < len(html):
-        texts.append((at, unescape(html[end:])))
+                open_[tag] += 1
+    # A comment or script that never ends takes the rest of the page with it.
+    unended = m and end == marked and (m[0].startswith("<!--") and not m[0].endswith("-->") or m[1] and not re.search(r"</[a-z]+\s*>\Z", m[0][-99:], re.I))
+    if end < len(html) and not unended:
+        texts.append((at, unescape(html[end:].partition("<!--")[0])))
     titles = headings(nodes, texts) if ids else []
     for i, name in ids.items():
         nodes[i].named = WORD.findall(name.lower()) != WORD.findall(titles[i].lower())
+    around_main = {0}
     for node in nodes:
         node.main = node.tag in ("article", "main") and not node.named
         node.frame |= node.main
         up = node.parent
-        while node.main and up > 0:  # a frame around the article is no sidebar, whatever its classes say
+        while node.main and up not in around_main:  # a frame around the article is no sidebar, whatever its classes say
             nodes[up].named, nodes[up].frame = False, True
+            around_main.add(up)
             up = nodes[up].parent
     return nodes, texts
 
@@ -172,16 +197,11 @@ def main_text(html: str, unimportant: frozenset[int] | set[int] = frozenset()) -
 
     If the page marks an article or a main part, only text in there counts.
     """
-    nodes, texts = parse(html)
-    whole = read(nodes, texts)
-    if not any(node.path in unimportant for node in nodes):
-        return whole
-    found = read(nodes, texts, unimportant)
-    return found if len(found) >= LEFT * len(whole) else whole
+    return read(*parse(html), unimportant)
 
 
-def style_nodes(html: str) -> list[tuple[int, int, int, int]]:
-    """Main text, path, content and presentation of each kind of element of a page, all as hashes.
+def style_nodes(html: str) -> list[tuple[int, int, int, int, int]]:
+    """Main text, path, content and presentation of each kind of element of a page, all as hashes, and the length of its own text.
 
     Only what can be read counts: scripts, styles, the title and the like make no difference.
     """
@@ -197,8 +217,8 @@ def style_nodes(html: str) -> list[tuple[int, int, int, int]]:
         below = [c for c in nodes[i].below if nodes[c].tag not in UNREAD]
         content[i] = xxhash.xxh3_64_intdigest(f"{' '.join(filter(None, text[i]))} {[content[c] for c in below]}")
         shape[i] = xxhash.xxh3_64_intdigest(f"{nodes[i].tag} {[shape[c] for c in below]}")
-        old = found.get(nodes[i].path, (0, 0))
-        found[nodes[i].path] = (old[0] * 31 + content[i]) % (1 << 63), (old[1] * 31 + shape[i]) % (1 << 63)
+        old = found.get(nodes[i].path, (0, 0, 0))
+        found[nodes[i].path] = (old[0] * 31 + content[i]) % (1 << 63), (old[1] * 31 + shape[i]) % (1 << 63), old[2] + sum(map(len, text[i]))
     return [(page, path, *both) for path, both in found.items()]
 
 
@@ -207,10 +227,10 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def unimportant_nodes(pages: DataFrame, least: float = LEAST, few: int = PAGES) -> DataFrame:
-    """(host, paths): nodes of each host's style tree with an importance below ``least``.
+def unimportant_nodes(pages: DataFrame, least: float = LEAST, assumed: int = ASSUMED) -> DataFrame:
+    """(host, paths): nodes of each host's style tree that matter less than ``least`` of what its text matters on average.
 
-    Pages with the same main text count once. A node that fewer than ``few`` different pages have is not judged.
+    Pages with the same main text count once. A node's importance is averaged with ``assumed`` pages on which it matters.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,20 +239,22 @@ def unimportant_nodes(pages: DataFrame, least: float = LEAST, few: int = PAGES)
                 rows = [(h, *n) for h, t in zip(*(c.to_pylist() for c in piece.columns), strict=True) for n in style_nodes(t)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.string() if i == 0 else pa.int64()) for i, x in enumerate(zip(*rows, strict=True))],
-                                                     names=["host", "page", "path", "content", "shape"])
+                                                     names=["host", "page", "path", "content", "shape", "size"])
 
     found = pages.select(host(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html")).where("host <> ''")
-    nodes = found.mapInArrow(run, "host string, page bigint, path bigint, content bigint, shape bigint")
-    nodes = nodes.groupBy("host", "page", "path").agg(F.min(F.struct("content", "shape")).alias("one")).select("host", "path", "one.*")
+    nodes = found.mapInArrow(run, "host string, page bigint, path bigint, content bigint, shape bigint, size bigint")
+    nodes = nodes.groupBy("host", "page", "path").agg(F.min(F.struct("content", "shape", "size")).alias("one")).select("host", "path", "one.*")
 
     def importance(kind: str) -> DataFrame:
-        seen = nodes.groupBy("host", "path", kind).agg(F.count("*").alias("n"))
+        seen = nodes.groupBy("host", "path", kind).agg(F.count("*").alias("n"), F.sum("size").alias("size"))
         total, spread = F.sum("n"), F.sum(F.col("n") * F.log("n"))
-        entropy = F.log(total) - spread / total
-        return seen.groupBy("host", "path").agg(total.alias("pages"), F.when(total > 1, entropy / F.log(total)).otherwise(1.0).alias("importance"))
+        entropy = F.when(total > 1, (F.log(total) - spread / total) / F.log(total)).otherwise(1.0)
+        return seen.groupBy("host", "path").agg(((total * entropy + assumed) / (total + assumed)).alias("importance"), F.sum("size").alias("size"))
 
-    both = importance("content").union(importance("shape")).groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max("importance").alias("importance"))
-    return both.where((F.col("pages") >= few) & (F.col("importance") < least)).groupBy("host").agg(F.collect_set("path").alias("paths"))
+    both = importance("content").union(importance("shape")).groupBy("host", "path").agg(
+        F.max("importance").alias("importance"), F.max("size").alias("size"))
+    average = both.groupBy("host").agg((F.sum(F.col("importance") * F.col("size")) / F.sum("size")).alias("average")).where("average > 0")
+    return both.join(average, "host").where(F.col("importance") < least * F.col("average")).groupBy("host").agg(F.collect_set("path").alias("paths"))
 
 
 def extract(pages: DataFrame, keep: list[str]) -> DataFrame:

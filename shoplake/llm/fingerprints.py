@@ -63,7 +63,7 @@ def written(fingerprint: dict[int, int]) -> str:
 def contained(one: dict[int, int], other: dict[int, int]) -> float:
     """Share of the first text's length that stands in chunks the other has, too. An empty text is in every text."""
     total = sum(one.values())
-    return sum(n for d, n in one.items() if d in other) / total if total else 1.0
+    return sum(n for d, n in one.items() if d in other) / total if total else float(not other)
 
 
 def with_next(docs: DataFrame, compute, schema: str, key: str = "doc_id", ranges: int | None = None) -> DataFrame:

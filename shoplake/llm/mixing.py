@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import stored, table
+from shoplake.llm.common import named, stored, table
 
 #: Bits of the hash that each histogram resolves, and how many histograms follow one another.
 BITS, LEVELS = 11, 4
@@ -111,7 +111,7 @@ def mixed(docs: DataFrame, text: str = "text", source: str = "source", key: str
     Every row meets only the few numbers of its source, so repeated and missing keys make no difference.
     """
     plan = thresholds(_sized(docs, text, source, key))
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(source).alias("source"), place(text, key).alias("hash"))
+    rows = docs.select(F.struct(*named(*docs.columns)).alias("doc"), F.col(source).alias("source"), place(text, key).alias("hash"))
     taken = rows.alias("r").join(plan.alias("p"), _same("r", "p")).select("doc", _copies().alias("copies")).where("copies > 0")
     return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 

@@ -130,8 +130,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 5000) -> Attentio
     return train(np.concatenate(bags), first, y)
 
 
-def score(docs: DataFrame, model: AttentionModel, keep: list[str]) -> DataFrame:
-    """``keep`` columns of ``docs`` and ``score``, the probability that the whole ``text`` is of good quality.
+def score(docs: DataFrame, model: AttentionModel, keep: list[str], into: str = "score") -> DataFrame:
+    """``keep`` columns of ``docs`` and, as ``into``, the probability that the whole ``text`` is of good quality.
 
     Null and empty texts count as one empty passage. Repeated rows score alike.
     """
@@ -140,7 +140,7 @@ def score(docs: DataFrame, model: AttentionModel, keep: list[str]) -> DataFrame:
         x, first = passages(texts)
         return [model.forward(x, first)["p"].astype(np.float64)]
 
-    return map_texts(docs, "text", keep, T.StructType([T.StructField("score", T.DoubleType())]), lambda: compute)
+    return map_texts(docs, "text", keep, T.StructType([T.StructField(into, T.DoubleType())]), lambda: compute)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

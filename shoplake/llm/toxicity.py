@@ -190,8 +190,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, seed: tup
     return Lexicon(weights, float(a), float(b))
 
 
-def score(docs: DataFrame, lexicon: Lexicon, keep: list[str]) -> DataFrame:
-    """``keep`` columns of ``docs`` and ``score``, the probability that the whole ``text`` is toxic.
+def score(docs: DataFrame, lexicon: Lexicon, keep: list[str], into: str = "score") -> DataFrame:
+    """``keep`` columns of ``docs`` and, as ``into``, the probability that the whole ``text`` is toxic.
 
     Null and empty texts, like any text without an entry, get the curve's lowest value. Repeated rows score alike.
     """
@@ -200,7 +200,7 @@ def score(docs: DataFrame, lexicon: Lexicon, keep: list[str]) -> DataFrame:
         found = lexicon.automaton()
         return lambda texts: [1 / (1 + np.exp(-np.clip(lexicon.slope * _sums(texts, found) + lexicon.offset, -30, 30)))]
 
-    return map_texts(docs, "text", keep, T.StructType([T.StructField("score", T.DoubleType())]), make)
+    return map_texts(docs, "text", keep, T.StructType([T.StructField(into, T.DoubleType())]), make)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
