@@ -17,13 +17,13 @@ from shoplake.llm.common import stored, table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity lexicon, learned from the stored labels, does not reject."""
     lexicon = toxicity.fit(docs, table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, lexicon, docs.columns).where("score < 0.7").drop("score")
+    return toxicity.score(docs, lexicon, docs.columns, "__score").where("__score < 0.7").drop("__score")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from the stored labels, does not reject."""
     model = quality.fit(docs, table(spark, sf_dir, "labels"))
-    return quality.score(docs, model, docs.columns).where("score >= 0.3").drop("score")
+    return quality.score(docs, model, docs.columns, "__score").where("__score >= 0.3").drop("__score")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = simhash.near_duplicates(rows, ["__row", "doc_id"], "__row")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
     chosen = groups.groupBy("component_id").agg(first.alias("first")).select("first.__row")
-    return rows.join(chosen, "__row", "left_semi").select(docs.columns)
+    return rows.join(chosen, "__row", "left_semi").drop("__row")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
