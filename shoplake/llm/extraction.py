@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import pieces, table
+from shoplake.llm.common import pieces, stored, table
 
 #: Elements without content, elements that don't interrupt a line, and elements whose content is no text to read.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -262,7 +262,7 @@ def extract(pages: DataFrame, keep: list[str]) -> DataFrame:
 
     Null and empty pages have no text. Pages without a host are judged by their own markup alone.
     """
-    rows = pages.withColumn("__host", host(F.col("url"))).join(unimportant_nodes(pages).withColumnRenamed("host", "__host"), "__host", "left")
+    rows = pages.withColumn("__host", host(F.col("url"))).join(stored(unimportant_nodes(pages)).withColumnRenamed("host", "__host"), "__host", "left")
     rows = rows.select(*keep, F.col("paths").alias("__paths"), F.coalesce("html", F.lit("")).alias("__html"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
