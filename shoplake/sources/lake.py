@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +27,27 @@ FOOTER_READERS = 16
 def files_by_schema(spark: SparkSession, path: str) -> list[tuple[T.StructType, list[str]]]:
     """The Parquet files under ``path``, grouped by the schema they were written with.
 
-    One footer is read per batch, since an extract run writes all files of its batch alike.
+    Only footers are read, several at a time and without a Spark job for each file; Spark then looks up the types of one
+    file of each group.
     """
-    batches: dict[str, list[str]] = {}
+    context = spark.sparkContext
+    conf, jvm = context._jsc.hadoopConfiguration(), context._jvm
+    address, location = jvm.java.net.URI, jvm.org.apache.hadoop.fs.Path
+    stored_file, open_file = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath, jvm.org.apache.parquet.hadoop.ParquetFileReader.open
     listed = spark.read.schema("id long").option("recursiveFileLookup", True).parquet(path).inputFiles()
-    for file in sorted(listed):
-        folder, _, _ = file.rpartition("/")
-        batches.setdefault(folder if "/batch=" in folder else file, []).append(file)
+
+    def stored_types(file: str) -> str:
+        footer = open_file(stored_file(location(address(file)), conf))
+        try:
+            return footer.getFileMetaData().getSchema().toString()
+        finally:
+            footer.close()
+
+    groups: dict[str, list[str]] = {}
     with ThreadPoolExecutor(FOOTER_READERS) as pool:
-        schemas = list(pool.map(lambda files: spark.read.parquet(files[0]).schema, batches.values()))
-    groups: dict[str, tuple[T.StructType, list[str]]] = {}
-    for schema, files in zip(schemas, batches.values(), strict=True):
-        groups.setdefault(schema.json(), (schema, []))[1].extend(files)
-    return list(groups.values())
+        for file, types in zip(listed, pool.map(stored_types, listed), strict=True):
+            groups.setdefault(types, []).append(unquote(file))  # files are listed as addresses but read by path
+    return [(spark.read.parquet(files[0]).schema, files) for files in groups.values()]
 
 
 def read_lake(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -46,9 +55,9 @@ def read_lake(spark: SparkSession, path: str, schema: str | None = None) -> Data
 
     Batches may differ: an id column without NULLs lands as whole numbers and
     one with NULLs as doubles, and a source may gain or lose columns. Files
-    are read with their own schema, columns named in ``schema`` are cast to
-    the type declared there, and all columns that any file holds are kept,
-    NULL where a file lacks them. Rows carry their lineage: a stored
+    are read with their own schema, in groups that share one. Columns
+    named in ``schema`` are cast to the type declared there, and all columns
+    that any file holds are kept, NULL where a file lacks them. Rows carry their lineage: a stored
     ``source_file`` value when the row has one, else the physical file path.
     """
     declared = T.StructType.fromDDL(schema) if schema else T.StructType()

@@ -19,3 +19,27 @@ def test_drifting_batches_lose_nothing(spark, tmp_path):
                     3: ("d", None, None, None), 4: (None, 9.0, True, None)}
     stamps = got.select(F.regexp_extract("source_file", "batch=([0-9]+)", 1).alias("s")).distinct().count()
     assert stamps == 3
+
+
+def test_paths_with_spaces_and_signs(spark, tmp_path):
+    for name, rows in (("my lake", ["select 1L as id", "select 2L as id"]), ("50% & more", ["select 1L as id", "select 2.0D as id"])):
+        for day, row in enumerate(rows, 1):
+            spark.sql(row).write.parquet(f"{tmp_path}/{name}/batch=2024010{day}060000")
+        assert sorted(r.id for r in read_lake(spark, f"{tmp_path}/{name}", "id long").collect()) == [1, 2]
+
+
+def test_an_empty_folder_has_no_rows(spark, tmp_path):
+    assert read_lake(spark, str(tmp_path), "id long, title string").count() == 0
+
+
+def test_many_drifting_files_are_planned_quickly(spark, tmp_path):
+    import time
+
+    rows = spark.range(600).select("id", F.format_string("%014d", F.col("id") + 20240101000000).alias("batch"))
+    rows.where("id % 2 = 0").repartition(1).write.partitionBy("batch").parquet(f"{tmp_path}/a")
+    rows.where("id % 2 = 1").withColumn("id", F.col("id").cast("double")).repartition(1).write.partitionBy("batch").parquet(f"{tmp_path}/b")
+    start = time.perf_counter()
+    lake = read_lake(spark, str(tmp_path), "id long")
+    took = time.perf_counter() - start
+    assert took < 10
+    assert lake.select("id").distinct().count() == 600
