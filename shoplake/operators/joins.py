@@ -7,7 +7,9 @@ key with many versions. Instead each version is copied into those calendar
 months of its interval in which facts occur, and facts join on ``(key, month)``
 with the interval as a residual filter. A hot key then spreads over as many
 join keys as it has months, each fact meets only the versions of its month, and
-a fact dated centuries away adds one month, not all those between.
+a fact dated centuries away adds one month, not all those between. A dimension
+that Spark expects to be small needs none of this: it is sent to all tasks as it
+is, and the facts stay where they are.
 """
 
 from __future__ import annotations
@@ -29,6 +31,13 @@ def occurring_months(df: DataFrame, at: str) -> Column:
     return df.agg(F.collect_set(month_number(at))).scalar()
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether Spark's own estimate of ``df`` is within the session's limit for broadcasts."""
+    spark = df.sparkSession
+    limit = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def point_in_time_join(facts: DataFrame, dim: DataFrame, fact_key: str, at: str,
                        dim_cols: dict[str, str], dim_key: str = "id",
                        valid_from: str = "dwh_effective_from", valid_to: str = "dwh_effective_to",
@@ -40,21 +49,23 @@ def point_in_time_join(facts: DataFrame, dim: DataFrame, fact_key: str, at: str,
     ``months`` holds the months of the facts (more do no harm); by default
     they are read from ``facts``.
     """
-    present = months if months is not None else occurring_months(facts, at)
     d = dim.select(
         F.col(dim_key).alias("_d_key"),
         F.col(valid_from).alias("_d_from"),
         F.col(valid_to).alias("_d_to"),
         *[F.col(src).alias(f"_d_{dst}") for src, dst in dim_cols.items()],
-        F.explode(present).alias("_d_month"),
-    ).where(F.col("_d_month").between(month_number("_d_from"), month_number("_d_to")))
+    )
+    valid = (F.col(fact_key) == F.col("_d_key")) & (F.col("_d_from") <= F.col(at)) & (F.col(at) < F.col("_d_to"))
+    found = [F.col(f"_d_{dst}").alias(dst) for dst in dim_cols.values()]
+    if is_small(d):
+        return facts.join(F.broadcast(d), valid, "left").select(*facts.columns, *found)
+    present = months if months is not None else occurring_months(facts, at)
+    d = d.select("*", F.explode(present).alias("_d_month")).where(
+        F.col("_d_month").between(month_number("_d_from"), month_number("_d_to")))
     # Spark sizes a broadcast from before the copies into months, so this side is always shuffled.
     joined = facts.withColumn("_f_month", month_number(at)).join(
         d.hint("merge"),
-        (F.col(fact_key) == F.col("_d_key"))
-        & (F.col("_f_month") == F.col("_d_month"))
-        & (F.col("_d_from") <= F.col(at))
-        & (F.col(at) < F.col("_d_to")),
+        valid & (F.col("_f_month") == F.col("_d_month")),
         "left",
     )
-    return joined.select(*facts.columns, *[F.col(f"_d_{dst}").alias(dst) for dst in dim_cols.values()])
+    return joined.select(*facts.columns, *found)

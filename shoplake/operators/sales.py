@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import calendar_features, percent_change
+from shoplake.operators.joins import point_in_time_join
 
 
 def period_totals(history: DataFrame, grain: str = "day", keys: Sequence[str] = ()) -> DataFrame:
@@ -99,3 +100,17 @@ def category_daily_sales(fact: DataFrame, purchases: DataFrame) -> DataFrame:
         F.countDistinct("purchase_id").alias("total_transactions_count"),
     )
     return daily_series(totals, ["category_id"])
+
+
+def category_sales(fact: DataFrame, tops: DataFrame, categories: DataFrame) -> DataFrame:
+    """Monthly tokens and items per top-level category, each item in the branch its product was in when it was bought.
+
+    ``fact`` is the point-in-time purchase fact over latest versions, ``tops`` the top of each category over time and
+    ``categories`` the category dimension, whose latest titles are shown. Items without a category, or whose category has
+    no top, form a row of their own, so a month's rows add up to all its items.
+    """
+    placed = point_in_time_join(fact, tops, "category_id", "created_date", {"top_id": "top"}, valid_from="valid_from", valid_to="valid_to")
+    totals = placed.groupBy(F.to_date(F.trunc("generated_datetime", "month")).alias("generated_month"), F.col("top").alias("category_id")).agg(
+        F.sum(F.col("price_at_purchase") * F.col("quantity")).cast("decimal(18,3)").alias("tokens_spent"), F.count(F.lit(1)).alias("items_count"))
+    titles = categories.where("dwh_is_latest = 1").select(F.col("id").alias("category_id"), F.col("title").alias("category_title"))
+    return totals.join(titles, "category_id", "left").select("generated_month", "category_id", "category_title", "tokens_spent", "items_count")

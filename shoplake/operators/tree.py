@@ -43,3 +43,32 @@ def descendants(edges: DataFrame) -> DataFrame:
         found = found.unionByName(step).checkpoint()
         frontier = step
     return found
+
+
+def top_categories(versions: DataFrame) -> DataFrame:
+    """The top of every category's branch over time: (id, top_id, valid_from, valid_to).
+
+    ``versions`` is the category dimension with validity intervals. The way up is followed for whole intervals at once: each
+    round cuts them where the parent has another version and goes one level up. It ends at a main category, at one without
+    a parent, or where the parent is unknown. A way that comes back to a category already passed has no top.
+    """
+    v = versions.select("id", F.when(~F.coalesce("is_main_category", F.lit(False)), F.col("parent_category")).alias("parent"),
+                        F.col("dwh_effective_from").alias("valid_from"), F.col("dwh_effective_to").alias("valid_to")).checkpoint()
+    above = v.select(F.col("id").alias("parent"), F.col("parent").alias("next"), F.col("valid_from").alias("above_from"),
+                     F.col("valid_to").alias("above_to"))
+    open_ = v.withColumn("path", F.array("id"))
+    done = None
+    while True:
+        step = open_.join(above, (open_["parent"] == above["parent"]) & (above["above_from"] < open_["valid_to"])
+                          & (open_["valid_from"] < above["above_to"]), "left").drop(above["parent"])
+        known = F.col("above_from").isNotNull()
+        circle = known & F.array_contains("path", F.col("parent"))
+        step = step.select(
+            "id", F.when(known, F.col("next")).alias("next"), F.when(known, F.greatest("valid_from", "above_from")).otherwise(F.col("valid_from")).alias("valid_from"),
+            F.when(known, F.least("valid_to", "above_to")).otherwise(F.col("valid_to")).alias("valid_to"), (known & ~circle).alias("goes_on"),
+            F.when(~circle, F.element_at("path", -1)).alias("top_id"), F.when(known, F.array_append("path", F.col("parent"))).alias("path")).checkpoint()
+        ended = step.where(~F.col("goes_on")).select("id", "top_id", "valid_from", "valid_to")
+        done = ended if done is None else done.unionByName(ended)
+        open_ = step.where("goes_on").select("id", F.col("next").alias("parent"), "valid_from", "valid_to", "path")
+        if open_.isEmpty():
+            return done

@@ -136,6 +136,16 @@ def category_sales_series(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).category_daily_sales
 
 
+def category_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly tokens per top-level category, with every item in the category its product had when it was bought."""
+    from shoplake.operators.sales import category_sales
+    from shoplake.operators.tree import top_categories
+
+    wh = Warehouse(spark, root)
+    tops = TableStore(spark, home_dir(spark, root, "categories")).write("top_categories", top_categories(wh.scd2_categories), "id")
+    return category_sales(wh.purchase_data_latest, tops, wh.scd2_categories)
+
+
 def cohort_report(spark: SparkSession, root: str) -> DataFrame:
     """How many customers of each starting month buy again in later months, and what they spend."""
     from shoplake.operators.customers import customer_cohorts
@@ -449,7 +459,7 @@ def request_inventory_update(spark: SparkSession, root: str) -> DataFrame:
     new = updated.join(sold, "product_id", "left_semi").select(
         F.col("product_id").alias("id"), "stock", "sales_count", iso_utc_text(F.col("updated_date")).alias("updated_date"))
     rows = before.drop("stock", "sales_count", "updated_date").join(new, "id").select(before.columns)
-    _changed_rows(spark, root).write("products", rows, sort_key="id")
+    keep_changed_rows(spark, root, "products", rows)
     return updated
 
 
@@ -549,6 +559,23 @@ def _changed_rows(spark: SparkSession, root: str) -> TableStore:
     return TableStore(spark, home_dir(spark, root, "shop"))
 
 
+def keep_changed_rows(spark: SparkSession, root: str, entity: str, rows: DataFrame) -> None:
+    """Store whole rows that a job changed in the shop, with the time of writing, so that the next extract takes them.
+
+    Rows that earlier jobs changed stay, unless they are changed again. A row stored before with the same values keeps its
+    time, so a job that is repeated changes nothing.
+    """
+    from shoplake.sources.extract import WRITTEN
+
+    store, new = _changed_rows(spark, root), rows.drop("source_file").withColumn(WRITTEN, ntz_literal(_now()))
+    old = store.read(entity)
+    if old is not None:
+        same = old.join(new, [old[c].eqNullSafe(new[c]) for c in new.columns if c != WRITTEN], "left_semi")
+        new = new.join(same.select("id"), "id", "left_anti")
+        new = new.unionByName(old.join(new.select("id"), "id", "left_anti"), allowMissingColumns=True)
+    store.write(entity, new, sort_key="id")
+
+
 def shop_stand_in(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """The shop's current rows of an entity: the newest image of each id in the lake, or the row a job changed since."""
     from shoplake.sources.lake import latest_images

@@ -600,7 +600,21 @@ _REVIEWS = (
     + ", count(*) FILTER (rating IS NULL) AS unrated, count(*) FILTER (n < q1 - 1.5 * (q3 - q1)) AS short_outliers, "
     "count(*) FILTER (n > q3 + 1.5 * (q3 - q1)) AS long_outliers FROM q GROUP BY product_id"
 )
-ADDED_SQL = {"review_quality": _REVIEWS, "category_daily_sales": _category_sales_sql(), "customer_cohorts": _COHORTS, "reconcile_spend": _SPEND,
+_VALID = "{0}.dwh_effective_from <= {1} AND {1} < {0}.dwh_effective_to"
+_CATEGORY_SALES = (
+    f"WITH RECURSIVE {history_cte('categories')}, c AS ({scd2_select('h_categories')}), fact AS ({PURCHASE_DATA_LATEST}), "
+    "up AS (SELECT DISTINCT category_id AS origin, created_date AS moment, category_id AS here, [category_id] AS path FROM fact "
+    "WHERE category_id IS NOT NULL UNION ALL SELECT origin, moment, p.id, list_append(path, p.id) FROM up "
+    f"JOIN c ON c.id = here AND {_VALID.format('c', 'moment')} JOIN c p ON p.id = c.parent_category AND {_VALID.format('p', 'moment')} "
+    "WHERE NOT c.is_main_category AND NOT list_contains(path, p.id)), "
+    f"tops AS (SELECT origin, moment, here AS top FROM up JOIN c ON c.id = here AND {_VALID.format('c', 'moment')} "
+    "WHERE c.is_main_category OR c.parent_category IS NULL OR c.parent_category NOT IN (SELECT id FROM c)) "
+    "SELECT CAST(date_trunc('month', generated_datetime) AS DATE) AS generated_month, top AS category_id, "
+    "(SELECT title FROM h_categories h WHERE h.id = top AND dwh_is_latest = 1) AS category_title, "
+    "CAST(sum(price_at_purchase * quantity) AS DECIMAL(18,3)) AS tokens_spent, count(*) AS items_count "
+    "FROM fact LEFT JOIN tops ON origin = category_id AND moment = created_date GROUP BY ALL"
+)
+ADDED_SQL = {"category_sales": _CATEGORY_SALES, "review_quality": _REVIEWS, "category_daily_sales": _category_sales_sql(), "customer_cohorts": _COHORTS, "reconcile_spend": _SPEND,
              "extract_created_rows": _CREATED}
 
 

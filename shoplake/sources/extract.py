@@ -25,6 +25,8 @@ PRIVATE_COLUMNS = {
     "categories": ("slug",),
 }
 TIME_COLUMNS = ("created_date", "updated_date", "generated_date", "last_login", "date_joined")
+# When a job wrote a shop row, where that is known.
+WRITTEN = "written_at"
 MAX_PAGE_SIZE = 100
 DEFAULT_PAGE_SIZE = 50
 WATERMARK_SCHEMA = T.StructType([
@@ -56,19 +58,28 @@ def drop_private_columns(df: DataFrame, entity: str) -> DataFrame:
     return df.drop(*[c for c in PRIVATE_COLUMNS.get(entity, ()) if c in df.columns])
 
 
+def as_extracted(rows: DataFrame, entity: str) -> DataFrame:
+    """``rows`` as an extract writes them: without private columns, times as UTC ISO text."""
+    df = drop_private_columns(rows, entity)
+    return df.select(*[iso_utc_text(utc_time(c)).alias(c) if c in TIME_COLUMNS else F.col(c) for c in df.columns])
+
+
 def extract_changed(shop: DataFrame, entity: str, watermark: str | None = None) -> DataFrame:
     """Shop rows with ``updated_date`` at or after the watermark, as extract rows.
 
     Times are written back as UTC ISO text. The filter is on a column of the
     shop table, so it reaches the scan as a pushed predicate where the store
-    supports it.
+    supports it. A row that was written later than it says, as when an evening's
+    sales are settled the day after, counts from when it was written.
     """
     bound = parse_watermark(watermark)
-    df = drop_private_columns(shop, entity).drop("source_file")
-    upd = utc_time("updated_date")
+    df = shop.drop("source_file")
     if bound is not None:
-        df = df.where(upd >= F.lit(bound.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
-    out = df.select(*[iso_utc_text(utc_time(c)).alias(c) if c in TIME_COLUMNS else F.col(c) for c in df.columns])
+        changed = utc_time("updated_date")
+        if WRITTEN in df.columns:
+            changed = F.greatest(changed, F.col(WRITTEN))
+        df = df.where(changed >= F.lit(bound.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
+    out = as_extracted(df.drop(WRITTEN), entity)
     return out.withColumn("_order", utc_time("updated_date")).orderBy("_order", "id").drop("_order")
 
 

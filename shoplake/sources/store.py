@@ -10,6 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.session import run_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder and read back: later steps neither recompute it nor carry its plan."""
+    path = run_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 class TableStore:
     """Named tables under one root folder, each a sequence of full versions."""
