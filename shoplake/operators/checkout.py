@@ -13,8 +13,10 @@ checkout that could still be accepted). A checkout that passes under the
 most consumption is accepted, one that fails under the least is refused, and
 the earliest undecided checkout is always decided because everything before
 it is. Each round is a pair of running sums (per user, per product) and a
-join, and rounds end when nothing is undecided - in practice after a handful,
-since only carts competing for the same stock or funds stay open.
+join over the carts that are still open, and rounds end when nothing is
+undecided - in practice after a handful, since only carts competing for the
+same stock or funds stay open. Money is summed in decimals, so a cart that uses
+up a balance exactly is settled alike in any order of rows.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.ranking import next_marked, running_sum_before
 from shoplake.operators.requests import _valid_adds, unique_requests
+from shoplake.sources.store import stored
+
+MONEY = "decimal(20,3)"
 
 
 def carts_at_checkout(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -72,31 +77,37 @@ class Settlement:
     deliveries: DataFrame
 
 
-def _round(cands: DataFrame, lines: DataFrame) -> DataFrame:
-    """One settlement round: decide what the bounds on earlier consumption allow."""
-    acc_min = F.col("outcome") == "accepted"
-    acc_max = acc_min | (F.col("outcome").isNull() & F.col("address_ok"))
+def _round(carts: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One settlement round over the open ``carts`` and their ``lines``: decide what the bounds on earlier consumption allow.
+
+    ``spent`` and ``used`` hold what carts accepted in earlier rounds take from each cart's funds and each line's stock.
+    Both tables come back with these brought up to date; decided carts have their ``outcome``.
+    """
     # Running sums of earlier consumption per user and per product, bucketed
-    # by day so a hot product or user is spread over many tasks.
-    day = F.to_date(F.col("pos.ts"))
-    c = cands.withColumn("_f_min", F.when(acc_min, 1).otherwise(0)).withColumn("_f_max", F.when(acc_max, 1).otherwise(0))
-    c = running_sum_before(c, ["user_id"], "pos", F.col("cart_value") * F.col("_f_min"), day, "_spent_min")
-    c = running_sum_before(c, ["user_id"], "pos", F.col("cart_value") * F.col("_f_max"), day, "_spent_max")
-    lf = lines.join(c.select("request_id", "pos", "_f_min", "_f_max"), "request_id")
-    lf = running_sum_before(lf, ["product_id"], "pos", F.col("quantity") * F.col("_f_min"), day, "_used_min")
-    lf = running_sum_before(lf, ["product_id"], "pos", F.col("quantity") * F.col("_f_max"), day, "_used_max")
-    stock_ok = lf.groupBy("request_id").agg(
-        F.bool_and(F.col("quantity") <= F.col("stock") - F.col("_used_min")).alias("_stock_ok_min"),
-        F.bool_and(F.col("quantity") <= F.col("stock") - F.col("_used_max")).alias("_stock_ok_max"))
-    c = c.join(stock_ok, "request_id", "left")
-    funds_ok_min = F.col("tokens") - F.col("_spent_min") >= F.col("cart_value")
-    funds_ok_max = F.col("tokens") - F.col("_spent_max") >= F.col("cart_value")
-    decided = (F.when(F.col("outcome").isNotNull(), F.col("outcome"))
-               .when(~funds_ok_min, "no_funds")
+    # by hour so a hot product or user is spread over many tasks.
+    hour = F.struct(F.to_date("pos.ts"), F.hour("pos.ts"))
+    may = F.col("address_ok").cast("int")
+    c = running_sum_before(carts, ["user_id"], "pos", F.col("value") * may, hour, "_spent_max")
+    own = lines.join(carts.select("request_id", "pos", "address_ok"), "request_id")
+    own = running_sum_before(own, ["product_id"], "pos", F.col("quantity") * may, hour, "_used_max")
+    left = F.col("stock") - F.col("used")
+    stock_ok = own.groupBy("request_id").agg(
+        F.bool_and(F.col("quantity") <= left).alias("_stock_ok_min"),
+        F.bool_and(F.col("quantity") <= left - F.col("_used_max")).alias("_stock_ok_max"))
+    funds = F.col("tokens") - F.col("spent")
+    funds_ok_max = funds - F.col("_spent_max") >= F.col("value")
+    decided = (F.when(funds < F.col("value"), "no_funds")
                .when(funds_ok_max & F.col("_stock_ok_max"),
                      F.when(F.col("address_ok"), "accepted").otherwise("bad_address"))
                .when(funds_ok_max & ~F.col("_stock_ok_min"), "no_stock"))
-    return c.withColumn("outcome", decided).select(*cands.columns)
+    c = stored(c.join(stock_ok, "request_id").withColumn("outcome", decided).select(*carts.columns))
+    accepted = F.coalesce(F.col("outcome") == "accepted", F.lit(False)).cast("int")
+    after = running_sum_before(c, ["user_id"], "pos", F.col("value") * accepted, hour, "_more")
+    after = after.withColumn("spent", (F.col("spent") + F.col("_more")).cast(MONEY)).select(*carts.columns)
+    own = lines.join(c.select("request_id", "pos", "outcome"), "request_id")
+    own = running_sum_before(own, ["product_id"], "pos", F.col("quantity") * accepted, hour, "_more")
+    own = own.where("outcome is null").withColumn("used", F.col("used") + F.col("_more")).select(*lines.columns)
+    return stored(after), stored(own)
 
 
 def settle_checkouts(requests: DataFrame, users: DataFrame, products: DataFrame, addresses: DataFrame) -> Settlement:
@@ -110,34 +121,36 @@ def settle_checkouts(requests: DataFrame, users: DataFrame, products: DataFrame,
                         F.col("stock").cast("long").alias("stock"))
     priced = cart.join(p, "product_id", "left")
     per_cart = priced.groupBy("request_id").agg(
-        F.sum(F.col("quantity") * F.col("price")).alias("cart_value"),
+        F.sum(F.col("quantity") * F.col("price").cast(MONEY)).cast(MONEY).alias("value"),
         F.sum("quantity").alias("units"),
         F.count(F.lit(1)).alias("_n_lines"),
         F.count_if(F.col("stock").isNull()).alias("_n_unknown"))
-    u = users.select(F.col("id").alias("user_id"), F.col("available_tokens").cast("double").alias("tokens"))
+    u = users.select(F.col("id").alias("user_id"), F.col("available_tokens").cast(MONEY).alias("tokens"))
     a = addresses.select(F.col("id").alias("address_id"), F.col("user").alias("_addr_user"))
     c = (checkouts.join(per_cart, "request_id", "left").join(u, "user_id", "left").join(a, "address_id", "left")
          .select("request_id", "user_id", "address_id", "ts", "pos",
-                 F.coalesce("cart_value", F.lit(0.0)).alias("cart_value"),
+                 F.coalesce("value", F.lit(0).cast(MONEY)).alias("value"),
                  F.coalesce("units", F.lit(0)).cast("long").alias("units"),
-                 F.coalesce("tokens", F.lit(0.0)).alias("tokens"),
+                 F.coalesce("tokens", F.lit(0).cast(MONEY)).alias("tokens"),
                  (F.col("address_id").isNotNull() & (F.col("_addr_user") == F.col("user_id"))).alias("_addr"),
                  F.when(F.coalesce("_n_lines", F.lit(0)) == 0, "empty_cart")
                  .when(F.col("_n_unknown") > 0, "unknown_product").alias("outcome")))
     c = c.withColumn("address_ok", F.coalesce("_addr", F.lit(False))).drop("_addr")
-    static = c.where(F.col("outcome").isNotNull())
-    cands = c.where(F.col("outcome").isNull()).checkpoint()
-    cand_lines = priced.join(cands.select("request_id"), "request_id", "left_semi").select(
-        "request_id", "product_id", "quantity", "stock").checkpoint()
-    open_carts = None
-    while open_carts != 0:
-        cands = _round(cands, cand_lines).checkpoint()
-        left = cands.where(F.col("outcome").isNull()).count()
+    c = stored(c.withColumn("spent", F.lit(0).cast(MONEY)))
+    decided = c.where(F.col("outcome").isNotNull())
+    open_carts = c.where(F.col("outcome").isNull())
+    lines = stored(priced.join(open_carts.select("request_id"), "request_id", "left_semi").select(
+        "request_id", "product_id", "quantity", "stock", F.lit(0).cast("long").alias("used")))
+    left = open_carts.count()
+    while left:
+        before = left
+        carts, lines = _round(open_carts, lines)
+        open_carts, decided = carts.where("outcome is null"), decided.unionByName(carts.where("outcome is not null"))
+        left = open_carts.count()
         # The first open cart has nothing undecided before it, so every round decides at least that one.
-        if left == open_carts:
+        if left == before:
             raise RuntimeError(f"checkout settlement can't decide {left} carts")
-        open_carts = left
-    decided = cands.unionByName(static)
+    decided = decided.withColumn("cart_value", F.col("value").cast("double"))
     outcomes = decided.select("request_id", "user_id", "outcome", "cart_value", "units")
     accepted = decided.where(F.col("outcome") == "accepted")
     acc_lines = priced.join(accepted.select("request_id", "user_id", "ts"), "request_id", "inner")

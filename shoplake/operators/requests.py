@@ -115,16 +115,23 @@ def replay_reviews(requests: DataFrame, owners: DataFrame) -> DataFrame:
                       F.coalesce("_last_comment", "_first_comment").alias("comment"), "created_ts", "updated_ts")
 
 
-def rating_count_changes(requests: DataFrame, owners: DataFrame) -> DataFrame:
-    """Per item, reviews created and deleted by the log; edits count neither."""
+def rating_count_changes(requests: DataFrame, owners: DataFrame, reviewed: DataFrame | None = None) -> DataFrame:
+    """Per item, reviews created and deleted by the log, and the time of its last request; edits count neither.
+
+    Items in ``reviewed`` (purchase_item_id) have a review before the log begins: what is put before the first delete
+    edits it, and that delete removes it.
+    """
     ev = _review_events(requests, owners)
-    n_del = ev.where(F.col("action") == "review_delete").groupBy("purchase_item_id").agg(
-        F.count(F.lit(1)).alias("_n_del"))
-    put_segments = ev.where(F.col("action") == "review_put").select("purchase_item_id", "segment").distinct()
-    seg = put_segments.join(n_del, "purchase_item_id", "left")
-    return seg.groupBy("purchase_item_id").agg(
-        F.count(F.lit(1)).alias("created"),
-        F.count(F.when(F.col("segment") < F.coalesce("_n_del", F.lit(0)), 1)).alias("deleted"),
+    items = ev.groupBy("purchase_item_id").agg(
+        F.count(F.when(F.col("action") == "review_delete", 1)).alias("_n_del"), F.max("ts").alias("last_ts"))
+    segments = ev.where(F.col("action") == "review_put").select("purchase_item_id", "segment", F.lit(1).alias("_new"))
+    if reviewed is not None:
+        segments = segments.unionByName(reviewed.select("purchase_item_id", F.lit(0).cast("long").alias("segment"), F.lit(0).alias("_new")))
+    reviews = segments.groupBy("purchase_item_id", "segment").agg(F.min("_new").alias("_new"))
+    return reviews.join(items, "purchase_item_id").groupBy("purchase_item_id").agg(
+        F.sum("_new").alias("created"),
+        F.count(F.when(F.col("segment") < F.col("_n_del"), 1)).alias("deleted"),
+        F.max("last_ts").alias("last_ts"),
     )
 
 

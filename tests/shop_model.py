@@ -26,9 +26,9 @@ def _na(v):
 
 
 class ShopModel:
-    def __init__(self, root: str):
+    def __init__(self, root: str, log: str = "shop_requests"):
         read = lambda n: pd.read_parquet(os.path.join(root, f"{n}.parquet"))
-        req = read("shop_requests").drop_duplicates("request_id").sort_values(["ts", "request_id"])
+        req = read(log).drop_duplicates("request_id").sort_values(["ts", "request_id"])
         self.requests = req
         self.users = _latest(read("lake_users"))
         self.products = _latest(read("lake_products"))
@@ -74,8 +74,8 @@ class ShopModel:
                 carts[u] = {}
         return out, spent, used
 
-    def reviews(self):
-        live, created, deleted = {}, defaultdict(int), defaultdict(int)
+    def reviews(self, reviewed=()):
+        live, created, deleted = {int(i): {} for i in reviewed}, defaultdict(int), defaultdict(int)
         for r in self.requests.itertuples(index=False):
             if r.action not in ("review_put", "review_delete") or _na(r.purchase_item_id):
                 continue
