@@ -8,7 +8,8 @@ version current and a retry simply writes the next one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.session import run_dir
 
@@ -66,3 +67,42 @@ class TableStore:
         """The current version of ``name`` (or the newest below ``before``); None when there is none."""
         done = [v for v in self.versions(name) if before is None or v < before]
         return self.spark.read.parquet(self.path(name, done[-1])) if done else None
+
+
+class BucketedTable:
+    """A table cut into buckets by a hash of its key, so that a write replaces only the buckets it touches.
+
+    Every write is a version that holds its own buckets. A small table beside them says which version each bucket is read
+    from; it is written last, so an unfinished write changes nothing, and a repeated one replaces itself.
+    """
+
+    def __init__(self, store: TableStore, name: str, key: str, buckets: int = 64):
+        self.store, self.name, self.key, self.buckets = store, name, key, buckets
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of ``rows`` fall in."""
+        return sorted(r[0] for r in rows.select(self.bucket()).distinct().collect())
+
+    def _places(self, before: int | None) -> dict[int, int]:
+        places = self.store.read(f"{self.name}_buckets", before)
+        return {r["bucket"]: r["version"] for r in places.collect()} if places is not None else {}
+
+    def read(self, before: int | None = None, only: list[int] | None = None) -> DataFrame | None:
+        """The table, or only some of its buckets, as of the newest write (below version ``before``); none if there are no rows."""
+        places = self._places(before)
+        paths = [f"{self.store.path(self.name, v)}/bucket={b}" for b, v in sorted(places.items()) if only is None or b in only]
+        return self.store.spark.read.parquet(*paths) if paths else None
+
+    def write(self, rows: DataFrame, touched: list[int], version: int) -> None:
+        """Replace the ``touched`` buckets by ``rows``, which must hold all of their rows."""
+        path = self.store.path(self.name, version)
+        tasks = min(len(touched), int(self.store.spark.conf.get("spark.sql.shuffle.partitions"))) or 1
+        rows.withColumn("bucket", self.bucket()).repartition(tasks, "bucket").write.partitionBy("bucket").mode("overwrite").parquet(path)
+        fs, folder = self.store._fs(path)
+        filled = {int(n.split("=")[1]) for n in (f.getPath().getName() for f in fs.listStatus(folder)) if n.startswith("bucket=")}
+        places = {b: v for b, v in self._places(version).items() if b not in touched} | dict.fromkeys(filled, version)
+        listed = self.store.spark.createDataFrame(sorted(places.items()), "bucket int, version long")
+        self.store.write(f"{self.name}_buckets", listed.coalesce(1), version=version)

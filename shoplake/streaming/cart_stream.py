@@ -1,65 +1,86 @@
 """Cart contents kept current from a stream of shop requests, late ones included.
 
-The state is compact and exact: the last checkout per user, the last
-removal per cart line, and only the adds still after both. Resets only move
-forward, so an add that falls behind one is dead for good and a late reset
-behind the current one changes nothing; a repeated request id is dropped
-against the stored adds. Each micro-batch writes the state tables as new
-versions numbered by batch id.
+Each user has a state in Spark's state store: the last checkout, the last removal
+of each product since, and the adds that are still after both. Resets only move
+forward, so an add that falls behind one is dead for good, and a late reset
+behind the current one changes nothing. A repeated add replaces itself, as adds
+are kept by request id. A micro-batch touches only the users whose requests it
+brings; their cart lines replace the old ones in a table cut into buckets by user.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from shoplake.functions.columns import ntz_literal
+from shoplake.sources.store import BucketedTable, TableStore
+
+ADD, REMOVE, CHECKOUT = 0, 1, 2
+_NEVER = [-(2**63), 0]
+
 
-from shoplake.operators.requests import _valid_adds, unique_requests
-from shoplake.sources.store import TableStore
+def cart_events(requests: DataFrame) -> DataFrame:
+    """Requests that change a cart, with their time in microseconds; no column is ever NULL."""
+    at = F.timestamp_diff("MICROSECOND", ntz_literal(dt.datetime(1970, 1, 1)), F.col("ts").cast("timestamp_ntz"))
+    kind = F.when(F.col("action") == "cart_add", ADD).when(F.col("action") == "cart_remove", REMOVE).otherwise(CHECKOUT)
+    changes = (F.col("action") == "checkout") | (F.col("action") == "cart_remove") & F.col("product_id").isNotNull() | (
+        (F.col("action") == "cart_add") & F.col("product_id").isNotNull() & (F.coalesce("quantity", F.lit(0)) >= 1))
+    return requests.where(changes).select("user_id", "request_id", at.alias("at"), kind.alias("kind"),
+                                          F.coalesce("product_id", F.lit(0)).alias("product_id"), F.coalesce("quantity", F.lit(0)).cast("long").alias("quantity"))
 
 
-def _merge_max(old: DataFrame | None, new: DataFrame, keys: list[str], col: str) -> DataFrame:
-    both = new if old is None else old.unionByName(new)
-    return both.groupBy(*keys).agg(F.max(col).alias(col))
+def update_cart(key: tuple[int], batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take a user's new requests into the state and return the cart as it is now: a line per product, or one without."""
+    checkout, removed, adds = json.loads(state.get[0]) if state.exists else (_NEVER, {}, {})
+    for batch in batches:
+        for request, at, kind, product, quantity in zip(*(batch[c].tolist() for c in ("request_id", "at", "kind", "product_id", "quantity")), strict=True):
+            if kind == ADD:
+                adds[str(request)] = [[at, request], product, quantity]
+            elif kind == REMOVE:
+                removed[str(product)] = max(removed.get(str(product), _NEVER), [at, request])
+            else:
+                checkout = max(checkout, [at, request])
+    removed = {p: at for p, at in removed.items() if at > checkout}
+    adds = {r: a for r, a in adds.items() if a[0] > checkout and a[0] > removed.get(str(a[1]), _NEVER)}
+    state.update((json.dumps([checkout, removed, adds]),))
+    lines: dict[int, int] = {}
+    for _, product, quantity in adds.values():
+        lines[product] = lines.get(product, 0) + quantity
+    lines = lines or {0: 0}
+    yield pd.DataFrame({"user_id": key[0], "product_id": list(lines), "quantity": list(lines.values())})
 
 
 def stream_cart_state(spark: SparkSession, source: str, schema: T.StructType, store_root: str, checkpoint: str,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, buckets: int = 64) -> DataFrame:
     """Replay a stream of request files into stored cart lines; returns the final state."""
-    store = TableStore(spark, store_root)
+    table = BucketedTable(TableStore(spark, store_root), "cart_state", "user_id", buckets)
+    columns = "user_id long, product_id long, quantity long"
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        if batch.isEmpty():
-            batch.unpersist()
-            return
-        v = batch_id + 1
-        r = unique_requests(batch)
-        co = _merge_max(store.read("last_checkout", before=v),
-                        r.where(F.col("action") == "checkout").select("user_id", F.col("pos").alias("co")),
-                        ["user_id"], "co")
-        rm = _merge_max(store.read("last_remove", before=v),
-                        r.where((F.col("action") == "cart_remove") & F.col("product_id").isNotNull())
-                        .select("user_id", "product_id", F.col("pos").alias("rm")), ["user_id", "product_id"], "rm")
-        new_adds = _valid_adds(r).select("request_id", "user_id", "product_id",
-                                         F.col("quantity").cast("long").alias("quantity"), "pos")
-        old_adds = store.read("live_adds", before=v)
-        adds = (new_adds if old_adds is None else old_adds.unionByName(new_adds)).dropDuplicates(["request_id"])
-        co = store.write("last_checkout", co, version=v)
-        rm = store.write("last_remove", rm, version=v)
-        live = (adds.join(co, "user_id", "left").join(rm, ["user_id", "product_id"], "left")
-                .where((F.col("co").isNull() | (F.col("pos") > F.col("co")))
-                       & (F.col("rm").isNull() | (F.col("pos") > F.col("rm"))))
-                .select("request_id", "user_id", "product_id", "quantity", "pos"))
-        live = store.write("live_adds", live, version=v)
-        state = live.groupBy("user_id", "product_id").agg(F.sum("quantity").alias("quantity")).where("quantity >= 1")
-        store.write("cart_state", state, sort_key="user_id", version=v)
-        batch.unpersist()
+    def apply(carts: DataFrame, batch_id: int) -> None:
+        carts = carts.persist()
+        if touched := table.touched(carts):
+            old = table.read(batch_id + 1, touched)
+            lines = carts.where("quantity > 0")
+            if old is not None:
+                lines = lines.unionByName(old.join(carts.select("user_id").distinct(), "user_id", "left_anti"))
+            table.write(lines, touched, batch_id + 1)
+        carts.unpersist()
 
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    q = (reader.parquet(source).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    carts = cart_events(reader.parquet(source)).groupBy("user_id").applyInPandasWithState(
+        update_cart, columns, "state string", "update", GroupStateTimeout.NoTimeout)
+    q = (carts.writeStream.foreachBatch(apply).outputMode("update").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return store.read("cart_state")
+    found = table.read()
+    return spark.createDataFrame([], columns) if found is None else found

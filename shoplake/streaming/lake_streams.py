@@ -4,8 +4,8 @@ Each micro-batch is persisted while its foreachBatch function runs, because
 the function reads it more than once.
 
 Files are read with a declared schema (never inferred per file), progress
-is checkpointed, and every micro-batch writes complete new table versions
-numbered by its batch id. A micro-batch that is retried after a failure
+is checkpointed, and every micro-batch writes new versions, numbered by its
+batch id, of the parts of a table that it touches. A micro-batch that is retried after a failure
 reads the version before its own and overwrites its own, so replays neither
 lose nor double a version, and a restart from the checkpoint resumes with
 the files not yet processed.
@@ -21,7 +21,7 @@ from shoplake.operators.conform import CONFORMERS
 from shoplake.operators.incremental import historize_incremental
 from shoplake.operators.sales import daily_series, period_totals
 from shoplake.sources.lake import read_lake_batches
-from shoplake.sources.store import TableStore
+from shoplake.sources.store import BucketedTable, TableStore
 
 
 def lake_stream(spark: SparkSession, landing: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -43,57 +43,60 @@ def _run(stream: DataFrame, apply, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _history_step(store: TableStore, entity: str, name: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    current = store.read(name, before=batch_id + 1)
+def _history_step(table: BucketedTable, entity: str, batch: DataFrame, version: int) -> tuple[DataFrame | None, DataFrame, DataFrame]:
+    """Load one micro-batch; returns the touched buckets before and after it, and the touched ids."""
     typed = CONFORMERS[entity](read_lake_batches(batch))
-    return store.write(name, historize_incremental(current, typed), sort_key="dwh_sk", version=batch_id + 1)
+    touched = table.touched(typed)
+    before = table.read(version, touched)
+    table.write(historize_incremental(before, typed), touched, version)
+    return before, table.read(version + 1, touched), typed.select("id").distinct()
 
 
 def stream_history(spark: SparkSession, landing: str, schema: T.StructType, store_root: str, checkpoint: str,
-                   entity: str = "purchases", name: str = "purchase_history", max_files: int | None = None) -> DataFrame:
-    """Keep ``name`` equal to the history of every landed file; returns the stored table."""
-    store = TableStore(spark, store_root)
+                   entity: str = "purchases", name: str = "purchase_history", max_files: int | None = None, buckets: int = 64) -> DataFrame:
+    """Keep ``name`` equal to the history of every landed file; returns the stored table.
+
+    The table is cut into ``buckets`` by id, and a micro-batch reads and writes only those that its ids fall in.
+    """
+    table = BucketedTable(TableStore(spark, store_root), name, "id", buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         if not batch.isEmpty():
-            _history_step(store, entity, name, batch, batch_id)
+            _history_step(table, entity, batch, batch_id + 1)
         batch.unpersist()
 
     _run(lake_stream(spark, landing, schema, max_files), apply, checkpoint)
-    return store.read(name)
+    return table.read()
 
 
 def stream_daily_sales(spark: SparkSession, landing: str, schema: T.StructType, store_root: str, checkpoint: str,
-                       max_files: int | None = None) -> DataFrame:
+                       max_files: int | None = None, buckets: int = 64) -> DataFrame:
     """Keep the daily sales series current as purchase batches land; returns the stored series.
 
-    Each micro-batch updates the purchase history, recomputes the totals of
-    only the days it touched (days the touched purchases left and days they
-    moved to), and re-derives the series' windows from the per-day totals,
-    which hold one row per day.
+    Each micro-batch updates the purchase history, takes what the touched purchases counted before from the totals of
+    their days and adds what they count now. The series' windows are derived anew from the totals, one row per day.
     """
     store = TableStore(spark, store_root)
+    table = BucketedTable(store, "purchase_history", "id", buckets)
+    totals = ("total_tokens_spent", "total_transactions_count")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         if batch.isEmpty():
             batch.unpersist()
             return
-        before = store.read("purchase_history", before=batch_id + 1)
-        after = _history_step(store, "purchases", "purchase_history", batch, batch_id)
-        touched_ids = CONFORMERS["purchases"](read_lake_batches(batch)).select("id").distinct()
-        days = after.join(touched_ids, "id", "left_semi").where("dwh_is_latest = 1").select("generated_date")
+        before, after, ids = _history_step(table, "purchases", batch, batch_id + 1)
+        days = period_totals(after.join(ids, "id", "left_semi"), "day")
         if before is not None:
-            days = days.unionByName(before.join(touched_ids, "id", "left_semi").where("dwh_is_latest = 1")
-                                    .select("generated_date"))
-        days = days.distinct().withColumnRenamed("generated_date", "generated_day")
-        fresh = period_totals(after.join(days.withColumnRenamed("generated_day", "generated_date"),
-                                         "generated_date", "left_semi"), "day")
-        totals = store.read("daily_totals", before=batch_id + 1)
-        totals = fresh if totals is None else totals.join(days, "generated_day", "left_anti").unionByName(fresh)
-        totals = store.write("daily_totals", totals, sort_key="generated_day", version=batch_id + 1)
-        store.write("daily_sales", daily_series(totals), sort_key="generated_day", version=batch_id + 1)
+            old = period_totals(before.join(ids, "id", "left_semi"), "day")
+            days = days.unionByName(old.select("generated_day", *((-F.col(c)).alias(c) for c in totals)))
+        known = store.read("daily_totals", before=batch_id + 1)
+        days = days if known is None else known.unionByName(days)
+        # A day whose last purchase moved to another day is gone.
+        days = days.groupBy("generated_day").agg(*(F.sum(c).alias(c) for c in totals)).where("total_transactions_count > 0")
+        days = store.write("daily_totals", days, sort_key="generated_day", version=batch_id + 1)
+        store.write("daily_sales", daily_series(days), sort_key="generated_day", version=batch_id + 1)
         batch.unpersist()
 
     _run(lake_stream(spark, landing, schema, max_files), apply, checkpoint)
