@@ -9,6 +9,8 @@ so the deletes can be applied table by table with anti joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,6 +114,37 @@ def delete_carts(ids: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
+def delete_purchases(ids: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Purchases: blocked by their items or deliveries."""
+    roots = ids.select(F.col("id").cast("long").alias("root")).distinct()
+    needed = tables["purchase_items"].select(F.col("purchase").cast("long").alias("root")).unionByName(
+        tables["deliveries"].select(F.col("purchase").cast("long").alias("root")))
+    return _union([
+        _rows(roots.join(needed, "root", "left_semi"), "purchases", "root", "purchases", "root", "blocked"),
+        _rows(roots.join(needed, "root", "left_anti"), "purchases", "root", "purchases", "root", "delete"),
+    ])
+
+
+def delete_addresses(ids: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Delivery addresses: deliveries there keep their row with the destination NULL."""
+    roots = ids.select(F.col("id").cast("long").alias("root")).distinct()
+    deliveries = tables["deliveries"].join(roots, F.col("delivery_destination").cast("long") == F.col("root"))
+    return _union([
+        _rows(roots, "delivery_addresses", "root", "delivery_addresses", "root", "delete"),
+        _rows(deliveries, "delivery_addresses", "root", "deliveries", "id", "set_null"),
+    ])
+
+
+def _delete_alone(table: str) -> Callable[[DataFrame, dict[str, DataFrame]], DataFrame]:
+    """Deletes rows of a table that nothing else depends on."""
+
+    def delete(ids: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+        roots = ids.select(F.col("id").cast("long").alias("root")).distinct()
+        return _union([_rows(roots, table, "root", table, "root", "delete")])
+
+    return delete
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -120,7 +153,9 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 DELETERS = {"users": delete_users, "products": delete_products, "categories": delete_categories,
-            "brands": delete_brands, "purchase_items": delete_purchase_items, "carts": delete_carts}
+            "brands": delete_brands, "purchase_items": delete_purchase_items, "carts": delete_carts,
+            "purchases": delete_purchases, "delivery_addresses": delete_addresses,
+            **{table: _delete_alone(table) for table in ("reviews", "deliveries", "cart_entries")}}
 
 
 def apply_deletes(tables: dict[str, DataFrame], entity: str, ids: DataFrame) -> DataFrame:

@@ -52,8 +52,7 @@ def backfill_extract_runs(spark: SparkSession, root: str, first: dt.datetime = d
     """
     wh, home = Warehouse(spark, root), home_dir(spark, root, "backfill")
     store = TableStore(spark, home)
-    for e in LAKE_ENTITIES:
-        land_missed_runs(store, wh.lake(e), f"{home}/lake", e, first, last)
+    land_missed_runs(store, {e: wh.lake(e) for e in LAKE_ENTITIES}, f"{home}/lake", first, last)
     return run_log(store)
 
 

@@ -14,6 +14,7 @@ is repeated in full, and a batch written again replaces itself.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,25 +51,34 @@ def run_log(store: TableStore) -> DataFrame | None:
     return store.read(LOG)
 
 
-def land_missed_runs(store: TableStore, images: DataFrame, lake_root: str, entity: str, first: dt.datetime, last: dt.datetime) -> None:
-    """Land a batch of ``entity`` for every daily run from ``first`` to ``last`` that the log lacks, and log them all.
+def land_missed_runs(store: TableStore, images: dict[str, DataFrame], lake_root: str, first: dt.datetime, last: dt.datetime) -> None:
+    """Land a batch of each entity in ``images`` for every daily run from ``first`` to ``last`` that the log lacks, and log them all.
 
-    A run without changes is logged but writes no batch.
+    A run without changes is logged but writes no batch. Entities land side by side, as most of the time goes into
+    putting many small folders in place.
     """
-    spark, log = store.spark, run_log(store)
-    done = log.where(F.col("entity") == entity).agg(F.max("run_start")).first()[0] if log is not None else None
-    start = (done - first).days + 1 if done else 0
-    runs = (last - first).days + 1
-    if start >= runs:
+    log, runs = run_log(store), (last - first).days + 1
+    done = {r["entity"]: r["last"] for r in log.groupBy("entity").agg(F.max("run_start").alias("last")).collect()} if log is not None else {}
+    starts = {e: (done[e] - first).days + 1 if e in done else 0 for e in images}
+    missed = [e for e in images if starts[e] < runs]
+    if not missed:
         return
     begins = lambda run: F.timestamp_add("DAY", run, ntz_literal(first))
-    rows = placed_on_runs(images.drop("source_file"), first, runs, start)
-    batches = as_extracted(rows, entity).withColumn("batch", stamp_text(begins(F.col("run")))).drop("run")
     # Each batch is one file; a fixed number of tasks, as Spark would have one task write them all while they are small.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    batches.repartition(tasks, "batch").write.partitionBy("batch").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{lake_root}/{entity}")
-    landed = placed_on_runs(images.select("id", "updated_date"), first, runs, start).groupBy("run").agg(F.count(F.lit(1)).alias("n"))
-    grid = spark.range(start, runs).select(F.col("id").cast("int").alias("run")).join(landed, "run", "left")
-    new = grid.select(F.lit(entity).alias("entity"), begins(F.col("run")).alias("run_start"),
-                      F.when(F.col("run") > 0, begins(F.col("run") - 1)).alias("watermark"), F.coalesce("n", F.lit(0)).alias("rows_landed"))
-    store.write(LOG, (new if log is None else log.unionByName(new)).coalesce(1))
+    tasks = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def land(entity: str) -> None:
+        rows = placed_on_runs(images[entity].drop("source_file"), first, runs, starts[entity])
+        batches = as_extracted(rows, entity).withColumn("batch", stamp_text(begins(F.col("run")))).drop("run")
+        batches.repartition(tasks, "batch").write.partitionBy("batch").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{lake_root}/{entity}")
+
+    with ThreadPoolExecutor(len(missed)) as pool:
+        list(pool.map(land, missed))
+    for entity in missed:
+        start = starts[entity]
+        landed = placed_on_runs(images[entity].select("id", "updated_date"), first, runs, start).groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+        grid = store.spark.range(start, runs).select(F.col("id").cast("int").alias("run")).join(landed, "run", "left")
+        new = grid.select(F.lit(entity).alias("entity"), begins(F.col("run")).alias("run_start"),
+                          F.when(F.col("run") > 0, begins(F.col("run") - 1)).alias("watermark"), F.coalesce("n", F.lit(0)).alias("rows_landed"))
+        log = new if log is None else log.unionByName(new)
+    store.write(LOG, log.coalesce(1))

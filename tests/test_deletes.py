@@ -45,3 +45,13 @@ def test_brand_and_product_paths(spark):
                    ("purchase_items", 300, "set_null"), ("reviews", 90, "delete")]
     got = actions(apply_deletes(tables(spark), "purchase_items", spark.createDataFrame([(301,)], "id long")))
     assert got == [("purchase_items", 301, "delete"), ("reviews", 91, "delete")]
+
+
+def test_orders_and_rows_that_nothing_depends_on(spark):
+    t = tables(spark) | {"purchase_items": spark.createDataFrame([(300, 7.0, 2)], "id long, product double, purchase long")}
+    ids = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+    assert actions(apply_deletes(t, "purchases", ids)) == [("purchases", 1, "blocked"), ("purchases", 2, "blocked"), ("purchases", 3, "delete")]
+    got = actions(apply_deletes(t, "delivery_addresses", spark.createDataFrame([(500,)], "id long")))
+    assert got == [("deliveries", 1, "set_null"), ("delivery_addresses", 500, "delete")]
+    for table in ("reviews", "deliveries", "cart_entries"):
+        assert actions(apply_deletes(t, table, ids)) == [(table, i, "delete") for i in (1, 2, 3)]

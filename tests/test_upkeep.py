@@ -51,7 +51,7 @@ def test_images_land_as_if_each_run_had_taken_place(spark, tmp_path):
     # Two calls land and log the same as one, and a further call adds nothing.
     store, lake = TableStore(spark, f"{tmp_path}/state"), f"{tmp_path}/lake"
     for last in (3, 8, 8):
-        land_missed_runs(store, frame, lake, "things", FIRST, FIRST + last * DAY)
+        land_missed_runs(store, {"things": frame}, lake, FIRST, FIRST + last * DAY)
     landed = read_lake(spark, f"{lake}/things").withColumn("batch", F.regexp_extract("source_file", "batch=([0-9]+)", 1))
     stamps = {(FIRST + run * DAY).strftime("%Y%m%d%H%M%S"): run for run in range(9)}
     assert sorted((stamps[r.batch], r.id, r.value) for r in landed.collect()) == sorted(played(images, 9))
