@@ -146,6 +146,21 @@ def category_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
     return category_sales(wh.purchase_data_latest, tops, wh.scd2_categories)
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """For every product, the five products most often bought in the same purchase."""
+    from shoplake.operators.reports import bought_together
+
+    wh, latest, _ = _shop(spark, root)
+    return bought_together(latest(wh.lake("purchase_items"), columns=["purchase", "product"]))
+
+
+def restated_sales(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's reported sales changed afterwards, through late purchases and through corrections."""
+    from shoplake.operators.reports import sales_restatements
+
+    return sales_restatements(Warehouse(spark, root).history("purchases"))
+
+
 def cohort_report(spark: SparkSession, root: str) -> DataFrame:
     """How many customers of each starting month buy again in later months, and what they spend."""
     from shoplake.operators.customers import customer_cohorts

@@ -614,7 +614,24 @@ _CATEGORY_SALES = (
     "CAST(sum(price_at_purchase * quantity) AS DECIMAL(18,3)) AS tokens_spent, count(*) AS items_count "
     "FROM fact LEFT JOIN tops ON origin = category_id AND moment = created_date GROUP BY ALL"
 )
-ADDED_SQL = {"category_sales": _CATEGORY_SALES, "review_quality": _REVIEWS, "category_daily_sales": _category_sales_sql(), "customer_cohorts": _COHORTS, "reconcile_spend": _SPEND,
+_TOGETHER = (
+    f"WITH {latest_cte('purchase_items')}, i AS (SELECT DISTINCT purchase, CAST(product AS BIGINT) AS p FROM li_purchase_items WHERE product IS NOT NULL), "
+    "n AS (SELECT a.p AS product_id, b.p AS other_id, count(*) AS purchases_together FROM i a JOIN i b ON a.purchase = b.purchase AND a.p <> b.p GROUP BY ALL) "
+    "SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY purchases_together DESC, other_id) AS rank FROM n QUALIFY rank <= 5"
+)
+_RESTATEMENTS = (
+    f"WITH {history_cte('purchases')}, months AS (SELECT unnest(generate_series(date_trunc('month', min(dwh_delta_date)), "
+    "date_trunc('month', max(dwh_delta_date)), INTERVAL 1 MONTH)) AS m FROM h_purchases), "
+    # Every report looks at the whole history again.
+    "known AS (SELECT m, h.*, min(dwh_delta_date) OVER (PARTITION BY m, id) >= m AS fresh FROM months JOIN h_purchases h "
+    "ON dwh_delta_date < m + INTERVAL 1 MONTH QUALIFY row_number() OVER (PARTITION BY m, id ORDER BY dwh_delta_date DESC) = 1), "
+    "sums AS (SELECT m, date_trunc('month', generated_datetime) AS g, sum(total_price) AS total, count(*) AS n, "
+    "COALESCE(sum(total_price) FILTER (fresh), 0) AS added FROM known GROUP BY ALL) "
+    "SELECT CAST(s.m AS DATE) AS report_month, CAST(s.g AS DATE) AS generated_month, s.total AS total_tokens_spent, s.n AS total_transactions_count, "
+    "s.added AS new_tokens, s.total - s.added - COALESCE(b.total, 0) AS corrected_tokens "
+    "FROM sums s LEFT JOIN sums b ON b.g = s.g AND b.m = s.m - INTERVAL 1 MONTH"
+)
+ADDED_SQL = {"bought_together": _TOGETHER, "sales_restatements": _RESTATEMENTS, "category_sales": _CATEGORY_SALES, "review_quality": _REVIEWS, "category_daily_sales": _category_sales_sql(), "customer_cohorts": _COHORTS, "reconcile_spend": _SPEND,
              "extract_created_rows": _CREATED}
 
 

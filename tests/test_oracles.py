@@ -32,6 +32,8 @@ JOBS = {
     "daily_sales": jobs.daily_sales_series,
     "monthly_sales": jobs.monthly_sales_series,
     "category_daily_sales": jobs.category_sales_series,
+    "bought_together": jobs.products_bought_together,
+    "sales_restatements": jobs.restated_sales,
     "category_sales": jobs.category_sales_by_month,
     "customer_cohorts": jobs.cohort_report,
     "review_quality": jobs.review_report,
