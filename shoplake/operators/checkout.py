@@ -33,15 +33,13 @@ from shoplake.sources.store import stored
 MONEY = "decimal(20,3)"
 
 
-def carts_at_checkout(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Checkout requests and the cart lines each one sees.
+def adds_with_ends(r: DataFrame) -> DataFrame:
+    """Valid cart adds of the unique requests ``r`` with what may end them.
 
-    An add lands in the first checkout of its user after it, unless the line
-    is removed in between. Returns ``(checkouts, lines)``; lines carry
-    ``request_id`` of the checkout, ``product_id`` and summed ``quantity``.
+    ``_next_co`` is the position of the user's next checkout, ``_next_rm`` that of the next removal of the cart line;
+    each is NULL if there is none.
     """
-    r = unique_requests(requests)
-    checkouts = r.where(F.col("action") == "checkout").select("request_id", "user_id", "address_id", "ts", "pos")
+    checkouts = r.where(F.col("action") == "checkout")
     adds = _valid_adds(r).select("request_id", "user_id", "product_id", F.col("quantity").cast("long"), "pos")
     removes = r.where((F.col("action") == "cart_remove") & F.col("product_id").isNotNull())
 
@@ -57,10 +55,20 @@ def carts_at_checkout(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
         removes.select("request_id", "user_id", "product_id", "pos", F.col("pos").alias("_rm")))
     next_rm = next_marked(ev2, ["user_id", "product_id"], "pos", "_rm", day, "_next_rm")
     next_rm = next_rm.where(F.col("_rm").isNull()).select("request_id", "_next_rm")
+    return adds.join(next_co, "request_id").join(next_rm, "request_id")
+
+
+def carts_at_checkout(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checkout requests and the cart lines each one sees.
 
-    placed = (adds.join(next_co, "request_id").join(next_rm, "request_id")
-              .where(F.col("_next_co").isNotNull()
-                     & (F.col("_next_rm").isNull() | (F.col("_next_rm") > F.col("_next_co")))))
+    An add lands in the first checkout of its user after it, unless the line
+    is removed in between. Returns ``(checkouts, lines)``; lines carry
+    ``request_id`` of the checkout, ``product_id`` and summed ``quantity``.
+    """
+    r = unique_requests(requests)
+    checkouts = r.where(F.col("action") == "checkout").select("request_id", "user_id", "address_id", "ts", "pos")
+    placed = adds_with_ends(r).where(F.col("_next_co").isNotNull()
+                                     & (F.col("_next_rm").isNull() | (F.col("_next_rm") > F.col("_next_co"))))
     lines = placed.groupBy(F.col("_next_co.request_id").alias("request_id"), "product_id").agg(
         F.sum("quantity").alias("quantity"))
     return checkouts, lines
@@ -191,3 +199,27 @@ def apply_spend(users: DataFrame, outcomes: DataFrame) -> DataFrame:
     return u.join(spent, "user_id", "left").select(
         "user_id", (F.col("total_purchased_amount") + s).alias("total_purchased_amount"),
         (F.col("available_tokens") - s).alias("available_tokens"))
+
+
+def sale_demand(requests: DataFrame, products: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per product, what became of all units that valid requests put into carts.
+
+    Every unit ends in one way: removed from the cart, sold, short (its cart was refused for want of stock, and this line
+    asked for more than there was at that moment), refused otherwise, or left in the cart. ``outcomes`` are those that
+    ``settle_checkouts`` gives for the same requests and ``products``. Products without a valid add have no row.
+    """
+    adds = stored(adds_with_ends(unique_requests(requests)))
+    bought = F.col("_next_co").isNotNull() & (F.col("_next_rm").isNull() | (F.col("_next_rm") > F.col("_next_co")))
+    rest = adds.where(~bought).select("product_id", "quantity", F.when(F.col("_next_rm").isNotNull(), "removed").otherwise("left").alias("end"))
+
+    lines = adds.where(bought).groupBy("product_id", F.col("_next_co").alias("pos")).agg(F.sum("quantity").alias("quantity"))
+    lines = lines.join(outcomes.select(F.col("request_id").alias("_checkout"), "outcome"), F.col("pos.request_id") == F.col("_checkout"))
+    lines = lines.join(products.select(F.col("id").alias("product_id"), F.col("stock").cast("long").alias("stock")), "product_id", "left")
+    # Stock at a checkout is what accepted carts before it left; hours keep a hot product from being one task.
+    hour, accepted = F.struct(F.to_date("pos.ts"), F.hour("pos.ts")), F.col("outcome") == "accepted"
+    lines = running_sum_before(lines, ["product_id"], "pos", F.col("quantity") * accepted.cast("int"), hour, "_sold")
+    short = (F.col("outcome") == "no_stock") & (F.col("quantity") > F.col("stock") - F.col("_sold"))
+    ends = rest.unionByName(lines.select("product_id", "quantity", F.when(accepted, "sold").when(short, "short").otherwise("refused").alias("end")))
+    return ends.groupBy("product_id").agg(F.sum("quantity").alias("units_added"), *[
+        F.coalesce(F.sum(F.when(F.col("end") == end, F.col("quantity"))), F.lit(0)).alias(f"units_{end}")
+        for end in ("removed", "sold", "short", "refused", "left")])

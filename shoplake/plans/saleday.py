@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import iso_utc_text, utc_time
-from shoplake.operators.checkout import Settlement, settle_checkouts
+from shoplake.operators.checkout import Settlement, sale_demand, settle_checkouts
 from shoplake.operators.generate import sorted_positions
 from shoplake.operators.requests import item_owners, rating_count_changes
 from shoplake.plans.warehouse import Warehouse
@@ -98,3 +98,12 @@ def close_sale_day(spark: SparkSession, root: str, run_start: dt.datetime = dt.d
     after.use("history", store.write("product_history", after.history("products"), sort_key="dwh_sk"), "products")
     return store.write("products_summary", after.products_summary, sort_key="id").select(
         "id", "title", "price", "available_stock", "sales_count", "rating_count")
+
+
+def product_demand(spark: SparkSession, root: str) -> DataFrame:
+    """What became of the units of each product that the sale evening in ``sale_requests`` put into carts, lost demand included."""
+    wh, requests = Warehouse(spark, root), read_table(spark, root, "sale_requests")
+    products = latest_images(wh.lake("products"), columns=["title", "price", "stock"])
+    users = latest_images(wh.lake("users"), columns=["available_tokens"])
+    settled = settle_checkouts(requests, users, products, read_table(spark, root, "delivery_addresses"))
+    return sale_demand(requests, products, settled.outcomes)

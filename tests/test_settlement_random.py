@@ -7,7 +7,7 @@ users with limited tokens, carts checked out over several days.
 import datetime as dt
 import random
 
-from shoplake.operators.checkout import settle_checkouts
+from shoplake.operators.checkout import sale_demand, settle_checkouts
 
 REQ = ("request_id long, ts timestamp_ntz, user_id long, action string, product_id long, quantity int, "
        "purchase_item_id long, rating int, comment string, address_id long, city string, street string, "
@@ -67,18 +67,50 @@ def serial(users, products, rows):
     return out
 
 
+def unit_ends(products, rows, outcomes):
+    """Units of each product by how they ended, one request after another: added, removed, sold, short, refused, left."""
+    carts, used, ends = {}, {}, {}
+
+    def end(p, n, kind):
+        ends.setdefault(p, dict.fromkeys(("added", "removed", "sold", "short", "refused", "left"), 0))[kind] += n
+
+    for r in sorted(set(rows), key=lambda r: (r[1], r[0])):
+        rid, _, u, action, p, q = r[:6]
+        cart = carts.setdefault(u, {})
+        if action == "cart_add" and q >= 1:
+            cart[p] = cart.get(p, 0) + q
+            end(p, q, "added")
+        elif action == "cart_remove" and p in cart:
+            end(p, cart.pop(p), "removed")
+        elif action == "checkout":
+            for line, n in cart.items():
+                above = outcomes[rid] == "no_stock" and n > products[line][2] - used.get(line, 0)
+                end(line, n, "sold" if outcomes[rid] == "accepted" else "short" if above else "refused")
+            if outcomes[rid] == "accepted":
+                used |= {line: used.get(line, 0) + n for line, n in cart.items()}
+            carts[u] = {}
+    for cart in carts.values():
+        for p, n in cart.items():
+            end(p, n, "left")
+    return {p: tuple(found.values()) for p, found in ends.items()}
+
+
 def test_settlement_matches_serial_simulation(spark):
     for seed in (1, 2, 3):
         users, products, rows = make_log(seed)
         expected = serial(users, products, rows)
         assert "accepted" in expected.values() and "no_stock" in expected.values()
+        log = spark.createDataFrame(rows, REQ)
+        stock = spark.createDataFrame([(p, *v) for p, v in products.items()], "id long, title string, price double, stock int")
         got = settle_checkouts(
-            spark.createDataFrame(rows, REQ),
+            log,
             spark.createDataFrame(list(users.items()), "id long, available_tokens double"),
-            spark.createDataFrame([(p, *v) for p, v in products.items()],
-                                  "id long, title string, price double, stock int"),
+            stock,
             spark.createDataFrame([(100 + u, u, "c", "s", 1, "p") for u in users],
                                   "id long, user long, city string, street string, street_number int, "
                                   "phone_number string"),
         )
         assert {r.request_id: r.outcome for r in got.outcomes.collect()} == expected
+        ends = unit_ends(products, rows, expected)
+        assert all(sum(found[i] for found in ends.values()) for i in range(6))
+        assert {r.product_id: tuple(r)[1:] for r in sale_demand(log, stock, got.outcomes).collect()} == ends
