@@ -631,7 +631,16 @@ _RESTATEMENTS = (
     "s.added AS new_tokens, s.total - s.added - COALESCE(b.total, 0) AS corrected_tokens "
     "FROM sums s LEFT JOIN sums b ON b.g = s.g AND b.m = s.m - INTERVAL 1 MONTH"
 )
-ADDED_SQL = {"bought_together": _TOGETHER, "sales_restatements": _RESTATEMENTS, "category_sales": _CATEGORY_SALES, "review_quality": _REVIEWS, "category_daily_sales": _category_sales_sql(), "customer_cohorts": _COHORTS, "reconcile_spend": _SPEND,
+_CANCELLED = (
+    f"WITH {latest_cte('purchases')}, {latest_cte('purchase_items')}, {latest_cte('reviews')}, "
+    "o AS (SELECT DISTINCT purchase FROM deliveries d WHERE NOT EXISTS (FROM deliveries x WHERE x.purchase = d.purchase AND x.status <> 'Cancelled')), "
+    "i AS (SELECT id, purchase FROM li_purchase_items WHERE purchase IN (FROM o)), "
+    "gone AS (SELECT 'deliveries' AS table_name, id, purchase FROM deliveries WHERE purchase IN (FROM o) "
+    "UNION SELECT 'lake_purchases', id, id FROM li_purchases WHERE id IN (FROM o) UNION SELECT 'lake_purchase_items', id, purchase FROM i "
+    "UNION SELECT 'lake_reviews', r.id, i.purchase FROM li_reviews r JOIN i ON r.purchase_item = i.id) "
+    "SELECT table_name, CAST(id AS VARCHAR) AS row_id, CAST(purchase AS VARCHAR) AS purchase_id FROM gone"
+)
+ADDED_SQL = {"remove_cancelled_orders": _CANCELLED, "bought_together": _TOGETHER, "sales_restatements": _RESTATEMENTS, "category_sales": _CATEGORY_SALES, "review_quality": _REVIEWS, "category_daily_sales": _category_sales_sql(), "customer_cohorts": _COHORTS, "reconcile_spend": _SPEND,
              "extract_created_rows": _CREATED}
 
 

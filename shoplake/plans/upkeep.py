@@ -1,4 +1,4 @@
-"""Jobs that keep the shop and its lake in order: purging test rows, catching up on missed extracts, erasing personal data.
+"""Jobs that keep the shop and its lake in order: purging test rows and cancelled orders, catching up on missed extracts, erasing personal data.
 
 Like all jobs, each takes a session and the folder of stored tables, and keeps what it writes in that folder's home.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.plans.jobs import LINK_COLUMNS
-from shoplake.plans.warehouse import Warehouse
+from shoplake.plans.warehouse import HISTORY_TABLES, Warehouse
 from shoplake.session import home_dir
 from shoplake.sources.backfill import land_missed_runs, run_log
 from shoplake.sources.erase import PERSONAL_COLUMNS, blank, erase_batches
@@ -75,3 +75,25 @@ def erase_deleted_users(spark: SparkSession, root: str) -> DataFrame:
         home = home_dir(spark, root, job)
         erase_batches(TableStore(spark, f"{home}/erasure"), f"{home}/lake/users", deleted, PERSONAL_COLUMNS)
     return store.write("lake_users", blank(users, deleted, "id", PERSONAL_COLUMNS))
+
+
+def remove_cancelled_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Delete cancelled orders with their deliveries, items and reviews; list every deleted row with its order.
+
+    The remaining rows of all four tables are stored. In the stored histories deleted rows keep their versions, but none is
+    current, and the daily and monthly sales stored beside them leave deleted purchases out.
+    """
+    from shoplake.operators.orders import cancelled_orders, without_current
+
+    wh, deliveries = Warehouse(spark, root), read_table(spark, root, "deliveries")
+    store = TableStore(spark, home_dir(spark, root, "cancelled_orders"))
+    links = {"purchases": [], "purchase_items": ["purchase"], "reviews": ["purchase_item"]}
+    deleted = store.write("deleted_rows", cancelled_orders(deliveries, *(latest_images(wh.lake(e), columns=c) for e, c in links.items())))
+    for name, rows in {"deliveries": deliveries, **{f"lake_{e}": wh.lake(e) for e in links}}.items():
+        store.write(name, rows.join(deleted.where(F.col("table_name") == name).select("id"), "id", "left_anti"))
+    for entity in links:
+        history = without_current(wh.history(entity), deleted.where(F.col("table_name") == f"lake_{entity}"))
+        wh.use("history", store.write(HISTORY_TABLES[entity], history, sort_key="dwh_sk"), entity)
+    store.write("daily_sales", wh.daily_sales, sort_key="generated_day")
+    store.write("monthly_sales", wh.monthly_sales, sort_key="generated_month")
+    return deleted.select("table_name", F.col("id").cast("string").alias("row_id"), F.col("purchase").cast("string").alias("purchase_id"))

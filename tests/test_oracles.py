@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplake.plans import jobs
+from shoplake.plans import jobs, upkeep
 from shoplake.plans.oracle_sql import oracle_queries
 from tests.compare import duck, rows, sql_rows
 
@@ -66,6 +66,7 @@ JOBS = {
     "warehouse_build": jobs.build_all,
     "publish_views": jobs.published_views,
     "export_csv": jobs.exported_views,
+    "remove_cancelled_orders": upkeep.remove_cancelled_orders,
     "assign_round_robin": jobs.items_to_products_round_robin,
     "forecast_training_set": jobs.forecast_features,
     "naive_forecast_metrics": jobs.forecast_naive_metrics,
