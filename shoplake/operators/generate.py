@@ -11,6 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shoplake.functions.columns import iso_utc_text
+from shoplake.operators.conform import MEASURES
+from shoplake.sources.tables import LAKE_SCHEMAS
 
 # Relative weights of the synthetic business time.
 YEAR_WEIGHTS = {2023: 0.5, 2024: 0.8, 2025: 1.1}
@@ -86,68 +91,56 @@ def assign_round_robin(children: DataFrame, parents: DataFrame, child_id: str =
     return c.withColumn("_j", F.pmod(F.col("_i"), n)).join(p, "_j", "inner").select("id", "parent_id")
 
 
-def _pick(u: Column, lo: float, hi: float) -> Column:
-    return F.lit(lo) + u * F.lit(hi - lo)
-
-
-def _int_between(seed: int, key: str, field: str, lo: int, hi: int) -> Column:
-    return (F.lit(lo) + F.floor(uniform(seed, key, field) * (hi - lo + 1))).cast("int")
+def whole_number(seed: int, key, field: str, low: int, high: int) -> Column:
+    """A uniform whole number from ``low`` to ``high``, determined by seed, key and field only."""
+    return (F.lit(low) + F.floor(uniform(seed, key, field) * (high - low + 1))).cast("int")
 
 
-def generate_tables(spark: SparkSession, counts: dict[str, int], seed: int, id_base: int,
-                    users: DataFrame, categories: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """Linked load-test rows for users, categories, products, purchases, items and reviews.
+def generate_shop(spark: SparkSession, counts: dict[str, int], seed: int = 42, first: int = 1) -> dict[str, DataFrame]:
+    """A complete made-up shop: brands, and the six landed entities with every column of their lake tables.
 
-    New ids start above ``id_base``. Products rotate over existing and new
-    categories; each review creates its item and each item creates its
-    purchase, whose total is the item's line total. All rows are flagged
-    ``is_auto_generated``.
+    ``counts`` names the number of users, brands, categories, products and reviews. Each review has an item, and each
+    item a purchase, of its own. Ids of every table start at ``first``, and links hand out parents in rotation, so a row
+    follows from its id and the seed alone: no table is joined or sorted, however large it is. A link to an empty table is
+    NULL. An item's price is that of its quantity, and so is its purchase's total.
     """
-    def rows(n: int, salt: int) -> DataFrame:
-        return spark.range(n).select((F.col("id") + F.lit(id_base + salt)).alias("id"))
-
-    created = F.make_timestamp_ntz(F.lit(2025), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    audit = [created.alias("created_date"), created.alias("updated_date"), F.lit(True).alias("is_auto_generated")]
-    u = rows(counts.get("users", 0), 0).select(
-        "id", F.concat(F.lit("user_"), F.col("id").cast("string")).alias("username"),
-        F.round(_pick(uniform(seed, "id", "tokens"), 0, 20000), 2).alias("available_tokens"), *audit)
-    c = rows(counts.get("categories", 0), 10_000_000).select(
-        "id", F.concat(F.lit("Category "), F.col("id").cast("string")).alias("title"),
-        F.lit(True).alias("is_main_category"), F.lit(True).alias("is_active"), *audit)
-    c = c.withColumn("slug", F.regexp_replace(F.lower(F.trim("title")), r"[^a-z0-9]+", "-"))
-    p = rows(counts.get("products", 0), 20_000_000).select(
-        "id", F.concat(F.lit("Product "), F.col("id").cast("string")).alias("title"),
-        F.round(_pick(uniform(seed, "id", "price"), 250, 4500), 2).alias("price"),
-        _int_between(seed, "id", "stock", 0, 250).alias("stock"),
-        F.round(_pick(uniform(seed, "id", "rating"), 0, 5), 2).alias("rating"),
-        _int_between(seed, "id", "rating_count", 0, 900).alias("rating_count"),
-        _int_between(seed, "id", "sales_count", 0, 1000).alias("sales_count"), F.lit(True).alias("is_active"), *audit)
-    all_categories = categories.select("id").unionByName(c.select("id"))
-    p = p.join(assign_round_robin(p, all_categories).withColumnRenamed("parent_id", "category"), "id", "left")
-    all_users = users.select("id").unionByName(u.select("id"))
-    all_products = products.select("id").unionByName(p.select("id"))
-    reviews = rows(counts.get("reviews", 0), 30_000_000).select(
-        "id", _int_between(seed, "id", "rating", 1, 5).alias("rating"), *audit)
-    items = reviews.select((F.col("id") + F.lit(10_000_000)).alias("id"), "created_date", "updated_date",
-                           "is_auto_generated")
-    items = items.join(assign_round_robin(items, all_products).withColumnRenamed("parent_id", "product"), "id", "left")
-    items = items.join(p.select(F.col("id").alias("product"), "price", "title").unionByName(
-        products.select(F.col("id").alias("product"), F.col("price").cast("double"), "title")), "product", "left")
-    items = items.select("id", "product", F.col("title").alias("product_name"),
-                         F.col("price").alias("price_at_purchase"),
-                         _int_between(seed, "id", "quantity", 1, 5).alias("quantity"),
-                         (F.col("id") + F.lit(10_000_000)).alias("purchase"),
-                         "created_date", "updated_date", "is_auto_generated")
-    purchases = items.select(F.col("purchase").alias("id"),
-                             (F.col("price_at_purchase") * F.col("quantity")).alias("total_price"),
-                             F.lit(False).alias("is_invalid"), "created_date", "updated_date", "is_auto_generated",
-                             seasonal_time(seed, F.col("purchase")).alias("generated_date"))
-    purchases = purchases.join(assign_round_robin(purchases, all_users).withColumnRenamed("parent_id", "user"),
-                               "id", "left")
-    reviews = reviews.select("id", "rating", (F.col("id") + F.lit(10_000_000)).alias("purchase_item"),
-                             "created_date", "updated_date", "is_auto_generated")
-    reviews = reviews.join(items.select(F.col("id").alias("purchase_item"), "product"), "purchase_item", "left") \
-                     .join(purchases.select(F.col("id").alias("_p"), "user"),
-                           F.col("purchase_item") + F.lit(10_000_000) == F.col("_p"), "left").drop("_p")
-    return {"users": u, "categories": c, "products": p, "purchases": purchases, "purchase_items": items,
-            "reviews": reviews}
+    row = F.col("id")
+
+    def rotating(parent: str, child=row) -> Column:
+        n = counts.get(parent, 0)
+        return (F.lit(first) + F.pmod(child - first, F.lit(n))).cast("long") if n else F.lit(None).cast("long")
+
+    def text(start: str, key=row) -> Column:
+        return F.concat(F.lit(start), key.cast("string"))
+
+    def number(field: str, low: int, high: int, key=row) -> Column:
+        return whole_number(seed, key, field, low, high)
+
+    at = iso_utc_text(seasonal_time(seed, row))
+    audit = {"created_date": at, "updated_date": at, "generated_date": at, "is_auto_generated": F.lit(True)}
+    yes, no = F.lit(True), F.lit(False)
+    product = rotating("products")
+    total = number("quantity", 1, 5) * number("price", 250, 4500, product)
+    measures = {m: number(m, 1, 60).cast("string") for m in MEASURES}
+    values = {
+        "users": {
+            "username": text("user_"), "email": F.concat(text("user_"), F.lit("@example.com")), "first_name": text("First "), "last_name": text("Last "),
+            "phone_number": F.concat(F.lit("555"), F.lpad(row.cast("string"), 9, "0")), "last_login": at, "date_joined": at, "is_superuser": no,
+            "is_staff": no, "is_active": yes, "is_deleted": no, "is_api_user": no, "total_purchased_amount": F.lit(0), "available_tokens": number("tokens", 0, 20000)},
+        "categories": {"title": text("Category "), "description": text("Made-up category "), "is_main_category": yes, "is_active": yes, "parent_category": F.lit(None)},
+        "products": {
+            "title": text("Product "), "description": text("Made-up product "), "price": number("price", 250, 4500), "rating": number("rating", 0, 500) / 100,
+            "stock": number("stock", 0, 250), "rating_count": number("rating_count", 0, 900), "sales_count": number("sales_count", 0, 1000),
+            "warranty": number("warranty", 0, 36), "brand": rotating("brands"), "category": rotating("categories"), "is_active": yes, **measures},
+        "purchases": {"user": rotating("users"), "total_price": total, "is_invalid": no},
+        "purchase_items": {"purchase": row, "product": product, "product_name": text("Product ", product), "price_at_purchase": total, "quantity": number("quantity", 1, 5)},
+        "reviews": {"user": rotating("users"), "purchase_item": row, "product": product, "rating": number("stars", 1, 5), "comment": text("Made-up review ")},
+    }
+    sizes = counts | dict.fromkeys(("purchases", "purchase_items"), counts.get("reviews", 0))
+    ids = {name: spark.range(first, first + sizes.get(name, 0)) for name in ("brands", *values)}
+    shop = {"brands": ids["brands"].select("id", text("Brand ").alias("title"), text("Made-up brand ").alias("description"), *[c.alias(n) for n, c in audit.items()])}
+    for entity, own in values.items():
+        landed = [f for f in T.StructType.fromDDL(LAKE_SCHEMAS[entity]) if f.name != "source_file"]
+        found = {"id": row} | own | audit
+        shop[entity] = ids[entity].select(*[found[f.name].cast(f.dataType).alias(f.name) for f in landed])
+    return shop

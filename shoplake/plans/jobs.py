@@ -714,30 +714,6 @@ def items_to_products_round_robin(spark: SparkSession, root: str) -> DataFrame:
     return assign_round_robin(wh.lake("purchase_items"), wh.lake("products"))
 
 
-def generated_shop_tables(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Generate load-test tables as large as the current shop, store them, and report their sizes."""
-    from shoplake.operators.generate import generate_tables
-
-    wh, latest, _ = _shop(spark, root)
-    users = latest(wh.lake("users"), columns=["available_tokens"])
-    cats = latest(wh.lake("categories"), columns=["title"])
-    prods = latest(wh.lake("products"), columns=["title", "price"])
-    sizes = users.agg(F.count(F.lit(1)).alias("u")).crossJoin(cats.agg(F.count(F.lit(1)).alias("c"))) \
-                 .crossJoin(prods.agg(F.count(F.lit(1)).alias("p"))).first()
-    base = max(r[0] or 0 for r in (users.agg(F.max("id")).first(), prods.agg(F.max("id")).first(),
-                                   cats.agg(F.max("id")).first())) + 1
-    counts = {"users": sizes.u, "categories": sizes.c, "products": sizes.p, "reviews": sizes.u * 2}
-    tables = generate_tables(spark, counts, seed, int(base), users, cats, prods)
-    store = TableStore(spark, home_dir(spark, root, "generated"))
-    out = None
-    for name, df in tables.items():
-        written = store.write(name, df, sort_key="id")
-        c = written.agg(F.count(F.lit(1)).alias("rows"), F.min("id").alias("min_id"), F.max("id").alias("max_id")) \
-                   .select(F.lit(name).alias("table_name"), "rows", "min_id", "max_id")
-        out = c if out is None else out.unionByName(c)
-    return out
-
-
 def delete_flagged_users(spark: SparkSession, root: str) -> DataFrame:
     """Propagate deleting every user whose current image is flagged deleted."""
     from shoplake.operators.deletes import apply_deletes
