@@ -3,10 +3,9 @@
 A rolling hash over the text's bytes decides where chunks end, so passages that
 documents share fall into the same chunks wherever they stand. A task encodes
 each chunk it meets once and remembers it. Tokens near a cut may depend on both
-sides, so a chunk's own tokens only hold between its first and last white space,
-where the tokenizer starts afresh. The text around a cut is encoded again as one
-piece, reaching on over further chunks until it meets white space on either
-side; from there both encodings agree exactly.
+sides, so the words around every cut are encoded again as one piece. The join is
+mended once the new encoding agrees exactly with both chunks where it meets
+them; until then more words are taken, and in the end the whole text.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,9 +24,11 @@ from pyspark.sql import types as T
 from shoplake.llm.common import kept, map_texts, pieces, table
 
 #: Mean bytes of a chunk, and the bytes that the rolling hash sees.
-CHUNK, WINDOW = 512, 8
-#: Bytes of chunks, and number of words, that a task remembers; beyond that the older half is forgotten.
-CHUNK_BYTES, WORDS = 16 << 20, 200_000
+CHUNK, WINDOW = 2048, 8
+#: Bytes of chunks, and number of joins, that a task remembers; beyond that the older half is forgotten.
+CHUNK_BYTES, JOINS = 16 << 20, 50_000
+#: Whole words on either side of a cut that are encoded again: at first, and if that does not agree with the chunks.
+REACH = (1, 8)
 _GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
@@ -64,8 +66,31 @@ class Recent(dict):
             self.clear()
 
 
+def chunks_of(data: bytes) -> list[bytes]:
+    """``data`` in chunks that end at whole characters; one with too few words for two joins goes on to the next cut."""
+    found, start = [], 0
+    for stop in cuts(data) if data else ():
+        if stop < len(data) and (data[stop] & 0xC0 == 0x80 or len(data[start:stop].split(None, 4)) < 5):
+            continue
+        found.append(data[start:stop])
+        start = stop
+    return found
+
+
+def first_words(chunk: bytes, n: int) -> bytes:
+    """The start of ``chunk`` up to the end of the ``n`` words after its first, which may be a part of a word."""
+    parts = chunk.split(None, n + 1)
+    return chunk[: len(chunk) - len(parts[-1])].rstrip() if len(parts) == n + 2 else chunk
+
+
+def last_words(chunk: bytes, n: int) -> bytes:
+    """The end of ``chunk`` from the white space before the ``n`` words before its last, which may be a part of a word."""
+    parts = chunk.rsplit(None, n + 1)
+    return chunk[len(parts[0]) :] if len(parts) == n + 2 else chunk
+
+
 class Encoder:
-    """Encodes whole texts with a tokenizer that drops white space and treats it as a boundary."""
+    """Encodes whole texts with a tokenizer, each chunk once."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
@@ -74,80 +99,79 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.chunks, self.words = Recent(CHUNK_BYTES), Recent(WORDS)
+        self.chunks, self.joins = Recent(CHUNK_BYTES), Recent(JOINS)
 
-    def _join(self, words: list[bytes]) -> bytes:
-        return b"".join([self.words[w] for w in words])
+    def _ids(self, texts: list[bytes]) -> list[bytes]:
+        out = []
+        for start in range(0, len(texts), 32):  # the tokenizer's results are large until only the ids are kept
+            part = [t.decode() for t in texts[start : start + 32]]
+            out += [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        return out
+
+    def _learn(self, memory: Recent, texts: set, pieces_of, size_of) -> None:
+        """Encode the pieces of those ``texts`` that ``memory`` lacks, and remember them."""
+        new = [t for t in texts if not memory.has(t)]
+        found = iter(self._ids([piece for t in new for piece in pieces_of(t)]))
+        for t in new:
+            memory.put(t, tuple(next(found) for _ in pieces_of(t)), size_of(t))
+
+    def _mended(self, chunks: list[bytes], reach: int) -> bytes | None:
+        """The tokens of a text of these chunks, or none if a join does not agree with the chunks beside it."""
+        out, skip = [], 0
+        for left, right in zip(chunks, chunks[1:]):
+            before, after = last_words(left, reach), first_words(right, reach)
+            old_left, old_right, new = self.joins[before, after]
+            (ids,), (following,) = self.chunks[left], self.chunks[right]
+            agree = old_left and old_right and ids.endswith(old_left) and following.startswith(old_right) and new[:4] == old_left[:4] and new[-4:] == old_right[-4:]
+            if not agree or skip + len(old_left) > len(ids):
+                return None
+            out += [ids[skip : len(ids) - len(old_left)], new]
+            skip = len(old_right)
+        return b"".join([*out, self.chunks[chunks[-1]][0][skip:]])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit numbers."""
         self.chunks.tidy()
-        self.words.tidy()
-        plans, fresh, chunks = [], set(), {}
-        for text in texts:
-            data, plan, open_, start = text.encode("utf-8", "replace"), [], b"", 0
-            for stop in cuts(data) if data else ():
-                chunk = data[start:stop]
-                start = stop
-                parts = chunk.split(None, 1)
-                # What stands before the first white space belongs to the join with the chunk before.
-                head = parts[0] if parts and not chunk[:1].isspace() else b""
-                if len(head) == len(chunk):
-                    open_ += chunk
-                    continue
-                body = chunk[len(head) :]
-                inner = body.rstrip() if body[-1:].isspace() else body[: len(body) - len(body.split()[-1])] if body.split() else b""
-                join = (open_ + head).split()
-                fresh.update(join)
-                plan.append((join, None))
-                open_ = b"" if body[-1:].isspace() else body[len(inner) :]
-                if inner and not self.chunks.has(inner) and inner not in chunks:
-                    chunks[inner] = inner.split()
-                    fresh.update(chunks[inner])
-                plan.append(((), inner))
-            join = open_.split()
-            fresh.update(join)
-            plan.append((join, None))
-            plans.append(plan)
-        fresh = [w for w in fresh if not self.words.has(w)]
-        for start in range(0, len(fresh), 5000):  # the tokenizer's results are large until only the ids are kept
-            part = fresh[start : start + 5000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False), strict=True):
-                self.words.put(word, np.array(found.ids, "<u4").tobytes(), 1)
-        new = {c: self._join(ws) for c, ws in chunks.items()}
-        out = []
-        for plan in plans:
-            out.append(b"".join([self._join(join) if inner is None else new[inner] if inner in new else self.chunks[inner] if inner else b"" for join, inner in plan]))
-        for chunk, found in new.items():
-            self.chunks.put(chunk, found, len(chunk) + len(found) + 200)
-        return out
+        self.joins.tidy()
+        split = [chunks_of(text.encode("utf-8", "replace")) for text in texts]
+        self._learn(self.chunks, {c for chunks in split for c in chunks}, lambda c: (c,), lambda c: 2 * len(c) + 200)
+        out: list[bytes | None] = [None if chunks else b"" for chunks in split]
+        for reach in REACH:
+            open_ = [i for i, found in enumerate(out) if found is None]
+            joins = {(last_words(a, reach), first_words(b, reach)) for i in open_ for a, b in zip(split[i], split[i][1:])}
+            self._learn(self.joins, joins, lambda j: (*j, j[0] + j[1]), lambda j: 1)
+            for i in open_:
+                out[i] = self._mended(split[i], reach)
+        return [self._ids([b"".join(chunks)])[0] if found is None else found for found, chunks in zip(out, split)]
 
 
 def _encoder(path: str) -> Encoder:
     return kept(("encoder", path), lambda: Encoder(path))
 
 
-def _tokens(path: str) -> list[str] | None:
+def _tokens(path: str) -> pa.Array | None:
     return kept(("tokens", path), lambda: _token_texts(path))
 
 
-def _token_texts(path: str) -> list[str] | None:
+def _token_texts(path: str) -> pa.Array | None:
     """Text of each token if the tokenizer decodes by joining them with spaces, else none."""
     from tokenizers import Tokenizer
 
     if json.loads(Path(path).read_text("utf-8"))["decoder"] is not None:
         return None
     tokenizer = Tokenizer.from_file(path)
-    return [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
+    return pa.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size(with_added_tokens=True))], pa.string())
 
 
-def _decode(path: str, coded: list[bytes]) -> list[str]:
-    """Text of each run of tokens. Texts are decoded one by one, as numbers in Python take many times their bytes."""
+def _decode(path: str, coded: list[bytes]) -> pa.Array:
+    """Text of each run of tokens."""
     texts = _tokens(path)
     if texts is None:
         decoder = _encoder(path).tokenizer
-        return [decoder.decode(np.frombuffer(t, "<u4").tolist(), skip_special_tokens=False) for t in coded]
-    return [" ".join([texts[i] for i in np.frombuffer(t, "<u4").tolist()]) for t in coded]
+        return pa.array([decoder.decode(np.frombuffer(t, "<u4").tolist(), skip_special_tokens=False) for t in coded], pa.string())
+    ends = np.cumsum([0, *(len(t) // 4 for t in coded)]).astype(np.int32)
+    found = texts.take(pa.array(np.frombuffer(b"".join(coded), "<u4")))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), found), " ")
 
 
 def encode(docs: DataFrame, path: str, keep: list[str]) -> DataFrame:
@@ -169,7 +193,7 @@ def decode(encoded: DataFrame, path: str, keep: list[str]) -> DataFrame:
         for batch in batches:
             for piece in pieces(batch, "__tokens"):
                 found = _decode(path, [t or b"" for t in piece.column("__tokens").to_pylist()])
-                yield pa.RecordBatch.from_arrays([*piece.columns[:-1], pa.array(found, pa.string())], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*piece.columns[:-1], found], names=schema.names)
 
     return own.mapInArrow(run, schema)
 

@@ -109,6 +109,26 @@ def test_simhash_groups_equal_brute_force(docs):
     assert {r.doc_id: (r.simhash % 2**64, r.component_id) for r in got} == {i: (prints[i], group[i]) for i in prints}
 
 
+def test_shared_chunks_are_encoded_once_and_joins_mended():
+    rng = random.Random(8)
+    words = ["naïve", "it's", "e\u0301te\u0301", "日本語の文", "x1234", "don't", "--", "🙂ok", "antidisestablishment", "\u00a0", "B.C."]
+    text = lambda n: "".join(rng.choice(words) + rng.choice([" ", " ", " ", "  ", "\n", "", "\t "]) for _ in range(n))
+    shared = text(6000)
+    encoder = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    plain = lambda t: np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes()
+    texts = [text(900) + shared + text(900), shared, "a" * 30_000, text(5) + "q" * 9000 + shared, " ", ""]
+    assert encoder.encode(texts[:1]) == [plain(texts[0])]
+    sent, encode = [], encoder._ids
+    encoder._ids = lambda new: sent.extend(new) or encode(new)
+    assert encoder.encode(texts[1:2]) == [plain(shared)]
+    assert sum(map(len, sent)) < len(shared.encode()) / 2
+    assert encoder.encode(texts) == [plain(t) for t in texts]
+    # A tokenizer that ties neighbouring words together never agrees at a join, so the text is encoded whole.
+    encoder = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder._ids = lambda new: [np.array([len(t), len(t) + 1], "<u4").tobytes() for t in new]
+    assert encoder.encode([shared]) == encoder._ids([shared.encode()])
+
+
 def test_tokens_equal_the_tokenizer_on_whole_texts(docs):
     from tokenizers import Tokenizer
 
