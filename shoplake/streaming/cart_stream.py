@@ -1,30 +1,25 @@
 """Cart contents kept current from a stream of shop requests, late ones included.
 
-Each user has a state in Spark's state store: the last checkout, the last removal
-of each product since, and the adds that are still after both. Resets only move
-forward, so an add that falls behind one is dead for good, and a late reset
-behind the current one changes nothing. A repeated add replaces itself, as adds
-are kept by request id. A micro-batch touches only the users whose requests it
-brings; their cart lines replace the old ones in a table cut into buckets by user.
+The state is a table of the requests that still count: each user's last checkout,
+the last removal of each product since, and the adds that are still after both.
+Resets only move forward, so an add that falls behind one is dead for good, and a
+late reset behind the current one changes nothing. A request that comes again
+counts once. State and cart lines are cut into buckets by user, and a micro-batch
+reads and writes only the buckets of the users whose requests it brings.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-from collections.abc import Iterable, Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplake.functions.columns import ntz_literal
 from shoplake.sources.store import BucketedTable, TableStore
 
 ADD, REMOVE, CHECKOUT = 0, 1, 2
-_NEVER = [-(2**63), 0]
 
 
 def cart_events(requests: DataFrame) -> DataFrame:
@@ -37,50 +32,40 @@ def cart_events(requests: DataFrame) -> DataFrame:
                                           F.coalesce("product_id", F.lit(0)).alias("product_id"), F.coalesce("quantity", F.lit(0)).cast("long").alias("quantity"))
 
 
-def update_cart(key: tuple[int], batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take a user's new requests into the state and return the cart as it is now: a line per product, or one without."""
-    checkout, removed, adds = json.loads(state.get[0]) if state.exists else (_NEVER, {}, {})
-    for batch in batches:
-        for request, at, kind, product, quantity in zip(*(batch[c].tolist() for c in ("request_id", "at", "kind", "product_id", "quantity")), strict=True):
-            if kind == ADD:
-                adds[str(request)] = [[at, request], product, quantity]
-            elif kind == REMOVE:
-                removed[str(product)] = max(removed.get(str(product), _NEVER), [at, request])
-            else:
-                checkout = max(checkout, [at, request])
-    removed = {p: at for p, at in removed.items() if at > checkout}
-    adds = {r: a for r, a in adds.items() if a[0] > checkout and a[0] > removed.get(str(a[1]), _NEVER)}
-    state.update((json.dumps([checkout, removed, adds]),))
-    lines: dict[int, int] = {}
-    for _, product, quantity in adds.values():
-        lines[product] = lines.get(product, 0) + quantity
-    lines = lines or {0: 0}
-    yield pd.DataFrame({"user_id": key[0], "product_id": list(lines), "quantity": list(lines.values())})
+def live_events(events: DataFrame) -> DataFrame:
+    """The events that can still change a cart: each user's last checkout, the last removal of each product since, and the adds after both."""
+    at = F.struct("at", "request_id")
+    kind, checkout, removed = F.col("kind"), F.col("_checkout"), F.col("_removed")
+    placed = events.repartition("user_id").dropDuplicates(["user_id", "request_id"]).withColumns({
+        "_removed": F.max(F.when(kind == REMOVE, at)).over(Window.partitionBy("user_id", "product_id")),
+        "_checkout": F.max(F.when(kind == CHECKOUT, at)).over(Window.partitionBy("user_id"))})
+    open_since = checkout.isNull() | (at > checkout)
+    live = (F.when(kind == CHECKOUT, at == checkout).when(kind == REMOVE, open_since & (at == removed))
+            .otherwise(open_since & (removed.isNull() | (at > removed))))
+    return placed.where(live).select(events.columns)
 
 
 def stream_cart_state(spark: SparkSession, source: str, schema: T.StructType, store_root: str, checkpoint: str,
                       max_files: int | None = None, buckets: int = 64) -> DataFrame:
     """Replay a stream of request files into stored cart lines; returns the final state."""
-    table = BucketedTable(TableStore(spark, store_root), "cart_state", "user_id", buckets)
-    columns = "user_id long, product_id long, quantity long"
+    store = TableStore(spark, store_root)
+    events, carts = (BucketedTable(store, name, "user_id", buckets) for name in ("cart_events", "cart_state"))
 
-    def apply(carts: DataFrame, batch_id: int) -> None:
-        carts = carts.persist()
-        if touched := table.touched(carts):
-            old = table.read(batch_id + 1, touched)
-            lines = carts.where("quantity > 0")
-            if old is not None:
-                lines = lines.unionByName(old.join(carts.select("user_id").distinct(), "user_id", "left_anti"))
-            table.write(lines, touched, batch_id + 1)
-        carts.unpersist()
+    def apply(requests: DataFrame, batch_id: int) -> None:
+        version, new = batch_id + 1, cart_events(requests).persist()
+        if touched := events.touched(new):
+            old = events.read(version, touched)
+            events.write(live_events(new if old is None else old.select(new.columns).unionByName(new)), touched, version)
+            # Users may be left without any line, but never without an event.
+            adds = events.read(version + 1, touched).where(F.col("kind") == ADD)
+            carts.write(adds.groupBy("user_id", "product_id").agg(F.sum("quantity").alias("quantity")), touched, version)
+        new.unpersist()
 
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    carts = cart_events(reader.parquet(source)).groupBy("user_id").applyInPandasWithState(
-        update_cart, columns, "state string", "update", GroupStateTimeout.NoTimeout)
-    q = (carts.writeStream.foreachBatch(apply).outputMode("update").option("checkpointLocation", checkpoint)
+    q = (reader.parquet(source).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    found = table.read()
-    return spark.createDataFrame([], columns) if found is None else found
+    found = carts.read()
+    return spark.createDataFrame([], "user_id long, product_id long, quantity long") if found is None else found

@@ -1,6 +1,7 @@
 """Steps that keep each task's share of the work bounded as tables grow."""
 
 from shoplake.operators.quality import orphans
+from shoplake.streaming.cart_stream import ADD, CHECKOUT, REMOVE, live_events
 
 
 def test_links_are_checked_in_all_tasks_however_small_the_ids(spark):
@@ -9,3 +10,11 @@ def test_links_are_checked_in_all_tasks_however_small_the_ids(spark):
     found = orphans(children, "carts", "user", parents)
     assert [tuple(r) for r in found.collect()] == [("carts", "user", "901", "77")]
     assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_cart_keeps_only_requests_that_still_count(spark):
+    events = spark.createDataFrame(
+        [(1, 1, 10, ADD, 7, 2), (1, 2, 20, CHECKOUT, 0, 0), (1, 3, 30, ADD, 7, 1), (1, 3, 30, ADD, 7, 1), (1, 4, 40, REMOVE, 7, 0),
+         (1, 5, 50, ADD, 7, 4), (1, 6, 15, REMOVE, 8, 0), (1, 7, 25, ADD, 8, 1), (1, 8, 5, CHECKOUT, 0, 0), (2, 9, 20, ADD, 7, 3)],
+        "user_id long, request_id long, at long, kind int, product_id long, quantity long")
+    assert sorted(r.request_id for r in live_events(events).collect()) == [2, 4, 5, 7, 9]
