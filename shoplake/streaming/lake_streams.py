@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.operators.conform import CONFORMERS
-from shoplake.operators.incremental import historize_incremental
+from shoplake.operators.history import historize
+from shoplake.operators.incremental import as_typed
 from shoplake.operators.sales import daily_series, period_totals
 from shoplake.sources.lake import read_lake_batches
 from shoplake.sources.store import BucketedTable, TableStore
@@ -43,13 +44,17 @@ def _run(stream: DataFrame, apply, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _history_step(table: BucketedTable, entity: str, batch: DataFrame, version: int) -> tuple[DataFrame | None, DataFrame, DataFrame]:
-    """Load one micro-batch; returns the touched buckets before and after it, and the touched ids."""
+def _history_step(table: BucketedTable, entity: str, batch: DataFrame, version: int) -> tuple[DataFrame | None, DataFrame]:
+    """Load one micro-batch; returns the touched buckets before and after it.
+
+    These buckets are written anew in any case, so all of their rows are ranked together with the new ones in one pass.
+    """
     typed = CONFORMERS[entity](read_lake_batches(batch))
     touched = table.touched(typed)
     before = table.read(version, touched)
-    table.write(historize_incremental(before, typed), touched, version)
-    return before, table.read(version + 1, touched), typed.select("id").distinct()
+    rows = typed if before is None else as_typed(before).select(typed.columns).unionByName(typed)
+    table.write(historize(rows), touched, version)
+    return before, table.read(version + 1, touched)
 
 
 def stream_history(spark: SparkSession, landing: str, schema: T.StructType, store_root: str, checkpoint: str,
@@ -74,7 +79,7 @@ def stream_daily_sales(spark: SparkSession, landing: str, schema: T.StructType,
                        max_files: int | None = None, buckets: int = 64) -> DataFrame:
     """Keep the daily sales series current as purchase batches land; returns the stored series.
 
-    Each micro-batch updates the purchase history, takes what the touched purchases counted before from the totals of
+    Each micro-batch updates the purchase history, takes what the touched buckets counted before from the totals of
     their days and adds what they count now. The series' windows are derived anew from the totals, one row per day.
     """
     store = TableStore(spark, store_root)
@@ -86,10 +91,10 @@ def stream_daily_sales(spark: SparkSession, landing: str, schema: T.StructType,
         if batch.isEmpty():
             batch.unpersist()
             return
-        before, after, ids = _history_step(table, "purchases", batch, batch_id + 1)
-        days = period_totals(after.join(ids, "id", "left_semi"), "day")
+        before, after = _history_step(table, "purchases", batch, batch_id + 1)
+        days = period_totals(after, "day")
         if before is not None:
-            old = period_totals(before.join(ids, "id", "left_semi"), "day")
+            old = period_totals(before, "day")
             days = days.unionByName(old.select("generated_day", *((-F.col(c)).alias(c) for c in totals)))
         known = store.read("daily_totals", before=batch_id + 1)
         days = days if known is None else known.unionByName(days)

@@ -1,6 +1,7 @@
 """Steps that keep each task's share of the work bounded as tables grow."""
 
 from shoplake.operators.quality import orphans
+from shoplake.sources.store import TableStore
 from shoplake.streaming.cart_stream import ADD, CHECKOUT, REMOVE, live_events
 
 
@@ -18,3 +19,8 @@ def test_a_cart_keeps_only_requests_that_still_count(spark):
          (1, 5, 50, ADD, 7, 4), (1, 6, 15, REMOVE, 8, 0), (1, 7, 25, ADD, 8, 1), (1, 8, 5, CHECKOUT, 0, 0), (2, 9, 20, ADD, 7, 3)],
         "user_id long, request_id long, at long, kind int, product_id long, quantity long")
     assert sorted(r.request_id for r in live_events(events).collect()) == [2, 4, 5, 7, 9]
+
+
+def test_hashed_keys_take_half_their_length_on_disk(spark, tmp_path):
+    TableStore(spark, str(tmp_path)).write("keys", spark.range(50_000).selectExpr("md5(cast(id as string)) as dwh_sk").coalesce(1))
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 50_000 * 24
