@@ -1,5 +1,6 @@
 """Steps that keep each task's share of the work bounded as tables grow."""
 
+from shoplake.functions.columns import utc_time
 from shoplake.operators.quality import orphans
 from shoplake.sources.store import TableStore
 from shoplake.streaming.cart_stream import ADD, CHECKOUT, REMOVE, live_events
@@ -24,3 +25,9 @@ def test_a_cart_keeps_only_requests_that_still_count(spark):
 def test_hashed_keys_take_half_their_length_on_disk(spark, tmp_path):
     TableStore(spark, str(tmp_path)).write("keys", spark.range(50_000).selectExpr("md5(cast(id as string)) as dwh_sk").coalesce(1))
     assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 50_000 * 24
+
+
+def test_times_are_read_alike_with_and_without_a_zone(spark):
+    texts = ["2024-03-01T10:00:00.5Z", "2024-03-01 10:00:00.5", "2024-03-01T12:00:00.5+02:00", "2024-02-30T10:00:00Z", "soon"]
+    times = spark.createDataFrame([(t,) for t in texts], "text string").select(utc_time("text").cast("string"))
+    assert [r[0] for r in times.collect()] == ["2024-03-01 10:00:00.5"] * 3 + [None] * 2
