@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from shoplake.functions.columns import iso_utc_text, utc_time
 from shoplake.operators.generate import sorted_positions
+from shoplake.sources.store import TableStore
 
 # Columns the extract never writes, per entity.
 PRIVATE_COLUMNS = {
@@ -64,8 +65,8 @@ def as_extracted(rows: DataFrame, entity: str) -> DataFrame:
     return df.select(*[iso_utc_text(utc_time(c)).alias(c) if c in TIME_COLUMNS else F.col(c) for c in df.columns])
 
 
-def extract_changed(shop: DataFrame, entity: str, watermark: str | None = None) -> DataFrame:
-    """Shop rows with ``updated_date`` at or after the watermark, as extract rows.
+def changed_rows(shop: DataFrame, entity: str, watermark: str | None = None) -> DataFrame:
+    """Shop rows with ``updated_date`` at or after the watermark, as extract rows in no order.
 
     Times are written back as UTC ISO text. The filter is on a column of the
     shop table, so it reaches the scan as a pushed predicate where the store
@@ -79,8 +80,13 @@ def extract_changed(shop: DataFrame, entity: str, watermark: str | None = None)
         if WRITTEN in df.columns:
             changed = F.greatest(changed, F.col(WRITTEN))
         df = df.where(changed >= F.lit(bound.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
-    out = as_extracted(df.drop(WRITTEN), entity)
-    return out.withColumn("_order", utc_time("updated_date")).orderBy("_order", "id").drop("_order")
+    return as_extracted(df.drop(WRITTEN), entity)
+
+
+def extract_changed(shop: DataFrame, entity: str, watermark: str | None = None) -> DataFrame:
+    """``changed_rows`` in the order that readers get them: by ``updated_date``, then id."""
+    rows = changed_rows(shop, entity, watermark)
+    return rows.withColumn("_order", utc_time("updated_date")).orderBy("_order", "id").drop("_order")
 
 
 def extract_created(shop: DataFrame, entity: str, created_after: str | None = None,
@@ -108,15 +114,16 @@ def batch_path(lake_root: str, entity: str, run_start: dt.datetime) -> str:
 
 
 def land_batch(rows: DataFrame, lake_root: str, entity: str, run_start: dt.datetime) -> bool:
-    """Write the batch under its stamped folder; nothing is written when it is empty.
+    """Write the batch under its stamped folder; there is no folder when it is empty.
 
-    Emptiness is a one-row probe, not a count. A retry of the same run
-    overwrites only its own folder. Returns whether a batch was written.
+    The folder is written as a partition, which only rows create, so that they
+    need not be computed once more to see whether there are any. A retry of the
+    same run overwrites only its own folder. Returns whether there is a batch.
     """
-    if rows.isEmpty():
-        return False
-    rows.write.mode("overwrite").parquet(batch_path(lake_root, entity, run_start))
-    return True
+    batch = rows.withColumn("batch", F.lit(stamp(run_start)))
+    batch.write.partitionBy("batch").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{lake_root.rstrip('/')}/{entity}")
+    fs, folder = TableStore(rows.sparkSession, lake_root)._fs(batch_path(lake_root, entity, run_start))
+    return fs.exists(folder)
 
 
 def current_watermarks(spark: SparkSession, state_path: str) -> DataFrame:
@@ -147,12 +154,11 @@ def ingest_incremental(spark: SparkSession, shop: DataFrame, lake_root: str, sta
     where it was.
     """
     mark = read_watermark(spark, state_path, entity) if watermark is STORED else watermark
-    rows = extract_changed(shop, entity, mark)
-    land_batch(rows, lake_root, entity, run_start)
+    land_batch(changed_rows(shop, entity, mark), lake_root, entity, run_start)
     record = spark.createDataFrame(
         [(entity, run_start.strftime("%Y-%m-%dT%H:%M:%SZ"), run_start)], WATERMARK_SCHEMA)
     record.write.mode("append").parquet(state_path)
-    return rows
+    return extract_changed(shop, entity, mark)
 
 
 def page_size(size) -> int:

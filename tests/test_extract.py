@@ -103,3 +103,20 @@ def test_streamed_rows_take_their_batch_from_the_file_path(spark, tmp_path):
              .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()
     assert "batch=20240101060000" in spark.table("landed").first()["source_file"]
+
+
+def test_a_batch_is_computed_once(spark, tmp_path):
+    from shoplake.sources.extract import land_batch
+
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(i):
+        computed.add(1)
+        return i
+
+    rows = spark.range(0, 40, 1, 4).select(counted("id").alias("id"))
+    assert land_batch(rows, str(tmp_path), "users", dt.datetime(2024, 2, 1, 6))
+    assert computed.value == 40
+    assert not land_batch(spark.range(0), str(tmp_path), "users", dt.datetime(2024, 2, 2, 6))
+    assert [p.name for p in (tmp_path / "users").glob("batch=*")] == ["batch=20240201060000"]
