@@ -95,7 +95,7 @@ def close_sale_day(spark: SparkSession, root: str, run_start: dt.datetime = dt.d
         if land_batch(rows.drop("source_file"), f"{home}/lake", entity, run_start) and entity in lakes:
             lakes[entity] = lakes[entity].unionByName(read_lake(spark, f"{home}/lake/{entity}", LAKE_SCHEMAS[entity]), allowMissingColumns=True)
     after = Warehouse(spark, lakes=lakes)
-    after.use("history", store.write("product_history", after.history("products"), sort_key="dwh_sk"), "products")
+    after.use("history", store.write("product_history", after.history("products"), sort_key="id"), "products")
     return store.write("products_summary", after.products_summary, sort_key="id").select(
         "id", "title", "price", "available_stock", "sales_count", "rating_count")
 

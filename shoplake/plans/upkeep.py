@@ -93,7 +93,7 @@ def remove_cancelled_orders(spark: SparkSession, root: str) -> DataFrame:
         store.write(name, rows.join(deleted.where(F.col("table_name") == name).select("id"), "id", "left_anti"))
     for entity in links:
         history = without_current(wh.history(entity), deleted.where(F.col("table_name") == f"lake_{entity}"))
-        wh.use("history", store.write(HISTORY_TABLES[entity], history, sort_key="dwh_sk"), entity)
+        wh.use("history", store.write(HISTORY_TABLES[entity], history, sort_key="id"), entity)
     store.write("daily_sales", wh.daily_sales, sort_key="generated_day")
     store.write("monthly_sales", wh.monthly_sales, sort_key="generated_month")
     return deleted.select("table_name", F.col("id").cast("string").alias("row_id"), F.col("purchase").cast("string").alias("purchase_id"))

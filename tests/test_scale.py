@@ -31,3 +31,13 @@ def test_times_are_read_alike_with_and_without_a_zone(spark):
     texts = ["2024-03-01T10:00:00.5Z", "2024-03-01 10:00:00.5", "2024-03-01T12:00:00.5+02:00", "2024-02-30T10:00:00Z", "soon"]
     times = spark.createDataFrame([(t,) for t in texts], "text string").select(utc_time("text").cast("string"))
     assert [r[0] for r in times.collect()] == ["2024-03-01 10:00:00.5"] * 3 + [None] * 2
+
+
+def test_histories_are_stored_without_sorting_them_again(spark):
+    from shoplake.operators.history import historize
+    from shoplake.plans.build import SORT_KEYS
+
+    typed = spark.sql("select '1' as id, timestamp_ntz'2024-01-01 06:00:00' as dwh_batch_datetime, '20240101060000' as dwh_batch_datetime_str, "
+                      "timestamp_ntz'2024-01-01 05:00:00' as updated_date, rand() as price")
+    plan = historize(typed).sortWithinPartitions(SORT_KEYS["user_history"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
