@@ -17,7 +17,7 @@ from shoplake.session import home_dir
 from shoplake.sources.backfill import land_missed_runs, run_log
 from shoplake.sources.erase import PERSONAL_COLUMNS, blank, erase_batches
 from shoplake.sources.lake import latest_images
-from shoplake.sources.store import TableStore
+from shoplake.sources.store import TableStore, stored
 from shoplake.sources.tables import LAKE_ENTITIES, read_table
 
 SHOP_TABLES = ("delivery_addresses", "deliveries", "carts", "cart_entries")
@@ -32,7 +32,8 @@ def purge_generated_rows(spark: SparkSession, root: str) -> DataFrame:
 
     wh = Warehouse(spark, root)
     shop = {t: read_table(spark, root, t) for t in SHOP_TABLES}
-    links = shop | {f"lake_{e}": latest_images(wh.lake(e), columns=[*LINK_COLUMNS[e], "is_auto_generated"]) for e in LAKE_ENTITIES}
+    # Read both for the links and for the wanted rows, so they are looked up in the lake once.
+    links = shop | {f"lake_{e}": stored(latest_images(wh.lake(e), columns=[*LINK_COLUMNS[e], "is_auto_generated"])) for e in LAKE_ENTITIES}
     wanted = reduce(DataFrame.unionByName, [links[f"lake_{e}"].where("is_auto_generated").select(F.lit(f"lake_{e}").alias("table_name"), "id")
                                             for e in LAKE_ENTITIES])
     store = TableStore(spark, home_dir(spark, root, "purge"))
