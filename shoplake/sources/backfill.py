@@ -33,9 +33,10 @@ def placed_on_runs(images: DataFrame, first: dt.datetime, runs: int, start: int
     Runs are a day apart, from ``first`` on. An image lands in the first run at or after its time, unless a newer one has
     replaced it by then. One that began exactly at a run's start is also at the next run's watermark, and lands there
     again if it is still current. Of images of a row with the same time one counts. Images without a time never land.
+    All images of a row are brought together once, for both the choice among equal times and the look at the next one.
     """
     others = [c for c in images.columns if c != "id"]
-    timed = images.withColumn("_at", utc_time("updated_date")).where(F.col("_at").isNotNull())
+    timed = images.withColumn("_at", utc_time("updated_date")).where(F.col("_at").isNotNull()).repartition("id")
     single = timed.groupBy("id", "_at").agg(F.max(F.struct(*others)).alias("_row"))
     single = single.withColumn("_next", F.lead("_at").over(Window.partitionBy("id").orderBy("_at")))
     micros = F.timestamp_diff("MICROSECOND", ntz_literal(first), F.col("_at"))

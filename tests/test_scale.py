@@ -41,3 +41,27 @@ def test_histories_are_stored_without_sorting_them_again(spark):
                       "timestamp_ntz'2024-01-01 05:00:00' as updated_date, rand() as price")
     plan = historize(typed).sortWithinPartitions(SORT_KEYS["user_history"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1
+
+
+def test_times_are_written_without_parsing_them_again(spark):
+    from shoplake.functions.columns import iso_utc_text
+
+    texts = ["2024-03-01T10:00:00.5Z", "2024-03-01 10:00:00", "2024-03-01T12:00:00.123456+02:00", "2024-03-01T10:00:00.000100Z", "soon", None]
+    written = spark.createDataFrame([(t,) for t in texts], "text string").select(iso_utc_text(utc_time("text")))
+    assert [r[0] for r in written.collect()] == [
+        "2024-03-01T10:00:00.500000Z", "2024-03-01T10:00:00Z", "2024-03-01T10:00:00.123456Z", "2024-03-01T10:00:00.000100Z", None, None]
+    parsed = spark.createDataFrame([("",)], "text string").select(utc_time("text"))
+    plans = [df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") for df in (written, parsed)]
+    assert plans[0] == plans[1] > 0
+
+
+def test_images_are_placed_on_runs_in_one_shuffle(spark):
+    import datetime as dt
+
+    from shoplake.sources.backfill import placed_on_runs
+
+    images = spark.createDataFrame([(1, "2023-01-01T05:00:00Z", "a"), (1, "2023-01-02T07:00:00Z", "b")], "id long, updated_date string, title string")
+    placed = placed_on_runs(images, dt.datetime(2023, 1, 1, 6), 5)
+    assert sorted((r.title, r.run) for r in placed.collect()) == [("a", 0), ("b", 2)]
+    plan = placed_on_runs(images, dt.datetime(2023, 1, 1, 6), 5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
