@@ -58,31 +58,33 @@ def adds_with_ends(r: DataFrame) -> DataFrame:
     return adds.join(next_co, "request_id").join(next_rm, "request_id")
 
 
-def carts_at_checkout(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Checkout requests and the cart lines each one sees.
+def carts_at_checkout(requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Checkout requests, the cart lines each one sees, and all valid adds with what ended them.
 
     An add lands in the first checkout of its user after it, unless the line
-    is removed in between. Returns ``(checkouts, lines)``; lines carry
+    is removed in between. Returns ``(checkouts, lines, adds)``; lines carry
     ``request_id`` of the checkout, ``product_id`` and summed ``quantity``.
+    The log is read many times here, so it is freed of repeats only once.
     """
-    r = unique_requests(requests)
+    r = stored(unique_requests(requests))
     checkouts = r.where(F.col("action") == "checkout").select("request_id", "user_id", "address_id", "ts", "pos")
-    placed = adds_with_ends(r).where(F.col("_next_co").isNotNull()
-                                     & (F.col("_next_rm").isNull() | (F.col("_next_rm") > F.col("_next_co"))))
+    adds = stored(adds_with_ends(r))
+    placed = adds.where(F.col("_next_co").isNotNull() & (F.col("_next_rm").isNull() | (F.col("_next_rm") > F.col("_next_co"))))
     lines = placed.groupBy(F.col("_next_co.request_id").alias("request_id"), "product_id").agg(
         F.sum("quantity").alias("quantity"))
-    return checkouts, lines
+    return checkouts, lines, adds
 
 
 @dataclass
 class Settlement:
-    """Outcome of every checkout and the rows accepted checkouts create."""
+    """Outcome of every checkout and the rows accepted checkouts create, and the cart adds as ``adds_with_ends`` gives them."""
 
     outcomes: DataFrame
     lines: DataFrame
     purchases: DataFrame
     items: DataFrame
     deliveries: DataFrame
+    adds: DataFrame
 
 
 def _round(carts: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -124,10 +126,10 @@ def settle_checkouts(requests: DataFrame, users: DataFrame, products: DataFrame,
     ``users`` and ``products`` are current images. Outcomes, first match:
     empty_cart, unknown_product, no_funds, no_stock, bad_address, accepted.
     """
-    checkouts, cart = carts_at_checkout(requests)
+    checkouts, cart, adds = carts_at_checkout(requests)
     p = products.select(F.col("id").alias("product_id"), F.col("title"), F.col("price").cast("double").alias("price"),
                         F.col("stock").cast("long").alias("stock"))
-    priced = cart.join(p, "product_id", "left")
+    priced = stored(cart.join(p, "product_id", "left"))
     per_cart = priced.groupBy("request_id").agg(
         F.sum(F.col("quantity") * F.col("price").cast(MONEY)).cast(MONEY).alias("value"),
         F.sum("quantity").alias("units"),
@@ -174,7 +176,7 @@ def settle_checkouts(requests: DataFrame, users: DataFrame, products: DataFrame,
         F.col("request_id").alias("id"), F.col("user_id").alias("user"), F.col("request_id").alias("purchase"),
         F.col("address_id").alias("delivery_destination"), "city", "street", "street_number", "phone_number",
         F.lit("Collecting").alias("status"), F.col("ts").alias("created_date"))
-    return Settlement(outcomes, acc_lines, purchases, items, deliveries)
+    return Settlement(outcomes, acc_lines, purchases, items, deliveries, adds)
 
 
 def apply_inventory(products: DataFrame, sold_lines: DataFrame) -> DataFrame:
@@ -201,14 +203,16 @@ def apply_spend(users: DataFrame, outcomes: DataFrame) -> DataFrame:
         (F.col("available_tokens") - s).alias("available_tokens"))
 
 
-def sale_demand(requests: DataFrame, products: DataFrame, outcomes: DataFrame) -> DataFrame:
+def sale_demand(requests: DataFrame, products: DataFrame, outcomes: DataFrame, adds: DataFrame | None = None) -> DataFrame:
     """Per product, what became of all units that valid requests put into carts.
 
     Every unit ends in one way: removed from the cart, sold, short (its cart was refused for want of stock, and this line
     asked for more than there was at that moment), refused otherwise, or left in the cart. ``outcomes`` are those that
-    ``settle_checkouts`` gives for the same requests and ``products``. Products without a valid add have no row.
+    ``settle_checkouts`` gives for the same requests and ``products``, and so are ``adds``, which are looked up in the
+    requests if they are not given. Products without a valid add have no row.
     """
-    adds = stored(adds_with_ends(unique_requests(requests)))
+    if adds is None:
+        adds = stored(adds_with_ends(stored(unique_requests(requests))))
     bought = F.col("_next_co").isNotNull() & (F.col("_next_rm").isNull() | (F.col("_next_rm") > F.col("_next_co")))
     rest = adds.where(~bought).select("product_id", "quantity", F.when(F.col("_next_rm").isNotNull(), "removed").otherwise("left").alias("end"))
 

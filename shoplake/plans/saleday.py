@@ -106,4 +106,4 @@ def product_demand(spark: SparkSession, root: str) -> DataFrame:
     products = latest_images(wh.lake("products"), columns=["title", "price", "stock"])
     users = latest_images(wh.lake("users"), columns=["available_tokens"])
     settled = settle_checkouts(requests, users, products, read_table(spark, root, "delivery_addresses"))
-    return sale_demand(requests, products, settled.outcomes)
+    return sale_demand(requests, products, settled.outcomes, settled.adds)

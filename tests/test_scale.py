@@ -1,5 +1,7 @@
 """Steps that keep each task's share of the work bounded as tables grow."""
 
+from pyspark.sql import functions as F
+
 from shoplake.functions.columns import utc_time
 from shoplake.operators.quality import orphans
 from shoplake.sources.store import TableStore
@@ -65,3 +67,19 @@ def test_images_are_placed_on_runs_in_one_shuffle(spark):
     assert sorted((r.title, r.run) for r in placed.collect()) == [("a", 0), ("b", 2)]
     plan = placed_on_runs(images, dt.datetime(2023, 1, 1, 6), 5)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_settled_carts_are_not_looked_up_in_the_log_again(spark):
+    from shoplake.operators.checkout import sale_demand, settle_checkouts
+
+    log = spark.createDataFrame(
+        [(1, 1, "cart_add", "2024-01-01 10:00:00", 7, 2, None), (1, 1, "cart_add", "2024-01-01 10:00:00", 7, 2, None),
+         (2, 1, "checkout", "2024-01-01 11:00:00", None, None, 5), (3, 1, "cart_add", "2024-01-01 12:00:00", 7, 1, None)],
+        "request_id long, user_id long, action string, ts string, product_id long, quantity int, address_id long").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    users, products = spark.sql("select 1L as id, 100D as available_tokens"), spark.sql("select 7L as id, 'Mug' as title, 5D as price, 9 as stock")
+    addresses = spark.sql("select 5L as id, 1L as user, 'Graz' as city, 'Ring' as street, 1 as street_number, '1' as phone_number")
+    settled = settle_checkouts(log, users, products, addresses)
+    demand = sale_demand(log, products, settled.outcomes, settled.adds)
+    assert [tuple(r) for r in demand.collect()] == [(7, 3, 0, 2, 0, 0, 1)]
+    for df in (settled.lines, settled.items, demand):
+        assert "LogicalRDD" not in df._jdf.queryExecution().optimizedPlan().toString()
