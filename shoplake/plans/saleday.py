@@ -15,7 +15,7 @@ from shoplake.plans.warehouse import Warehouse
 from shoplake.session import home_dir
 from shoplake.sources.extract import land_batch
 from shoplake.sources.lake import latest_images, read_lake
-from shoplake.sources.store import TableStore
+from shoplake.sources.store import TableStore, stored
 from shoplake.sources.tables import LAKE_SCHEMAS, read_table
 
 
@@ -67,6 +67,21 @@ def new_orders(settled: Settlement, purchases: DataFrame, items: DataFrame, deli
     }
 
 
+def changed_ratings(wh: Warehouse, requests: DataFrame) -> DataFrame:
+    """Per product, the change of its rating count by the review requests, and the time of the last one.
+
+    An evening names few of all items ever sold, so only those items, and the purchases they belong to, are looked up.
+    """
+    named = stored(requests.where("purchase_item_id is not null").select(F.col("purchase_item_id").alias("id")).distinct())
+    items = stored(latest_images(wh.lake("purchase_items").join(named, "id", "left_semi"), columns=["purchase", "product"]))
+    bought = items.select(F.col("purchase").alias("id")).distinct()
+    owners = item_owners(items, latest_images(wh.lake("purchases").join(bought, "id", "left_semi"), columns=["user"]))
+    reviewed = latest_images(wh.lake("reviews"), columns=["purchase_item"]).select(F.col("purchase_item").alias("purchase_item_id")).distinct()
+    changes = rating_count_changes(requests, owners, reviewed).join(items.withColumnRenamed("id", "purchase_item_id"), "purchase_item_id")
+    return changes.groupBy(F.col("product").cast("long").alias("product_id")).agg(
+        F.sum(F.col("created") - F.col("deleted")).alias("change"), F.max("last_ts").alias("last_ts"))
+
+
 def close_sale_day(spark: SparkSession, root: str, run_start: dt.datetime = dt.datetime(2026, 1, 1, 6)) -> DataFrame:
     """Settle the evening in ``sale_requests``, land all changes as batches of ``run_start``, and show every product afterwards.
 
@@ -77,19 +92,13 @@ def close_sale_day(spark: SparkSession, root: str, run_start: dt.datetime = dt.d
     wh, home = Warehouse(spark, root), home_dir(spark, root, "sale_day")
     store = TableStore(spark, home)
     requests, addresses, deliveries = (read_table(spark, root, t) for t in ("sale_requests", "delivery_addresses", "deliveries"))
-    products, users = latest_images(wh.lake("products")), latest_images(wh.lake("users"))
+    # Settling reads these rows and the changed ones are landed whole, so they are looked up once for both.
+    products, users = (stored(latest_images(wh.lake(e))) for e in ("products", "users"))
     settled = settle_checkouts(requests, users.select("id", "available_tokens"), products.select("id", "title", "price", "stock"), addresses)
 
-    items = latest_images(wh.lake("purchase_items"), columns=["purchase", "product"])
-    owners = item_owners(items, latest_images(wh.lake("purchases"), columns=["user"]))
-    reviewed = latest_images(wh.lake("reviews"), columns=["purchase_item"]).select(F.col("purchase_item").alias("purchase_item_id")).distinct()
-    changes = rating_count_changes(requests, owners, reviewed).join(items.withColumnRenamed("id", "purchase_item_id"), "purchase_item_id")
-    ratings = changes.groupBy(F.col("product").cast("long").alias("product_id")).agg(
-        F.sum(F.col("created") - F.col("deleted")).alias("change"), F.max("last_ts").alias("last_ts"))
-
     orders = new_orders(settled, wh.lake("purchases"), wh.lake("purchase_items"), deliveries)
     store.write("deliveries", orders.pop("deliveries"), sort_key="id")
-    landed = {"products": changed_products(products, settled.lines, ratings), "users": changed_users(users, settled.outcomes, settled.purchases), **orders}
+    landed = {"products": changed_products(products, settled.lines, changed_ratings(wh, requests)), "users": changed_users(users, settled.outcomes, settled.purchases), **orders}
     lakes = {"categories": wh.lake("categories"), "products": wh.lake("products")}
     for entity, rows in landed.items():
         if land_batch(rows.drop("source_file"), f"{home}/lake", entity, run_start) and entity in lakes:

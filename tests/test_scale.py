@@ -83,3 +83,14 @@ def test_settled_carts_are_not_looked_up_in_the_log_again(spark):
     assert [tuple(r) for r in demand.collect()] == [(7, 3, 0, 2, 0, 0, 1)]
     for df in (settled.lines, settled.items, demand):
         assert "LogicalRDD" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_next_mark_is_found_without_reading_later_rows_again(spark):
+    from shoplake.operators.ranking import next_marked
+
+    events = spark.sql("select * from values (1, 1, null), (1, 2, 2), (1, 11, null), (1, 12, null), (1, 25, 25), (1, 26, null), (2, 3, null) as t(user, at, mark)")
+    found = next_marked(events, ["user"], "at", "mark", F.floor(F.col("at") / 10))
+    assert {(r.user, r.at): r._next for r in found.collect()} == {
+        (1, 1): 2, (1, 2): 25, (1, 11): 25, (1, 12): 25, (1, 25): None, (1, 26): None, (2, 3): None}
+    # A frame that ends with the last row is worked out anew for every row, which takes the square of a busy user's requests.
+    assert "unboundedfollowing" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
