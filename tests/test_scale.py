@@ -94,3 +94,40 @@ def test_the_next_mark_is_found_without_reading_later_rows_again(spark):
         (1, 1): 2, (1, 2): 25, (1, 11): 25, (1, 12): 25, (1, 25): None, (1, 26): None, (2, 3): None}
     # A frame that ends with the last row is worked out anew for every row, which takes the square of a busy user's requests.
     assert "unboundedfollowing" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_dimensions_and_their_histories_are_stored_as_their_queries_give_them(spark, sf0001, tmp_path):
+    from shoplake.plans.build import build_warehouse
+    from shoplake.plans.warehouse import Warehouse
+
+    store, wh = TableStore(spark, str(tmp_path)), Warehouse(spark, sf0001)
+    right = {"user_history": wh.history("users"), "scd2_users": wh.scd2_users, "category_history": wh.history("categories"),
+             "integrated_products": wh.integrated_products, "scd2_products": wh.scd2_products, "purchase_data": wh.purchase_data}
+    build_warehouse(spark, Warehouse(spark, sf0001), store, str(tmp_path / "model"), with_forecast=False)
+    for name, df in right.items():
+        found = store.read(name)
+        assert found.dtypes == df.dtypes
+        assert found.exceptAll(df).isEmpty() and df.exceptAll(found).isEmpty(), name
+    plan = Warehouse(spark, sf0001).purchase_data._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("md5") < plan.index("Join ")  # keys are made after the rows have moved
+
+
+def test_columns_that_follow_from_others_are_worked_out_alike(spark):
+    from shoplake.operators.conform import typed
+    from shoplake.operators.history import followed_columns, historize
+
+    lake = spark.sql("select 7L as id, 3L as purchase, 2D as product, 'Mug' as product_name, 5D as price_at_purchase, 1 as quantity, '2024-01-01T05:00:00Z' as created_date, "
+                     "'2024-01-01T05:00:00Z' as updated_date, generated_date, 'ITEMS/ITEMS_20240102060001.parquet' as source_file from values (null), ('2023-05-06T07:08:09Z') as t(generated_date)")
+    history = historize(typed("purchase_items", lake.withColumn("id", F.monotonically_increasing_id())))
+    assert history.count() == 2
+    assert history.select(*[F.col(c).eqNullSafe(value).alias(c) for c, value in followed_columns().items()]).distinct().collect() == [(True,) * 4]
+
+
+def test_short_keys_are_as_different_as_the_texts(spark):
+    from shoplake.functions.columns import key_bytes
+
+    md5 = "0123456789abcdef" * 2
+    texts = [md5, md5.upper(), md5[:-1], md5 + "\n", " " * 17, "", "abcdefghijklmnop"]
+    keys = [bytes(r[0]) for r in spark.createDataFrame([(t,) for t in texts], "text string").select(key_bytes("text")).collect()]
+    assert len(set(keys)) == len(texts) and len(keys[0]) == 16
+    assert spark.sql("select cast(null as string) as text").select(key_bytes("text")).first()[0] is None
